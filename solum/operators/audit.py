@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from solum.functions import non_blank, trim_spaces, trim_ws
 from solum.operators.lines import LINE_KEY, distinct_lines, first_by, upload_order
-from solum.operators.prepare import property_cells
+from solum.operators.prepare import distinct_cells, property_cells
 from solum.schemas import SOIL_SAMPLES
 
 
@@ -90,7 +90,7 @@ def resent_uploads(samples: DataFrame, uploads: DataFrame) -> DataFrame:
 def detection_limit_cells(samples: DataFrame, mapping: DataFrame) -> DataFrame:
     """Cells reported below a detection limit (``<...``), per upload and mapped column."""
     mapped = mapping.select("upload_id", F.col("source_column").alias("soil_property")).dropDuplicates()
-    cells = distinct_lines(property_cells(samples)).join(
+    cells = distinct_cells(property_cells(samples)).join(
         mapped, ["upload_id", "soil_property"], "left_semi"
     )
     below = F.coalesce(trim_spaces("raw_value").startswith("<"), F.lit(False))

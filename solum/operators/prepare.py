@@ -74,12 +74,17 @@ def property_cells(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     )
 
 
+def distinct_cells(cells: DataFrame) -> DataFrame:
+    """One row per (line, property column); repeated deliveries count once."""
+    return cells.dropDuplicates([*LINE_KEY, "soil_property"])
+
+
 def parse_lab_values(samples: DataFrame, mapping: DataFrame) -> DataFrame:
     """Raw text and parsed number of every mapped, non-null lab cell."""
     mapped = mapping.select(
         "upload_id", F.col("source_column").alias("soil_property")
     ).dropDuplicates()
-    cells = distinct_lines(property_cells(samples))
+    cells = distinct_cells(property_cells(samples))
     return cells.join(mapped, ["upload_id", "soil_property"], "left_semi").select(
         *LINE_KEY, "soil_property", "raw_value", num("raw_value").alias("value")
     )
