@@ -18,9 +18,6 @@ from solum.session import checkpoint_dir, shuffle_partitions
 
 LINE_KEY = ["upload_id", "line_no"]
 
-# Fixed lookups (catalog, observations, vocabulary) are broadcast only when a
-# count proves them at most this many rows; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def distinct_lines(samples: DataFrame) -> DataFrame:
@@ -35,13 +32,6 @@ def upload_order(uploads: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup only when a count proves it small; else leave it to a shuffle."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

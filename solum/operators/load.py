@@ -30,7 +30,6 @@ from solum.functions import (
 from solum.operators.harmonize import contact_columns, property_position
 from solum.operators.lines import (
     LINE_KEY,
-    broadcast_if_small,
     dense_index,
     distinct_lines,
     first_by,
@@ -316,14 +315,12 @@ def validate_results(
     cells = converted_cells(lines, resolve_mapping(mapping, catalog), keep=["texid"]).filter(
         F.col("value").isNotNull()
     )
-    obs = broadcast_if_small(
-        observations.select(
-            "observation_phys_chem_id",
-            F.col("property_phys_chem_id").alias("_o_prop"),
-            F.col("procedure_phys_chem_id").alias("_o_proc"),
-            F.col("value_min").alias("_o_min"),
-            F.col("value_max").alias("_o_max"),
-        )
+    obs = observations.select(
+        "observation_phys_chem_id",
+        F.col("property_phys_chem_id").alias("_o_prop"),
+        F.col("procedure_phys_chem_id").alias("_o_proc"),
+        F.col("value_min").alias("_o_min"),
+        F.col("value_max").alias("_o_max"),
     )
     joined = cells.join(
         obs,
@@ -454,11 +451,9 @@ def _unpivot_descriptors(df: DataFrame, ids: list[str], columns: list[str]) -> D
 
 
 def _vocabulary(vocabulary: DataFrame, level: str) -> DataFrame:
-    return broadcast_if_small(
-        vocabulary.filter(F.col("descriptor_level") == level).select(
-            F.col("property_desc_id").alias("descriptor"),
-            F.col("category_desc_id").alias("category"),
-        )
+    return vocabulary.filter(F.col("descriptor_level") == level).select(
+        F.col("property_desc_id").alias("descriptor"),
+        F.col("category_desc_id").alias("category"),
     )
 
 

@@ -1,9 +1,11 @@
 """Parsing, catalog normalization, mapping resolution and unit conversion.
 
-The catalog and observation tables are fixed lookups of a few dozen rows and
-are broadcast behind a size check. Everything keyed by upload (mappings,
-lines, cells) grows with the data and is joined by key, so AQE can choose a
-broadcast or a skew-split sort-merge join at run time.
+The catalog and observation tables are fixed lookups of a few dozen rows.
+Joins against them carry no hint: Spark broadcasts a side only when its size
+(file statistics at planning, the measured shuffle output under AQE) is under
+``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise. Everything
+keyed by upload (mappings, lines, cells) grows with the data and is joined by
+key, so AQE can pick a broadcast or a skew-split sort-merge join at run time.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 from solum.functions import num, parse_date, plain_decimal, trim_ws
 from solum.operators.lines import (
     LINE_KEY,
-    broadcast_if_small,
     dense_index,
     distinct_lines,
     first_by,
@@ -200,17 +201,15 @@ def resolve_mapping(mapping: DataFrame, catalog: DataFrame) -> DataFrame:
     with ``factor_found`` false. Bounds come from that row, or, when the pair is
     absent, from the property's lowest line.
     """
-    pairs = broadcast_if_small(
-        first_catalog_rows(catalog).select(
-            F.col("property_phys_chem_id").alias("_c_prop"),
-            F.col("procedure_phys_chem_id").alias("_c_proc"),
-            F.col("unit_of_measure_id").alias("reference_unit"),
-            num("value_min").alias("_pair_min"),
-            num("value_max").alias("_pair_max"),
-            F.lit(True).alias("_pair_found"),
-        )
+    pairs = first_catalog_rows(catalog).select(
+        F.col("property_phys_chem_id").alias("_c_prop"),
+        F.col("procedure_phys_chem_id").alias("_c_proc"),
+        F.col("unit_of_measure_id").alias("reference_unit"),
+        num("value_min").alias("_pair_min"),
+        num("value_max").alias("_pair_max"),
+        F.lit(True).alias("_pair_found"),
     )
-    by_property = broadcast_if_small(
+    by_property = (
         normalize_catalog(catalog)
         .groupBy("property_phys_chem_id")
         .agg(first_by(["catalog_line"], ["value_min", "value_max"]))
@@ -220,7 +219,7 @@ def resolve_mapping(mapping: DataFrame, catalog: DataFrame) -> DataFrame:
             num("first.value_max").alias("_prop_max"),
         )
     )
-    factors = broadcast_if_small(
+    factors = (
         unit_factors(catalog)
         .groupBy("property_phys_chem_id", "procedure_phys_chem_id", "unit_of_measure_id")
         .agg(F.min(F.struct("unit_position", "conversion_factor")).alias("first"))

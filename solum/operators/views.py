@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from solum.functions import round3
-from solum.operators.lines import broadcast_if_small
 
 
 @dataclass
@@ -65,9 +64,7 @@ def specimen_places(s: Stored) -> DataFrame:
 
 def measurements(s: Stored, with_depth: bool = False) -> DataFrame:
     """Every stored result with its specimen's place, once per project of its site."""
-    obs = broadcast_if_small(
-        s.observations.select("observation_phys_chem_id", "property_phys_chem_id")
-    )
+    obs = s.observations.select("observation_phys_chem_id", "property_phys_chem_id")
     places = specimen_places(s)
     joined = s.results.select("specimen_code", "observation_phys_chem_id", "value").join(
         places, "specimen_code"

@@ -1,7 +1,10 @@
 """The load job: parents before children, into a folder of Parquet tables.
 
 :class:`LoadPlan` wires the pure load steps together. Without a warehouse it
-is a lazy plan of what a first load would store. With a :class:`Warehouse`,
+computes what a first load would store, checkpointing each table and each
+shared input (plot lines, derived elements, validated results) once to the
+shared folder, so children and views reuse them instead of recomputing their
+whole ancestry. With a :class:`Warehouse`,
 each table's new rows are checkpointed (so the plan never re-reads a table it
 is appending to), appended, and read back before its children are computed;
 this also cuts the lineage between levels of the seventeen-table model.
@@ -80,8 +83,9 @@ class Warehouse:
         added["rejects"] = rejects.count()
         return added
 
-    def stored(self) -> Stored:
-        """The tables the views read."""
+    def stored(self, observations: DataFrame) -> Stored:
+        """The tables the views read, with the observation lookup they name results by."""
+
         def r(name: str) -> DataFrame:
             df = self.read(name)
             if df is None:
@@ -97,11 +101,9 @@ class Warehouse:
             elements=r("element"),
             specimens=r("specimen"),
             results=r("result_phys_chem"),
-            observations=self.observations,
+            observations=observations,
         )
 
-    observations: DataFrame | None = None
-
 
 class LoadPlan:
     """The load steps of one batch of uploads, wired parents first."""
@@ -111,8 +113,6 @@ class LoadPlan:
         self.warehouse = warehouse
         self._current: dict[str, DataFrame] = {}
         self._inserted: dict[str, int] = {}
-        if warehouse is not None:
-            warehouse.observations = tables.observations
 
     # -- stored and current tables
 
@@ -124,7 +124,7 @@ class LoadPlan:
         if name not in self._current:
             new = self.new_rows(name)
             if self.warehouse is None:
-                self._current[name] = new
+                self._current[name] = new.checkpoint(eager=True)
             else:
                 staged = new.checkpoint(eager=True)
                 self._inserted[name] = staged.count()
@@ -149,11 +149,11 @@ class LoadPlan:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return L.plot_lines(self.t.samples)
+        return L.plot_lines(self.t.samples).checkpoint(eager=True)
 
     @cached_property
     def elements_derived(self) -> DataFrame:
-        return derive_elements(self.t.samples, self.t.uploads)
+        return derive_elements(self.t.samples, self.t.uploads).checkpoint(eager=True)
 
     @cached_property
     def plots_derived(self) -> DataFrame:
@@ -167,7 +167,7 @@ class LoadPlan:
     def validated(self) -> DataFrame:
         return L.validate_results(
             self.t.samples, self.t.mapping, self.t.catalog, self.t.observations
-        )
+        ).checkpoint(eager=True)
 
     @cached_property
     def depths(self) -> DataFrame:

@@ -20,16 +20,16 @@ from solum.operators import prepare as P
 from solum.operators import quality as Q
 from solum.operators import views as V
 from solum.operators.lines import distinct_lines
-from solum.operators.warehouse import LoadPlan
+from solum.operators.warehouse import Warehouse
+from solum.schemas import TABLE_SCHEMAS
 from solum.session import run_folder
 from solum.sources.sinks import (
-    append_rejects,
     export_csv,
     read_csv_export,
     write_bundle,
     write_qc_report,
 )
-from solum.sources.tables import SurveyTables
+from solum.sources.tables import SurveyTables, table_path
 from solum.streaming.arrivals import (
     read_sample_stream,
     run_plot_registry,
@@ -186,40 +186,70 @@ def harmonize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loading
 
 
-def _plan(spark: SparkSession, data_dir: str) -> LoadPlan:
-    return LoadPlan(_t(spark, data_dir))
+# Warehouses loaded in this process, by session, data folder and input files.
+_LOADED: dict[tuple, Warehouse] = {}
+
+
+def _signature(data_dir: str) -> tuple:
+    """Size and modification time of each local input file (empty for remote folders)."""
+    sig = []
+    for name in TABLE_SCHEMAS:
+        path = table_path(data_dir, name)
+        if os.path.exists(path):
+            st = os.stat(path)
+            sig.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(sig)
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse holding a first load of ``data_dir``, loaded once per session.
+
+    The load runs parents first into a fresh folder under the checkpoint
+    folder; later queries on the same unchanged folder read the stored tables
+    instead of loading again, as views read a loaded warehouse.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir))
+    if key not in _LOADED:
+        warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+        warehouse.load(_t(spark, data_dir))
+        _LOADED[key] = warehouse
+    return _LOADED[key]
+
+
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return loaded_warehouse(spark, data_dir).read(name)
 
 
 def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("project")
+    return _stored_table(spark, data_dir, "project")
 
 
 def load_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("site")
+    return _stored_table(spark, data_dir, "site")
 
 
 def link_project_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("project_site")
+    return _stored_table(spark, data_dir, "project_site")
 
 
 def load_plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("plot")
+    return _stored_table(spark, data_dir, "plot")
 
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("profile")
+    return _stored_table(spark, data_dir, "profile")
 
 
 def load_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("element")
+    return _stored_table(spark, data_dir, "element")
 
 
 def load_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("specimen")
+    return _stored_table(spark, data_dir, "specimen")
 
 
 def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("result_phys_chem")
+    return _stored_table(spark, data_dir, "result_phys_chem")
 
 
 def validate_depths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,54 +262,51 @@ def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("address")
+    return _stored_table(spark, data_dir, "address")
 
 
 def load_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("organisation")
+    return _stored_table(spark, data_dir, "organisation")
 
 
 def load_organisation_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("organisation_unit")
+    return _stored_table(spark, data_dir, "organisation_unit")
 
 
 def load_individuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("individual")
+    return _stored_table(spark, data_dir, "individual")
 
 
 def link_organisation_individuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("organisation_individual")
+    return _stored_table(spark, data_dir, "organisation_individual")
 
 
 def link_plot_individuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("plot_individual")
+    return _stored_table(spark, data_dir, "plot_individual")
 
 
 def load_plot_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("result_desc_plot")
+    return _stored_table(spark, data_dir, "result_desc_plot")
 
 
 def load_profile_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("result_desc_profile")
+    return _stored_table(spark, data_dir, "result_desc_profile")
 
 
 def load_element_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).current("result_desc_element")
+    return _stored_table(spark, data_dir, "result_desc_element")
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect all refused items of a load and append them to a reject table."""
-    rejects = _plan(spark, data_dir).rejects.checkpoint(eager=True)
-    path = os.path.join(run_folder(spark, "rejects"), "rejects")
-    append_rejects(rejects, path)
-    return spark.read.parquet(path)
+    """Every item the load refused, as appended to the warehouse's reject table."""
+    return _stored_table(spark, data_dir, "rejects")
 
 
 # ------------------------------------------------------------------ views
 
 
 def _stored(spark: SparkSession, data_dir: str) -> V.Stored:
-    return _plan(spark, data_dir).stored_tables()
+    return loaded_warehouse(spark, data_dir).stored(_t(spark, data_dir).observations)
 
 
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:

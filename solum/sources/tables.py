@@ -15,13 +15,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose per-row parsing is heavy enough to be worth spreading when the
+# files give the scan fewer splits than the cluster has task slots.
+SPREAD_TABLES = {"soil_samples", "plot_descriptions", "horizon_descriptions"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one survey table with its declared schema.
 
     A declared schema keeps every raw cell as text and lets the scan prune
-    columns and push filters without inferring anything from the files.
+    columns and push filters without inferring anything from the files. When
+    a large table arrives as fewer splits than task slots (a single row group,
+    say), it is spread round-robin so that parsing is not left to one task; a
+    table stored as many splits is scanned as it is.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in SPREAD_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 @dataclass
