@@ -21,8 +21,14 @@ LINE_KEY = ["upload_id", "line_no"]
 
 
 def distinct_lines(samples: DataFrame) -> DataFrame:
-    """One row per ``(upload_id, line_no)``; repeated deliveries count once."""
-    return samples.dropDuplicates(LINE_KEY)
+    """One row per ``(upload_id, line_no)``; repeated deliveries count once.
+
+    Copies of a line are identical in every column, so a plain ``distinct`` of
+    the projected columns keeps exactly one row per line. It plans as a hash
+    aggregation with no buffers (``dropDuplicates`` would keep ``first()``
+    buffers of text and fall back to sorting every line).
+    """
+    return samples.distinct()
 
 
 def upload_order(uploads: DataFrame, *extra: str) -> DataFrame:

@@ -76,8 +76,8 @@ def property_cells(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per (line, property column); repeated deliveries count once."""
-    return cells.dropDuplicates([*LINE_KEY, "soil_property"])
+    """One row per (line, property column); copies of a line are identical, so ``distinct``."""
+    return cells.distinct()
 
 
 def parse_lab_values(samples: DataFrame, mapping: DataFrame) -> DataFrame:

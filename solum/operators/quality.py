@@ -20,7 +20,7 @@ from solum.functions import (
     raw_when_unparsed,
     trim_ws,
 )
-from solum.operators.lines import LINE_KEY, distinct_lines, join_null_safe
+from solum.operators.lines import distinct_lines, join_null_safe
 from solum.operators.prepare import converted_cells, property_cells, resolve_mapping
 from solum.schemas import PROPERTY_COLUMNS
 
@@ -86,9 +86,7 @@ def non_numeric_properties(samples: DataFrame, mapping: DataFrame) -> DataFrame:
     ).dropDuplicates()
     cells = property_cells(samples, ["texid", "lon", "lat"]).filter(_unparsed("raw_value"))
     flagged = cells.join(mapped, ["upload_id", "soil_property"], "left_semi")
-    return flagged.select(*ID4, "soil_property", F.col("raw_value").alias("value")).dropDuplicates(
-        [*LINE_KEY, "soil_property"]
-    )
+    return flagged.select(*ID4, "soil_property", F.col("raw_value").alias("value")).distinct()
 
 
 def duplicate_sample_ids(samples: DataFrame) -> DataFrame:
@@ -218,7 +216,7 @@ def out_of_range_values(samples: DataFrame, mapping: DataFrame, catalog: DataFra
         "procedure_phys_chem_id",
         "unit_of_measure_id",
     )
-    return flagged.dropDuplicates([*LINE_KEY, "soil_property"])
+    return flagged.distinct()
 
 
 def run_checks(samples: DataFrame, mapping: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
