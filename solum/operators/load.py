@@ -427,13 +427,30 @@ def link_organisation_individuals(
     return insert_absent(first, stored, ["organisation_name", "name", "email", "unit_name"])
 
 
+def upload_plot_codes(samples: DataFrame) -> DataFrame:
+    """Distinct (upload, trimmed plot code) pairs named by an upload's lines."""
+    return (
+        samples.select("upload_id", trim_ws("plot_code").alias("plot_code"))
+        .filter(F.col("plot_code").isNotNull())
+        .distinct()
+    )
+
+
 def link_plot_individuals(
-    plot_contacts: DataFrame, plots: DataFrame, stored: DataFrame | None = None
+    plot_codes: DataFrame,
+    contacts: DataFrame,
+    plots: DataFrame,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Link each stored plot to the person of every upload that lists it."""
+    """Link each stored plot to the person of every upload that lists it.
+
+    ``plot_codes`` holds the (upload, trimmed plot code) pairs of the uploads'
+    plots; the person is the upload's trimmed contact (name and email).
+    """
     links = (
-        plot_contacts.select(trim_ws("plot_code").alias("plot_code"), "name", "email")
-        .join(plots.select("plot_code"), "plot_code", "left_semi")
+        plot_codes.join(plots.select("plot_code"), "plot_code", "left_semi")
+        .join(contacts.select("upload_id", "name", "email"), "upload_id")
+        .select("plot_code", "name", "email")
         .distinct()
     )
     return insert_absent(links, stored, ["plot_code", "name", "email"])

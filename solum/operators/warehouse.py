@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solum.operators import load as L
-from solum.operators.harmonize import derive_elements, derive_plots, expand_contacts
+from solum.operators.harmonize import derive_elements
 from solum.operators.views import Stored
 from solum.sources.tables import SurveyTables
 
@@ -155,10 +155,6 @@ class LoadPlan:
     def elements_derived(self) -> DataFrame:
         return derive_elements(self.t.samples, self.t.uploads).checkpoint(eager=True)
 
-    @cached_property
-    def plots_derived(self) -> DataFrame:
-        return derive_plots(self.t.samples, self.t.uploads)
-
     @cached_property
     def contacts(self) -> DataFrame:
         return L.upload_contacts(self.t.samples, self.t.uploads)
@@ -202,8 +198,9 @@ class LoadPlan:
         if name == "plot":
             return L.load_plots(self.lines, t.uploads, s)
         if name == "plot_individual":
-            plot_contacts = expand_contacts(self.plots_derived, t.uploads)
-            return L.link_plot_individuals(plot_contacts, self.current("plot"), s)
+            return L.link_plot_individuals(
+                L.upload_plot_codes(t.samples), self.contacts, self.current("plot"), s
+            )
         if name == "result_desc_plot":
             return L.load_plot_descriptors(
                 t.plot_descriptions, t.vocabulary, t.uploads, self.current("plot"), s
