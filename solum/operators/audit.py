@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solum.functions import non_blank, trim_spaces, trim_ws
-from solum.operators.lines import LINE_KEY, distinct_lines, first_by, upload_order
-from solum.operators.prepare import distinct_cells, property_cells
+from solum.operators.lines import (
+    LINE_KEY,
+    dense_index_within,
+    distinct_lines,
+    first_by,
+    upload_order,
+)
+from solum.operators.prepare import distinct_cells, property_cells, resolve_mapping
 from solum.schemas import SOIL_SAMPLES
 
 
@@ -140,3 +146,60 @@ def approx_distinct_specimens_per_site(samples: DataFrame, rsd: float = 0.01) ->
             F.approx_count_distinct(F.when(non_blank(tid), tid), rsd).alias("approx_specimens"),
         )
     )
+
+
+def profile_layer_gaps(elements: DataFrame) -> DataFrame:
+    """Stored layers whose top does not meet the bottom of the layer above.
+
+    Layers of a profile are ranked by depth (upper depth, then file-order
+    position) with skew-safe dense numbering, and each layer is matched to the
+    one ranked just before it by an equi-join, so even a profile holding a
+    third of all layers is compared by many tasks.
+    """
+    ranked = dense_index_within(
+        elements.select("profile_code", "order_element", "upper_depth", "lower_depth"),
+        ["profile_code"],
+        ["upper_depth", "order_element"],
+        "_depth_rank",
+    )
+    above = ranked.select(
+        "profile_code",
+        (F.col("_depth_rank") + 1).alias("_depth_rank"),
+        F.col("order_element").alias("order_above"),
+        F.col("lower_depth").alias("above_lower_depth"),
+    )
+    pairs = ranked.join(above, ["profile_code", "_depth_rank"])
+    diff = F.col("upper_depth") - F.col("above_lower_depth")
+    return pairs.filter(diff != 0).select(
+        "profile_code",
+        "order_element",
+        "upper_depth",
+        "order_above",
+        "above_lower_depth",
+        F.when(diff > 0, F.lit("gap")).otherwise(F.lit("overlap")).alias("kind"),
+        F.abs(diff).alias("size_cm"),
+    )
+
+
+def unresolved_units(samples: DataFrame, mapping: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mapped columns whose declared unit has no catalog factor, with the cells they affect.
+
+    Such columns are converted with factor 1, so their values may be stored in
+    the wrong unit; ``n_cells`` counts the distinct lines with a value there.
+    """
+    unresolved = resolve_mapping(mapping, catalog).filter(~F.col("factor_found"))
+    cells = (
+        distinct_cells(property_cells(samples))
+        .filter(non_blank("raw_value"))
+        .groupBy("upload_id", F.col("soil_property").alias("source_column"))
+        .agg(F.count("*").alias("n_cells"))
+    )
+    return unresolved.join(cells, ["upload_id", "source_column"], "left").select(
+        "upload_id",
+        "source_column",
+        "property_phys_chem_id",
+        "procedure_phys_chem_id",
+        "unit_of_measure_id",
+        "reference_unit",
+        F.coalesce(F.col("n_cells"), F.lit(0)).alias("n_cells"),
+    )

@@ -433,6 +433,15 @@ def approx_distinct_specimens_per_site(spark: SparkSession, data_dir: str) -> Da
     return A.approx_distinct_specimens_per_site(_t(spark, data_dir).samples)
 
 
+def profile_layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.profile_layer_gaps(load_elements(spark, data_dir))
+
+
+def unresolved_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.unresolved_units(t.samples, t.mapping, t.catalog)
+
+
 # ------------------------------------------------------------------ streams
 
 

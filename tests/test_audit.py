@@ -84,3 +84,32 @@ def test_distinct_specimens_within_five_percent(spark, data_root):
     for site, n, d in exact:
         assert got[site][0] == n
         assert abs(got[site][1] - d) <= round(0.05 * d)
+
+
+def test_unresolved_units_flags_unknown_spelling(spark):
+    from helpers import T0, survey, upload_row
+
+    # A made-up upload whose soc unit is an unknown spelling and clay unit is known.
+    rows = [
+        dict(upload_id=7, line_no=i, received_at=T0, texid=f"S{i}", soc=v, clay="30")
+        for i, v in enumerate(["1.5", " ", None, "2"], 1)
+    ]
+    t = survey(
+        spark,
+        rows,
+        [upload_row(7, T0)],
+        [(7, "soc", "organic_carbon", "combustion", "G/KG "), (7, "clay", "clay_fraction", "pipette", "g/kg")],
+    )
+    got = A.unresolved_units(t.samples, t.mapping, t.catalog).collect()
+    assert [(r.source_column, r.unit_of_measure_id, r.reference_unit, r.n_cells) for r in got] == [
+        ("soc", "G/KG ", "g/kg", 2)
+    ]
+
+
+def test_layer_gaps_and_overlaps(spark):
+    elements = spark.createDataFrame(
+        [("P1", 1, 0.0, 10.0), ("P1", 2, 12.0, 20.0), ("P1", 3, 18.0, 30.0), ("P2", 1, 0.0, 5.0), ("P2", 2, 5.0, 9.0)],
+        "profile_code string, order_element long, upper_depth double, lower_depth double",
+    )
+    got = sorted((r.profile_code, r.order_element, r.kind, r.size_cm) for r in A.profile_layer_gaps(elements).collect())
+    assert got == [("P1", 2, "gap", 2.0), ("P1", 3, "overlap", 2.0)]
