@@ -37,12 +37,8 @@ def _keyed_lines(samples: DataFrame) -> DataFrame:
     )
 
 
-def derive_plots(samples: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per upload and plot key, with layer count, first line and plot date.
-
-    The plot date is the first line's parsed date even when that is null.
-    ``plot_index`` numbers an upload's plots by first line.
-    """
+def indexed_plot_keys(samples: DataFrame) -> DataFrame:
+    """Distinct plot keys of each upload with ``plot_index``, layer count, first line and date."""
     per_key = (
         _keyed_lines(samples)
         .groupBy(*PLOT_KEY)
@@ -57,7 +53,18 @@ def derive_plots(samples: DataFrame, uploads: DataFrame) -> DataFrame:
             parse_date(F.col("first.sampling_date")).alias("plot_date"),
         )
     )
-    indexed = dense_index_within(per_key, ["upload_id"], ["first_line_no"], "plot_index")
+    return dense_index_within(per_key, ["upload_id"], ["first_line_no"], "plot_index")
+
+
+def derive_plots(
+    samples: DataFrame, uploads: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
+    """One row per upload and plot key, with layer count, first line and plot date.
+
+    The plot date is the first line's parsed date even when that is null.
+    ``plot_index`` numbers an upload's plots by first line.
+    """
+    indexed = keys if keys is not None else indexed_plot_keys(samples)
     types = uploads.select("upload_id", "plot_type")
     return indexed.join(types, "upload_id", "left").select(
         "upload_id",
@@ -244,3 +251,80 @@ __all__ = [
     "expand_contacts",
     "harmonize",
 ]
+
+
+
+def assign_codes(
+    plots: DataFrame, plot_mapped: bool, profile_mapped: bool, code_prefix: str = ""
+) -> DataFrame:
+    """Generate plot and profile codes for an upload whose file has no such column.
+
+    Plots are numbered by first appearance (``plot_index``); an unmapped code
+    becomes ``<prefix>plot_N`` or ``<prefix>profile_N`` with the plot's N. A
+    prefix keeps two surveys' generated codes apart.
+    """
+    n = F.col("plot_index").cast("string")
+    out = plots
+    if not plot_mapped:
+        out = out.withColumn("plot_code", F.concat(F.lit(f"{code_prefix}plot_"), n))
+    if not profile_mapped:
+        out = out.withColumn("profile_code", F.concat(F.lit(f"{code_prefix}profile_"), n))
+    return out
+
+
+def link_samples(samples: DataFrame, keys: DataFrame) -> DataFrame:
+    """Give every distinct line its plot's ``plot_index`` by a join on the plot key.
+
+    ``keys`` is the output of :func:`indexed_plot_keys`; the key columns are
+    compared null-safely, as null codes and unparsed coordinates are part of it.
+    """
+    from solum.operators.lines import join_null_safe
+
+    lines = _keyed_lines(samples)
+    return join_null_safe(lines, keys.select(*PLOT_KEY, "plot_index"), PLOT_KEY, "left").drop(
+        "_xn", "_xr", "_yn", "_yr"
+    )
+
+
+def harmonize_with_codes(
+    samples: DataFrame,
+    uploads: DataFrame,
+    mapping: DataFrame,
+    catalog: DataFrame,
+    plot_mapped: bool = True,
+    profile_mapped: bool = True,
+    code_prefix: str = "",
+) -> Bundle:
+    """Harmonize uploads whose files may lack plot or profile columns.
+
+    Missing codes are generated per plot (see :func:`assign_codes`) and every
+    line takes its plot's codes before elements and specimens are derived, so
+    layers are ordered within the generated profiles.
+    """
+    if plot_mapped and profile_mapped:
+        return harmonize(samples, uploads, mapping, catalog)
+    keys = indexed_plot_keys(samples).checkpoint(eager=True)
+    coded = assign_codes(derive_plots(samples, uploads, keys), plot_mapped, profile_mapped, code_prefix)
+    codes = coded.select(
+        "upload_id",
+        "plot_index",
+        F.col("plot_code").alias("_gen_plot"),
+        F.col("profile_code").alias("_gen_profile"),
+    )
+    linked = (
+        link_samples(samples, keys)
+        .join(codes, ["upload_id", "plot_index"], "left")
+        .withColumn("plot_code", F.col("_gen_plot"))
+        .withColumn("profile_code", F.col("_gen_profile"))
+        .drop("_gen_plot", "_gen_profile", "plot_index")
+    )
+    full = distinct_lines(samples).join(
+        linked.select(*LINE_KEY, F.col("profile_code").alias("_p"), F.col("plot_code").alias("_q")),
+        LINE_KEY,
+    )
+    relabelled = full.withColumn("profile_code", F.col("_p")).withColumn("plot_code", F.col("_q")).drop("_p", "_q")
+    bundle = harmonize(relabelled, uploads, mapping, catalog)
+    bundle.plot = coded
+    bundle.profile = coded.select("upload_id", "plot_index", "profile_code")
+    bundle.metadata = expand_contacts(coded, uploads)
+    return bundle

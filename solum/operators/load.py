@@ -631,3 +631,64 @@ def reject_log(*parts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*REJECT_COLUMNS)
+
+
+# --------------------------------------------------------------------------- bundle input
+
+
+def enrich_procedures(procedures: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Procedures of a bundle with the catalog's definition and bounds, by (property, procedure, unit)."""
+    from solum.operators.prepare import first_catalog_rows
+
+    cat = first_catalog_rows(catalog).select(
+        "property_phys_chem_id",
+        "procedure_phys_chem_id",
+        "unit_of_measure_id",
+        "definition",
+        num("value_min").alias("value_min"),
+        num("value_max").alias("value_max"),
+    )
+    return procedures.join(
+        cat, ["property_phys_chem_id", "procedure_phys_chem_id", "unit_of_measure_id"], "left"
+    )
+
+
+def flatten_bundle(bundle) -> DataFrame:
+    """The bundle at specimen grain: plot, its profile, contact, elements and specimens.
+
+    Joins are left joins on the sheets' own keys (null-safe), so a plot with
+    no element still appears once; repeated keys multiply rows as they would
+    in the sheets themselves.
+    """
+    from solum.operators.lines import join_null_safe
+
+    plot = bundle.plot.select(
+        "upload_id", "plot_index", "project_name", "site_code", "plot_code", "profile_code",
+        "longitude", "latitude", "plot_date", "plot_type",
+    )
+    meta = bundle.metadata.drop("plot_code")
+    element = bundle.element.select(
+        "upload_id", "profile_code", "line_no", "element_code", "order_element",
+        "upper_depth", "lower_depth", "element_type",
+    )
+    specimen = bundle.specimen.drop("element_code").withColumnRenamed("line_no", "_spec_line")
+    flat = plot.join(meta, ["upload_id", "plot_index"], "left")
+    flat = join_null_safe(flat, element, ["upload_id", "profile_code"], "left")
+    flat = join_null_safe(
+        flat, specimen.withColumnRenamed("_spec_line", "line_no"), ["upload_id", "profile_code", "line_no"], "left"
+    )
+    return flat
+
+
+def melt_measurements(specimens: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Unpivot wide specimen values and attach each column's procedures.
+
+    Columns are bound to procedures by column name (``soil_property``), never
+    by position; a property measured by two procedures gives two rows.
+    """
+    long = (
+        specimens.select(*LINE_KEY, "specimen_code", *PROPERTY_COLUMNS)
+        .unpivot([*LINE_KEY, "specimen_code"], PROPERTY_COLUMNS, "soil_property", "value")
+        .filter(F.col("value").isNotNull())
+    )
+    return long.join(procedures, ["upload_id", "soil_property"])

@@ -294,3 +294,26 @@ def site_summary(s: Stored) -> DataFrame:
         "first_plot_date",
         "last_plot_date",
     )
+
+
+def report_tables(s: Stored) -> tuple[DataFrame, DataFrame]:
+    """The printable report's two tables.
+
+    Locations omit the profile and layer position. Attributes are keyed by
+    specimen code alone: means per (specimen, property) are rounded to 8 and
+    then 3 places, and only the code and property columns are kept.
+    """
+    locs = locations(s).drop("profile_code", "order_element").distinct()
+    long = measurements(s)
+    means = long.groupBy("specimen_code", "property_phys_chem_id").agg(
+        F.avg("value").alias("mean_value")
+    )
+    props = property_names(s.observations)
+    wide = means.groupBy("specimen_code").pivot("property_phys_chem_id", props).agg(
+        F.first("mean_value")
+    )
+    rounded = wide.select(
+        "specimen_code",
+        *[round3(F.round(F.col(p), 8)).alias(p) for p in props],
+    )
+    return locs, rounded
