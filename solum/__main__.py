@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
         lines = distinct_lines(t.samples.drop("field_notes")).checkpoint(eager=True)
         paths = write_qc_report(run_checks(lines, t.mapping, t.catalog), out)
         written = {k: spark.read.parquet(p) for k, p in paths.items()}
-        qc_summary(written, lines.select("upload_id").distinct()).write.mode("overwrite").parquet(
+        qc_summary(written, lines.select("upload_id").distinct()).write.parquet(
             os.path.join(out, "summary")
         )
     elif opts.job == "bundle":
@@ -67,14 +67,14 @@ def main(argv: list[str] | None = None) -> None:
         wide = V.pivot_properties(
             V.property_means(V.measurements(stored)), V.property_names(stored.observations)
         )
-        V.attribute_view(locs, wide).write.mode("overwrite").parquet(
+        V.attribute_view(locs, wide).write.parquet(
             os.path.join(out, "survey_attribute_view")
         )
     else:
         from solum.plans import queries
 
         name, data, out = opts.args
-        getattr(queries, name)(spark, data).write.mode("overwrite").parquet(out)
+        getattr(queries, name)(spark, data).write.parquet(out)
     spark.stop()
 
 

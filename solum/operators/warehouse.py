@@ -16,7 +16,6 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from solum.operators import load as L
 from solum.operators.harmonize import derive_elements
@@ -62,18 +61,21 @@ class Warehouse:
         return fs.exists(hadoop_path)
 
     def read(self, name: str) -> DataFrame | None:
+        """A stored table, or None before its first load.
+
+        Sites are read with repeated codes resolved to the lowest id, so a code
+        stored twice by concurrent loads is seen once.
+        """
         if not self.exists(name):
             return None
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        if name == "site":
+            df = L.dedupe_keep_lowest(df, ["site_code"], "site_id")
+        return df
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
-    def replace_with(self, name: str, rows: DataFrame) -> None:
-        """Rewrite a table from a checkpointed frame (used to drop duplicate keys)."""
-        staged = rows.checkpoint(eager=True)
-        staged.write.mode("overwrite").parquet(self.path(name))
-
     def load(self, tables: SurveyTables) -> dict[str, int]:
         """Load a batch of uploads; returns the rows added per table and rejects logged."""
         plan = LoadPlan(tables, self)
@@ -130,8 +132,6 @@ class LoadPlan:
                 self._inserted[name] = staged.count()
                 if self._inserted[name] or not self.warehouse.exists(name):
                     self.warehouse.append(name, staged)
-                if name == "site":
-                    self._drop_repeated_sites()
                 self._current[name] = self.warehouse.read(name)
         return self._current[name]
 
@@ -139,12 +139,6 @@ class LoadPlan:
         self.current(name)
         return self._inserted.get(name, 0)
 
-    def _drop_repeated_sites(self) -> None:
-        sites = self.warehouse.read("site")
-        repeated = sites.groupBy("site_code").count().filter(F.col("count") > 1).limit(1).count()
-        if repeated:
-            self.warehouse.replace_with("site", L.dedupe_keep_lowest(sites, ["site_code"], "site_id"))
-
     # -- shared inputs
 
     @cached_property

@@ -113,7 +113,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     present = lines.select("upload_id").distinct()
     summary = Q.qc_summary(written, present)
     summary_path = os.path.join(folder, "summary")
-    summary.write.mode("overwrite").parquet(summary_path)
+    summary.write.parquet(summary_path)
     return spark.read.parquet(summary_path).select("upload_id", "check", "n_rows")
 
 
@@ -335,7 +335,7 @@ def survey_attribute_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide attribute view and write it as a table."""
     view = _attributes(_stored(spark, data_dir))
     path = os.path.join(run_folder(spark, "attribute-view"), "survey_attribute_view")
-    view.write.mode("overwrite").parquet(path)
+    view.write.parquet(path)
     return spark.read.parquet(path)
 
 

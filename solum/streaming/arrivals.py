@@ -2,10 +2,10 @@
 
 Sample files land in a folder and are read as a stream with the fixed sample
 schema. State lives in Spark's state store under the query's checkpoint, so a
-stopped job restarts where it left off. Each micro-batch's updated rows are
-written to ``<sink>/batch_id=<n>``, overwriting that batch's folder only, so a
-batch replayed after a failure replaces its own earlier output instead of
-adding to it. The final table folds the batch rows together.
+stopped job restarts where it left off. Each micro-batch appends its updated
+rows, tagged with the batch id, to the sink. The final table folds all rows
+with ``min``/``max``, which are idempotent, so a batch replayed after a
+failure changes nothing and no earlier output is ever deleted.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def read_sample_stream(
 
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
     return write
 
