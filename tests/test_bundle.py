@@ -3,7 +3,6 @@
 The sample lines are made up for the test.
 """
 
-import datetime as dt
 import os
 
 import pytest

@@ -8,7 +8,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import TEST_CATALOG, TEST_OBSERVATIONS
 from solum.operators import harmonize as H

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from solum.functions import ends_in_digit, invalid_date, num, parse_date, round3, valid_coordinates
 

@@ -28,3 +28,24 @@ def test_box_filter_reaches_plot_scan(spark, data_root):
     box = V.within_bbox(V.locations(stored), -5.0, 40.0, 12.0, 52.0)
     plan = plan_of(box)
     assert "PushedFilters: [IsNotNull(longitude), IsNotNull(latitude), GreaterThanOrEqual(longitude" in plan
+
+
+def test_no_global_window_over_lines(spark, data_root):
+    """A window without partitioning may only run over per-partition counts."""
+    import re
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name in ["number_lines", "derive_elements", "derive_plots", "load_elements"]:
+        plan = plan_of(getattr(q, name)(spark, data_dir))
+        for line in plan.splitlines():
+            if "Window [" in line and "windowspecdefinition(" in line:
+                spec = re.search(r"windowspecdefinition\(([^,]*)", line).group(1)
+                assert "_dense_part" in spec or "_dense_n" in line, (name, line)
+
+
+def test_report_tables_shape(spark, data_root):
+    stored = q._stored(spark, os.path.join(data_root, "sf0.001"))
+    locs, attrs = V.report_tables(stored)
+    assert "profile_code" not in locs.columns and "order_element" not in locs.columns
+    assert attrs.columns[0] == "specimen_code"
+    assert attrs.count() == attrs.select("specimen_code").distinct().count()
