@@ -20,8 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from solum.operators import load as L
 from solum.operators.harmonize import derive_elements
 from solum.operators.views import Stored
+from solum.session import run_concurrently
 from solum.sources.tables import SurveyTables
 
+# Warehouse tables by load level: a table refers only to tables of earlier
+# levels, so the tables of one level are loaded concurrently.
+LOAD_LEVELS = [
+    [
+        "address",
+        "organisation",
+        "organisation_unit",
+        "individual",
+        "organisation_individual",
+        "project",
+        "site",
+        "project_site",
+        "plot",
+    ],
+    ["plot_individual", "result_desc_plot", "profile"],
+    ["result_desc_profile", "element"],
+    ["result_desc_element", "specimen"],
+    ["result_phys_chem"],
+]
+
 # Warehouse tables in load order: every table comes after the tables it refers to.
 LOAD_ORDER = [
     "address",
@@ -77,9 +98,26 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(name))
 
     def load(self, tables: SurveyTables) -> dict[str, int]:
-        """Load a batch of uploads; returns the rows added per table and rejects logged."""
+        """Load a batch of uploads; returns the rows added per table and rejects logged.
+
+        Levels run in order (parents are stored before their children); the
+        tables of one level, and the shared inputs, are computed concurrently.
+        """
         plan = LoadPlan(tables, self)
-        added = {name: plan.inserted(name) for name in LOAD_ORDER}
+        run_concurrently(
+            {
+                "lines": lambda: plan.lines,
+                "contacts": lambda: plan.contacts,
+                "elements": lambda: plan.elements_derived,
+                "validated": lambda: plan.validated,
+            }
+        )
+        added: dict[str, int] = {}
+        for level in LOAD_LEVELS:
+            added.update(
+                run_concurrently({name: (lambda n=name: plan.inserted(n)) for name in level})
+            )
+        added = {name: added[name] for name in LOAD_ORDER}
         rejects = plan.rejects.checkpoint(eager=True)
         self.append("rejects", rejects)
         added["rejects"] = rejects.count()
@@ -151,7 +189,7 @@ class LoadPlan:
 
     @cached_property
     def contacts(self) -> DataFrame:
-        return L.upload_contacts(self.t.samples, self.t.uploads)
+        return L.upload_contacts(self.t.samples, self.t.uploads).checkpoint(eager=True)
 
     @cached_property
     def validated(self) -> DataFrame:

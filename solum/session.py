@@ -78,3 +78,19 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from driver threads and return their results.
+
+    Spark accepts jobs from several threads of one session; independent small
+    jobs then share the cluster instead of waiting for each other. Each task is
+    a no-argument callable; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
