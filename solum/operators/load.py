@@ -43,8 +43,6 @@ from solum.schemas import (
     PROPERTY_COLUMNS,
 )
 
-UPLOAD_ORDER = ["upload_received_at", "upload_id", "line_no"]
-
 # Depth rules of the loader, checked in this order; the first failing one is
 # the reject reason. The depth limit has no unit.
 MAX_DEPTH = 500.0

@@ -265,16 +265,3 @@ class LoadPlan:
                 L.refused_element_descriptors(self.named_element_descriptors, self.t.vocabulary)
             ),
         )
-
-    def stored_tables(self) -> Stored:
-        return Stored(
-            projects=self.current("project"),
-            sites=self.current("site"),
-            project_sites=self.current("project_site"),
-            plots=self.current("plot"),
-            profiles=self.current("profile"),
-            elements=self.current("element"),
-            specimens=self.current("specimen"),
-            results=self.current("result_phys_chem"),
-            observations=self.t.observations,
-        )
