@@ -19,6 +19,7 @@ from solum.operators.lines import (
     dense_index,
     distinct_lines,
     first_by,
+    spread,
     upload_order,
 )
 from solum.schemas import PROPERTY_COLUMNS
@@ -65,11 +66,13 @@ def property_cells(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     """Unpivot the lab columns of lines into one row per non-null cell.
 
     The unpivot stays inside the scan's codegen stage; null cells (columns an
-    upload does not measure) are dropped before any shuffle.
+    upload does not measure) are dropped before any shuffle. Each line becomes
+    up to twelve cells that are parsed one by one, so a narrow input is spread
+    over the task slots first.
     """
     ids = [*LINE_KEY, *(keep or [])]
     return (
-        lines.select(*ids, *PROPERTY_COLUMNS)
+        spread(lines.select(*ids, *PROPERTY_COLUMNS))
         .unpivot(ids, PROPERTY_COLUMNS, "soil_property", "raw_value")
         .filter(F.col("raw_value").isNotNull())
     )
