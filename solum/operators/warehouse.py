@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from solum.operators import load as L
@@ -76,10 +77,7 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return self.read(name) is not None
 
     def read(self, name: str) -> DataFrame | None:
         """A stored table, or None before its first load.
@@ -87,9 +85,10 @@ class Warehouse:
         Sites are read with repeated codes resolved to the lowest id, so a code
         stored twice by concurrent loads is seen once.
         """
-        if not self.exists(name):
+        try:
+            df = self.spark.read.parquet(self.path(name))
+        except AnalysisException:
             return None
-        df = self.spark.read.parquet(self.path(name))
         if name == "site":
             df = L.dedupe_keep_lowest(df, ["site_code"], "site_id")
         return df

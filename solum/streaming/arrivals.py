@@ -114,13 +114,24 @@ def run_plot_registry(
     return plot_registry_table(spark, sink)
 
 
-def upload_arrival_updates(stream: DataFrame, uploads: DataFrame) -> DataFrame:
+def upload_arrival_updates(
+    stream: DataFrame, uploads: DataFrame, duplicate_window: str | None = None
+) -> DataFrame:
     """Running per-upload counts of distinct lines, arrival span and late lines.
 
     Repeated deliveries are dropped by a keyed de-duplication held in the
-    state store (one small entry per line, spread over partitions by key).
+    state store: one small entry per line, spread over partitions by key, kept
+    for good so the counts are exact. When repeats are known to arrive within
+    ``duplicate_window`` (e.g. ``"7 days"``) of the first delivery, state older
+    than that is dropped instead, which bounds the state store.
     """
-    lines = stream.select(*LINE_KEY, "received_at").dropDuplicates(LINE_KEY)
+    picked = stream.select(*LINE_KEY, "received_at")
+    if duplicate_window:
+        lines = picked.withWatermark("received_at", duplicate_window).dropDuplicatesWithinWatermark(
+            LINE_KEY
+        )
+    else:
+        lines = picked.dropDuplicates(LINE_KEY)
     keyed = lines.join(upload_order(uploads), "upload_id", "left")
     late = F.col("received_at") > F.col("upload_received_at") + F.expr(LATE_AFTER)
     return keyed.groupBy("upload_id").agg(
@@ -148,7 +159,9 @@ def run_upload_arrivals(
     uploads: DataFrame,
     sink: str,
     checkpoint: str,
+    duplicate_window: str | None = None,
 ) -> DataFrame:
     """Process every available file, then return the arrivals table."""
-    _run(upload_arrival_updates(stream, uploads), sink, checkpoint, "upload_arrivals")
+    updates = upload_arrival_updates(stream, uploads, duplicate_window)
+    _run(updates, sink, checkpoint, "upload_arrivals")
     return upload_arrivals_table(spark, sink)

@@ -62,3 +62,19 @@ def test_arrivals_count_each_line_once(spark, tables, scratch):
         assert r.last_received_at == g.received_at.max().to_pydatetime().replace(tzinfo=None)
         late = (g.received_at.dt.tz_localize(None) - up[uid]).dt.total_seconds() > 24 * 3600
         assert r.late_lines == int(late.sum())
+
+
+def test_arrivals_with_bounded_duplicate_state(spark, tables, scratch):
+    """With a duplicate window wider than the data's span the counts stay exact."""
+    src = os.path.join(scratch, "in")
+    write_parts(tables.samples, src, 2)
+    got = run_upload_arrivals(
+        spark,
+        read_sample_stream(spark, src),
+        tables.uploads,
+        os.path.join(scratch, "sink"),
+        os.path.join(scratch, "ckpt"),
+        duplicate_window="3650 days",
+    )
+    want = tables.samples.select("upload_id", "line_no").distinct().groupBy("upload_id").count()
+    assert sorted(map(tuple, got.select("upload_id", "n_lines").collect())) == sorted(map(tuple, want.collect()))
