@@ -77,8 +77,13 @@ def resent_uploads(samples: DataFrame, uploads: DataFrame) -> DataFrame:
         .select("upload_id", "duplicate_of", "_n")
     )
     # Exact check: every line of the candidate must match a line of its original.
+    # Only candidates and the uploads they name are compared, so the lines of
+    # every other upload stay out of this shuffle.
     mine = hashed.join(candidates.select("upload_id", "duplicate_of"), "upload_id")
-    theirs = hashed.withColumnRenamed("upload_id", "duplicate_of")
+    originals = candidates.select(F.col("duplicate_of").alias("upload_id")).distinct()
+    theirs = hashed.join(originals, "upload_id", "left_semi").withColumnRenamed(
+        "upload_id", "duplicate_of"
+    )
     cond = [mine["duplicate_of"] == theirs["duplicate_of"], mine["_h1"] == theirs["_h1"]]
     cond += [mine[c].eqNullSafe(theirs[c]) for c in CONTENT_COLUMNS]
     matched = (

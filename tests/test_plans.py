@@ -1,5 +1,7 @@
 """Plan checks: JVM-side expressions, pruned scans and pushed filters."""
 
+import contextlib
+import io
 import os
 
 from solum.operators import views as V
@@ -7,7 +9,11 @@ from solum.plans import queries as q
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
 
 
 def test_no_python_udfs_in_query_plans(spark, data_root):
