@@ -105,3 +105,19 @@ def test_dedupe_keeps_lowest_id(spark):
     )
     got = sorted(tuple(r) for r in L.dedupe_keep_lowest(df, ["site_code"], "site_id").collect())
     assert got == [(1, "A"), (2, "B"), (4, None), (5, None)]
+
+
+def test_profile_descriptors_checked_only_with_a_vocabulary(spark):
+    from solum.schemas import DESCRIPTOR_VOCABULARY, PLOT_DESCRIPTIONS
+
+    # Made-up descriptions: 'moon' is outside any vocabulary.
+    names = PLOT_DESCRIPTIONS.fieldNames()
+    row = dict(upload_id=1, plot_code="PL1", profile_code=" PR1", soilGroupWRB="moon", descriptionStatus="complete")
+    desc = spark.createDataFrame([tuple(row.get(n) for n in names)], PLOT_DESCRIPTIONS)
+    uploads = spark.createDataFrame([(1, None)], "upload_id long, received_at timestamp")
+    profiles = spark.createDataFrame([("PR1",)], "profile_code string")
+    vocab = spark.createDataFrame([("profile", "descriptionStatus", "complete")], DESCRIPTOR_VOCABULARY)
+    unchecked = {(r.descriptor, r.category) for r in L.load_profile_descriptors(desc, uploads, profiles).collect()}
+    assert unchecked == {("soilGroupWRB", "moon"), ("descriptionStatus", "complete")}
+    checked = L.load_profile_descriptors(desc, uploads, profiles, vocabulary=vocab).collect()
+    assert {(r.descriptor, r.category) for r in checked} == {("descriptionStatus", "complete")}
