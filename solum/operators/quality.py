@@ -49,10 +49,15 @@ def _unparsed(c: str):
     return non_blank(c) & num(c).isNull()
 
 
-def non_numeric_coords(samples: DataFrame) -> DataFrame:
+def _once(df: DataFrame, distinct_input: bool) -> DataFrame:
+    """Drop repeated deliveries unless the caller passes lines already distinct."""
+    return df if distinct_input else distinct_lines(df)
+
+
+def non_numeric_coords(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose non-blank longitude or latitude is not a number."""
     bad_lon, bad_lat = _unparsed("lon"), _unparsed("lat")
-    return distinct_lines(
+    return _once(
         samples.filter(bad_lon | bad_lat).select(
             *BASE,
             F.concat_ws(
@@ -60,14 +65,15 @@ def non_numeric_coords(samples: DataFrame) -> DataFrame:
                 F.when(bad_lon, F.lit("lon_not_numeric")),
                 F.when(bad_lat, F.lit("lat_not_numeric")),
             ).alias("coord_type_issue"),
-        )
+        ),
+        distinct_input,
     )
 
 
-def non_numeric_depths(samples: DataFrame) -> DataFrame:
+def non_numeric_depths(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose non-blank top or bottom depth is not a number."""
     bad_top, bad_bottom = _unparsed("top"), _unparsed("bottom")
-    return distinct_lines(
+    return _once(
         samples.filter(bad_top | bad_bottom).select(
             *BASE,
             F.concat_ws(
@@ -75,23 +81,27 @@ def non_numeric_depths(samples: DataFrame) -> DataFrame:
                 F.when(bad_top, F.lit("top_not_numeric")),
                 F.when(bad_bottom, F.lit("bottom_not_numeric")),
             ).alias("depth_type_issue"),
-        )
+        ),
+        distinct_input,
     )
 
 
-def non_numeric_properties(samples: DataFrame, mapping: DataFrame) -> DataFrame:
+def non_numeric_properties(
+    samples: DataFrame, mapping: DataFrame, distinct_input: bool = False
+) -> DataFrame:
     """Every non-blank, non-numeric cell of a column its upload maps."""
     mapped = mapping.select(
         "upload_id", F.col("source_column").alias("soil_property")
     ).dropDuplicates()
     cells = property_cells(samples, ["texid", "lon", "lat"]).filter(_unparsed("raw_value"))
     flagged = cells.join(mapped, ["upload_id", "soil_property"], "left_semi")
-    return flagged.select(*ID4, "soil_property", F.col("raw_value").alias("value")).distinct()
+    out = flagged.select(*ID4, "soil_property", F.col("raw_value").alias("value"))
+    return out if distinct_input else out.distinct()
 
 
-def duplicate_sample_ids(samples: DataFrame) -> DataFrame:
+def duplicate_sample_ids(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Every line whose trimmed id repeats on another line of the same upload."""
-    lines = distinct_lines(samples.select(*BASE)).withColumn("_id", trim_ws("texid"))
+    lines = _once(samples.select(*BASE), distinct_input).withColumn("_id", trim_ws("texid"))
     ids = lines.filter(non_blank("_id"))
     repeated = ids.groupBy("upload_id", "_id").count().filter(F.col("count") > 1)
     return ids.join(repeated.select("upload_id", "_id"), ["upload_id", "_id"], "left_semi").select(
@@ -99,13 +109,13 @@ def duplicate_sample_ids(samples: DataFrame) -> DataFrame:
     )
 
 
-def missing_coords(samples: DataFrame) -> DataFrame:
+def missing_coords(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines with a missing, non-numeric or out-of-range coordinate."""
     x, y = num("lon"), num("lat")
     miss_x, miss_y = x.isNull(), y.isNull()
     far_x = F.coalesce(F.abs(x) > 180, F.lit(False))
     far_y = F.coalesce(F.abs(y) > 90, F.lit(False))
-    return distinct_lines(
+    return _once(
         samples.filter(miss_x | miss_y | far_x | far_y).select(
             *BASE,
             F.concat_ws(
@@ -115,44 +125,48 @@ def missing_coords(samples: DataFrame) -> DataFrame:
                 F.when(far_x, F.lit("lon_out_of_range")),
                 F.when(far_y, F.lit("lat_out_of_range")),
             ).alias("coord_issue"),
-        )
+        ),
+        distinct_input,
     )
 
 
-def missing_depths(samples: DataFrame) -> DataFrame:
+def missing_depths(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose top or bottom depth is missing after parsing."""
-    return distinct_lines(
-        samples.filter(num("top").isNull() | num("bottom").isNull()).select(*BASE)
+    return _once(
+        samples.filter(num("top").isNull() | num("bottom").isNull()).select(*BASE),
+        distinct_input,
     )
 
 
-def bad_depth_order(samples: DataFrame) -> DataFrame:
+def bad_depth_order(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose parsed bottom is not below the parsed top."""
-    return distinct_lines(
-        samples.filter(F.coalesce(num("bottom") <= num("top"), F.lit(False))).select(*BASE)
+    return _once(
+        samples.filter(F.coalesce(num("bottom") <= num("top"), F.lit(False))).select(*BASE),
+        distinct_input,
     )
 
 
-def invalid_dates(samples: DataFrame) -> DataFrame:
+def invalid_dates(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose non-blank date is neither a year nor a real ISO date."""
-    return distinct_lines(
+    return _once(
         samples.filter(invalid_date("sampling_date")).select(
             *ID4, F.col("sampling_date").alias("date_value")
-        )
+        ),
+        distinct_input,
     )
 
 
-def invalid_codes(samples: DataFrame, code: str) -> DataFrame:
+def invalid_codes(samples: DataFrame, code: str, distinct_input: bool = False) -> DataFrame:
     """Lines whose raw code is null or does not end in a digit."""
-    return distinct_lines(samples.filter(~ends_in_digit(code)).select(*ID4, code))
+    return _once(samples.filter(~ends_in_digit(code)).select(*ID4, code), distinct_input)
 
 
-def invalid_profile_codes(samples: DataFrame) -> DataFrame:
-    return invalid_codes(samples, "profile_code")
+def invalid_profile_codes(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
+    return invalid_codes(samples, "profile_code", distinct_input)
 
 
-def invalid_plot_codes(samples: DataFrame) -> DataFrame:
-    return invalid_codes(samples, "plot_code")
+def invalid_plot_codes(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
+    return invalid_codes(samples, "plot_code", distinct_input)
 
 
 POSITION_KEY = ["upload_id", "_xn", "_xr", "_yn", "_yr"]
@@ -170,14 +184,14 @@ def with_position(df: DataFrame) -> DataFrame:
     )
 
 
-def inconsistent_codes(samples: DataFrame, code: str) -> DataFrame:
+def inconsistent_codes(samples: DataFrame, code: str, distinct_input: bool = False) -> DataFrame:
     """All lines at a position of an upload that carries two or more distinct codes.
 
     Codes are compared raw; null counts as one more code. Distinct codes are
     counted by a two-level aggregation that combines map-side, and the flagged
     positions are semi-joined back with null-safe keys.
     """
-    lines = with_position(distinct_lines(samples.select(*ID4, code)))
+    lines = with_position(_once(samples.select(*ID4, code), distinct_input))
     per_code = lines.select(*POSITION_KEY, code).distinct()
     positions = (
         per_code.groupBy(*POSITION_KEY)
@@ -188,15 +202,17 @@ def inconsistent_codes(samples: DataFrame, code: str) -> DataFrame:
     return join_null_safe(lines, positions, POSITION_KEY, "left_semi").select(*ID4, code)
 
 
-def inconsistent_profile_codes(samples: DataFrame) -> DataFrame:
-    return inconsistent_codes(samples, "profile_code")
+def inconsistent_profile_codes(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
+    return inconsistent_codes(samples, "profile_code", distinct_input)
 
 
-def inconsistent_plot_codes(samples: DataFrame) -> DataFrame:
-    return inconsistent_codes(samples, "plot_code")
+def inconsistent_plot_codes(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
+    return inconsistent_codes(samples, "plot_code", distinct_input)
 
 
-def out_of_range_values(samples: DataFrame, mapping: DataFrame, catalog: DataFrame) -> DataFrame:
+def out_of_range_values(
+    samples: DataFrame, mapping: DataFrame, catalog: DataFrame, distinct_input: bool = False
+) -> DataFrame:
     """Converted lab values strictly outside their procedure's bounds (null bound is open)."""
     cells = converted_cells(
         samples.select(*BASE, *PROPERTY_COLUMNS),
@@ -216,25 +232,33 @@ def out_of_range_values(samples: DataFrame, mapping: DataFrame, catalog: DataFra
         "procedure_phys_chem_id",
         "unit_of_measure_id",
     )
-    return flagged.distinct()
+    return flagged if distinct_input else flagged.distinct()
 
 
-def run_checks(samples: DataFrame, mapping: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """All thirteen checks, keyed by their summary names, in report order."""
+def run_checks(
+    samples: DataFrame, mapping: DataFrame, catalog: DataFrame, distinct_input: bool = False
+) -> dict[str, DataFrame]:
+    """All thirteen checks, keyed by their summary names, in report order.
+
+    With ``distinct_input`` the lines are taken as already free of repeated
+    deliveries (say, de-duplicated and checkpointed once for the report), so
+    no check shuffles them again.
+    """
+    d = distinct_input
     return {
-        "non_numeric_coords_df": non_numeric_coords(samples),
-        "non_numeric_depth_df": non_numeric_depths(samples),
-        "non_numeric_props_df": non_numeric_properties(samples, mapping),
-        "duplicates_df": duplicate_sample_ids(samples),
-        "missing_coords_df": missing_coords(samples),
-        "missing_depth_df": missing_depths(samples),
-        "bad_depth_df": bad_depth_order(samples),
-        "invalid_dates_df": invalid_dates(samples),
-        "invalid_profile_code_df": invalid_profile_codes(samples),
-        "profile_inconsistent_df": inconsistent_profile_codes(samples),
-        "invalid_plot_code_df": invalid_plot_codes(samples),
-        "plot_inconsistent_df": inconsistent_plot_codes(samples),
-        "out_of_range_df": out_of_range_values(samples, mapping, catalog),
+        "non_numeric_coords_df": non_numeric_coords(samples, d),
+        "non_numeric_depth_df": non_numeric_depths(samples, d),
+        "non_numeric_props_df": non_numeric_properties(samples, mapping, d),
+        "duplicates_df": duplicate_sample_ids(samples, d),
+        "missing_coords_df": missing_coords(samples, d),
+        "missing_depth_df": missing_depths(samples, d),
+        "bad_depth_df": bad_depth_order(samples, d),
+        "invalid_dates_df": invalid_dates(samples, d),
+        "invalid_profile_code_df": invalid_profile_codes(samples, d),
+        "profile_inconsistent_df": inconsistent_profile_codes(samples, d),
+        "invalid_plot_code_df": invalid_plot_codes(samples, d),
+        "plot_inconsistent_df": inconsistent_plot_codes(samples, d),
+        "out_of_range_df": out_of_range_values(samples, mapping, catalog, d),
     }
 
 

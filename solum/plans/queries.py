@@ -106,7 +106,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = _t(spark, data_dir)
     lines = distinct_lines(t.samples.drop("field_notes")).checkpoint(eager=True)
-    checks = Q.run_checks(lines, t.mapping, t.catalog)
+    checks = Q.run_checks(lines, t.mapping, t.catalog, distinct_input=True)
     folder = run_folder(spark, "quality-report")
     paths = write_qc_report(checks, folder)
     written = {name: spark.read.parquet(p) for name, p in paths.items()}

@@ -98,3 +98,12 @@ def test_summary_counts_every_check(tables):
     assert list(counts) == Q.CHECK_NAMES or set(counts) == set(Q.CHECK_NAMES)
     assert counts["out_of_range_df"] == 2 and counts["duplicates_df"] == 2
     assert all(v > 0 for v in counts.values())
+
+
+def test_distinct_input_gives_the_same_report(tables):
+    from solum.operators.lines import distinct_lines
+
+    raw = Q.run_checks(tables.samples, tables.mapping, tables.catalog)
+    once = Q.run_checks(distinct_lines(tables.samples), tables.mapping, tables.catalog, distinct_input=True)
+    for name in Q.CHECK_NAMES:
+        assert sorted(map(tuple, raw[name].collect())) == sorted(map(tuple, once[name].collect())), name
