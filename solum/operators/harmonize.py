@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solum.functions import blank_to, num, parse_date, raw_when_unparsed
-from solum.operators.lines import LINE_KEY, dense_index_within, distinct_lines
+from solum.operators.lines import LINE_KEY, dense_index_within, distinct_lines, join_null_safe
 from solum.operators.prepare import resolve_mapping
 from solum.schemas import CONTACT_FIELDS, PROPERTY_COLUMNS
 
@@ -278,8 +278,6 @@ def link_samples(samples: DataFrame, keys: DataFrame) -> DataFrame:
     ``keys`` is the output of :func:`indexed_plot_keys`; the key columns are
     compared null-safely, as null codes and unparsed coordinates are part of it.
     """
-    from solum.operators.lines import join_null_safe
-
     lines = _keyed_lines(samples)
     return join_null_safe(lines, keys.select(*PLOT_KEY, "plot_index"), PLOT_KEY, "left").drop(
         "_xn", "_xr", "_yn", "_yr"
@@ -322,7 +320,11 @@ def harmonize_with_codes(
         linked.select(*LINE_KEY, F.col("profile_code").alias("_p"), F.col("plot_code").alias("_q")),
         LINE_KEY,
     )
-    relabelled = full.withColumn("profile_code", F.col("_p")).withColumn("plot_code", F.col("_q")).drop("_p", "_q")
+    relabelled = (
+        full.withColumn("profile_code", F.col("_p"))
+        .withColumn("plot_code", F.col("_q"))
+        .drop("_p", "_q")
+    )
     bundle = harmonize(relabelled, uploads, mapping, catalog)
     bundle.plot = coded
     bundle.profile = coded.select("upload_id", "plot_index", "profile_code")
