@@ -291,8 +291,12 @@ def qc_summary(checks: dict[str, DataFrame], uploads: DataFrame) -> DataFrame:
 
 
 def is_clean(summary: DataFrame) -> DataFrame:
-    """Per upload, whether every check flagged nothing."""
-    return summary.groupBy("upload_id").agg((F.sum("n_rows") == 0).alias("clean"))
+    """Per upload: checks with findings, rows flagged in total, and whether it is clean."""
+    return summary.groupBy("upload_id").agg(
+        F.count_if(F.col("n_rows") > 0).alias("n_failed_checks"),
+        F.sum("n_rows").cast("long").alias("n_flagged_rows"),
+        (F.sum("n_rows") == 0).alias("clean"),
+    )
 
 
 __all__ = [

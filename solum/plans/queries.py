@@ -117,6 +117,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(summary_path).select("upload_id", "check", "n_rows")
 
 
+def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload, how many checks flag it and whether it passes all thirteen."""
+    t = _t(spark, data_dir)
+    lines = distinct_lines(t.samples.drop("field_notes")).checkpoint(eager=True)
+    checks = Q.run_checks(lines, t.mapping, t.catalog, distinct_input=True)
+    return Q.is_clean(Q.qc_summary(checks, lines.select("upload_id").distinct()))
+
+
 # ------------------------------------------------------------------ preparation
 
 
