@@ -13,6 +13,7 @@ from solum.operators.lines import (
     first_by,
     upload_order,
 )
+from solum.operators.load import depth_reason
 from solum.operators.prepare import distinct_cells, property_cells, resolve_mapping
 from solum.schemas import SOIL_SAMPLES
 
@@ -208,3 +209,35 @@ def unresolved_units(samples: DataFrame, mapping: DataFrame, catalog: DataFrame)
         "reference_unit",
         F.coalesce(F.col("n_cells"), F.lit(0)).alias("n_cells"),
     )
+
+
+def element_depth_conflicts(elements: DataFrame, stored_elements: DataFrame) -> DataFrame:
+    """Valid lines whose depths differ from the stored layer at the same profile and position.
+
+    First-wins loading keeps the earliest line of each (profile, position) and
+    silently ignores the rest; this lists the ignored lines that disagree.
+    ``elements`` is the output of ``derive_elements``.
+    """
+    valid = elements.filter(
+        depth_reason(F.col("upper_depth"), F.col("lower_depth")).isNull()
+    ).select(
+        "upload_id",
+        "line_no",
+        trim_ws("profile_code").alias("profile_code"),
+        "order_element",
+        "upper_depth",
+        "lower_depth",
+    )
+    stored = stored_elements.select(
+        "profile_code",
+        "order_element",
+        F.col("upper_depth").alias("stored_upper_depth"),
+        F.col("lower_depth").alias("stored_lower_depth"),
+        F.col("upload_id").alias("stored_upload_id"),
+        F.col("line_no").alias("stored_line_no"),
+    )
+    differs = ~(
+        F.col("upper_depth").eqNullSafe(F.col("stored_upper_depth"))
+        & F.col("lower_depth").eqNullSafe(F.col("stored_lower_depth"))
+    )
+    return valid.join(stored, ["profile_code", "order_element"]).filter(differs)

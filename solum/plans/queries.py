@@ -445,6 +445,13 @@ def profile_layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.profile_layer_gaps(load_elements(spark, data_dir))
 
 
+def element_depth_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.element_depth_conflicts(
+        H.derive_elements(t.samples, t.uploads), load_elements(spark, data_dir)
+    )
+
+
 def unresolved_units(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return A.unresolved_units(t.samples, t.mapping, t.catalog)
