@@ -6,9 +6,12 @@ its table, with ids and digests in place of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from solum.llm import exact_dedup, seed_urls, url_filter, warc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from solum.llm import decontaminate, exact_dedup, language_id, packing, quality, seed_urls, url_filter, warc
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -38,3 +41,43 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back from them."""
     records = warc.archive_round_trip(table(spark, data_dir, "pages"), shard_bytes=32 << 20)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def id_checksum(id_col: str = "doc_id") -> Column:
+    """CRC-32 of the id as text, which splits labelled documents into folds."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learned from the labelled ones outside the held-out fifth."""
+    docs = table(spark, data_dir, "documents")
+    held_out = id_checksum() % 5 == 0
+    model = quality.train(docs, table(spark, data_dir, "labels").where(~held_out))
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def detected_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learned from the documents outside the held-out third."""
+    docs = table(spark, data_dir, "documents")
+    held_out = id_checksum() % 3 == 1
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.with_language(docs.select("doc_id", "text"), model)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+        F.col("language.rejected").alias("rejected"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold text of a benchmark item, with the item."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenise all documents and pack them into training sequences of 2048 ids."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file)

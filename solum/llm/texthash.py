@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK_BYTES = 4 << 20
+BLOCK_TEXTS = 2048
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -64,7 +65,9 @@ def substring_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) ->
     return (prefix[end] - prefix[start]) * powers(INVERSE, len(prefix))[start]
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(
+    column: pa.Array, block_bytes: int = BLOCK_BYTES, block_texts: int = BLOCK_TEXTS
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a string column into blocks of whole texts.
 
     Yields ``(first row, bytes, offsets)``; text ``i`` of the block is
@@ -80,18 +83,21 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + block_texts, len(column))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of every text: their start and end bytes, and word offsets per text.
 
-    Words are runs of bytes other than space, tab and the line break
-    characters 0x0A-0x0D. They never cross two texts.
+    Words are runs of bytes that ``separators`` does not mark; by default it
+    marks space, tab and the line break characters 0x0A-0x0D. Words never cross
+    two texts.
     """
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
@@ -103,10 +109,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, np.searchsorted(start, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of every text, A-Z lower-cased, and word offsets."""
-    start, end, per_text = words(data, offsets)
-    prefix = prefix_hashes(data, byte_values(seed, fold_case=True))
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES, fold_case: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of every text and word offsets; A-Z equal a-z."""
+    start, end, per_text = words(data, offsets, separators)
+    prefix = prefix_hashes(data, byte_values(1, fold_case))
     return mix(substring_hashes(prefix, start, end)), per_text
 
 
@@ -132,3 +140,14 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> Iterat
             yield mix(np.array([short + np.uint64(b - a)], dtype=np.uint64))
         else:
             yield np.zeros(0, dtype=np.uint64)
+
+
+def ngram_buckets(data: np.ndarray, size: int, bits: int, fold_case: bool = False) -> np.ndarray:
+    """Bucket number, below ``2**bits``, of the ``size``-byte string at every position."""
+    n = len(data) - size + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.int32)
+    values, total = byte_values(size, fold_case), np.zeros(n, dtype=np.uint64)
+    for i in range(size):
+        total += (values * np.uint64((2 * i + 3) * BASE % (1 << 64)))[data[i : i + n]]
+    return (total >> np.uint64(64 - bits)).astype(np.int32)
