@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solum.llm import decontaminate, exact_dedup, language_id, packing, quality, seed_urls, url_filter, warc
+from solum.llm import (
+    decontaminate,
+    exact_dedup,
+    language_id,
+    packing,
+    quality,
+    seed_urls,
+    similar_texts,
+    url_filter,
+    warc,
+)
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -79,5 +89,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise all documents and pack them into training sequences of 2048 ids."""
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 80 percent equal."""
+    return similar_texts.similar_groups(table(spark, data_dir, "documents"))

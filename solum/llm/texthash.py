@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 2048
 
 SPACES = np.zeros(256, dtype=bool)
