@@ -15,8 +15,11 @@ from solum.llm import (
     decontaminate,
     exact_dedup,
     language_id,
+    license_scan,
+    license_texts,
     packing,
     quality,
+    repeated_passages,
     seed_urls,
     similar_texts,
     url_filter,
@@ -96,3 +99,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 80 percent equal."""
     return similar_texts.similar_groups(table(spark, data_dir, "documents"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    found = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence notices in all documents."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents"), license_texts.license_rows())

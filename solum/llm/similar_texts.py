@@ -24,6 +24,7 @@ from solum.llm.components import connected_components
 from solum.llm.set_trie import similar_links
 from solum.llm.staging import staged, texts
 from solum.llm.texthash import mix, shingle_sets, text_blocks
+from solum.llm.tiles import in_tiles
 
 #: Sets up to this size are sampled whole; an n-gram of a larger set is sampled by its hash.
 WHOLE_SAMPLE = 100
@@ -132,21 +133,6 @@ def blocks(sets: DataFrame) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("class_id"), F.col("component").alias("block"))
 
 
-def in_tiles(sets: DataFrame) -> DataFrame:
-    """Copies of each set for the tasks ``block, low, high`` in which it meets other sets."""
-    volume = sets.groupBy("block").agg(F.ceil(F.sum(F.size("tokens")) / PART_TOKENS).cast("int").alias("parts"))
-    part = F.expr("int(pmod(xxhash64(class_id), parts))")
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
-    return (
-        sets.join(volume, "block")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(others))
-        .withColumn("low", F.least("part", "other"))
-        .withColumn("high", F.greatest("part", "other"))
-        .select("block", "low", "high", "class_id", "size", "tokens")
-    )
-
-
 def links(tiles: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between similar sets that meet in a task, enough to connect them."""
 
@@ -196,7 +182,8 @@ def similar_groups(
     plausible = staged(plausible_classes(classes, percent).distinct(), "similar-plausible")
     chosen = rows.join(plausible, F.col("doc_id") == F.col("class_id"), "left_semi")
     sets = staged(shared_sets(full_sets(chosen, words), percent), "similar-sets")
-    tiles = in_tiles(sets.drop("prefix").join(blocks(sets), "class_id"))
+    blocked = sets.drop("prefix").join(blocks(sets), "class_id")
+    tiles = in_tiles(blocked, "block", "class_id", F.size("tokens"), PART_TOKENS)
     groups = connected_components(links(tiles, percent))
     return members.join(groups, F.col("class_id") == F.col("node"), "left").select(
         "doc_id",

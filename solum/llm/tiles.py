@@ -1,0 +1,25 @@
+"""Splitting large groups so that every two members still meet in some task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def in_tiles(rows: DataFrame, group: str, member: str, weight: Column, limit: int) -> DataFrame:
+    """Add ``low`` and ``high``: the tasks of ``group`` in which a row takes part.
+
+    A group weighing up to ``limit`` is one task. A larger one is cut into parts
+    by ``member``, and each pair of parts is a task, so rows are repeated once
+    for every other part.
+    """
+    volume = rows.groupBy(group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("parts"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    return (
+        rows.join(volume, group)
+        .withColumn("part", F.pmod(F.xxhash64(member), "parts").cast("int"))
+        .withColumn("other", F.explode(others))
+        .withColumn("low", F.least("part", "other"))
+        .withColumn("high", F.greatest("part", "other"))
+        .drop("parts", "part", "other")
+    )
