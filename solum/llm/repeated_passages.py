@@ -24,7 +24,7 @@ from solum.llm.texthash import INVERSE, byte_values, mix, powers, prefix_hashes,
 from solum.llm.tiles import in_tiles
 
 ANCHOR_BYTES = 64
-TASK_CONTEXTS = 20_000
+TASK_CONTEXTS = 5_000
 CONTEXTS = "anchor long, context long, doc_id long, text_key long, at int, first int, last int"
 
 
