@@ -187,7 +187,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = texts(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
     found = staged(all_contexts(rows, length), "passage-contexts")
-    distinct = found.groupBy("anchor", "context").agg(
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    repeated = staged(found.join(again, "anchor"), "passage-repeated")
+    distinct = repeated.groupBy("anchor", "context").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "text_key", "at", "first", "last")).alias("one")
     )
     distinct = staged(distinct, "passage-distinct")
@@ -210,7 +212,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whole = distinct.where("times > 1").select(
         "anchor", "context", F.lit(0).alias("start"), (F.col("one.last") - F.col("one.first")).alias("stop")
     )
-    spans = found.join(partial.unionByName(whole), ["anchor", "context"]).groupBy(key).agg(
+    spans = repeated.join(partial.unionByName(whole), ["anchor", "context"]).groupBy(key).agg(
         F.collect_list(
             F.struct(
                 (F.col("first") + F.col("start")).alias("first"), (F.col("first") + F.col("stop") + length).alias("end")
