@@ -28,7 +28,7 @@ from solum.llm.tiles import in_tiles
 
 #: Sets up to this size are sampled whole; an n-gram of a larger set is sampled by its hash.
 WHOLE_SAMPLE = 100
-SAMPLE_BOUND = int(0.3 * (1 << 64)) - (1 << 63)
+SAMPLE_BOUND = int(0.25 * (1 << 64)) - (1 << 63)
 PART_TOKENS = 500_000
 
 
@@ -89,23 +89,24 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def common_tokens(tokens: DataFrame) -> DataFrame:
-    """``token, classes`` for tokens that at least two classes hold."""
+    """``token, classes`` for tokens in at least two rows."""
     return tokens.groupBy("token").agg(F.count("*").alias("classes")).where("classes > 1")
 
 
-def plausible_classes(classes: DataFrame, percent: int) -> DataFrame:
-    """Classes whose sampled n-grams occur elsewhere often enough for a similar set to exist.
+def plausible_documents(signatures: DataFrame, percent: int) -> DataFrame:
+    """Documents whose sampled n-grams occur elsewhere often enough for a similar set to exist.
 
     A set up to 100/``percent`` times as large may be similar, so only sets well
     below ``WHOLE_SAMPLE`` are judged by all their n-grams.
     """
     judged_whole = F.col("size") * 100 <= WHOLE_SAMPLE * percent
-    tokens = classes.select("class_id", "size", F.explode("sample").alias("token"))
-    judged = tokens.where(judged_whole | (F.col("token") < SAMPLE_BOUND))
-    found = judged.join(common_tokens(tokens), "token").groupBy("class_id").agg(F.count("*").alias("common"))
     held = F.when(judged_whole, F.size("sample")).otherwise(F.size(F.filter("sample", lambda t: t < SAMPLE_BOUND)))
-    enough = F.coalesce("common", F.lit(0)) >= held - allowed_misses(F.col("size"), percent)
-    return classes.join(found, "class_id", "left").where(enough).select("class_id")
+    needed = signatures.select("doc_id", (held - allowed_misses(F.col("size"), percent)).alias("needed"))
+    tokens = signatures.select("doc_id", "size", F.explode("sample").alias("token"))
+    judged = tokens.where(judged_whole | (F.col("token") < SAMPLE_BOUND)).drop("size")
+    found = judged.join(common_tokens(tokens), "token").groupBy("doc_id").agg(F.count("*").alias("common"))
+    enough = F.coalesce("common", F.lit(0)) >= F.col("needed")
+    return needed.join(found, "doc_id", "left").where(enough).select("doc_id").distinct()
 
 
 def shared_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -176,10 +177,9 @@ def similar_groups(
     key = ["size", "key_one", "key_two"]
     by_set = signed_docs.where("size > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"))
     members = staged(signed_docs.select("doc_id", *key).join(by_set, key, "left"), "similar-classes")
-    classes = signed_docs.join(by_set.select("class_id"), F.col("doc_id") == F.col("class_id")).select(
-        "class_id", "size", "sample"
-    )
-    plausible = staged(plausible_classes(classes, percent).distinct(), "similar-plausible")
+    classes = members.where("doc_id = class_id").select("class_id").distinct()
+    plausible = plausible_documents(signed_docs, percent).withColumnRenamed("doc_id", "class_id")
+    plausible = staged(plausible.join(classes, "class_id"), "similar-plausible")
     chosen = rows.join(plausible, F.col("doc_id") == F.col("class_id"), "left_semi")
     sets = staged(shared_sets(full_sets(chosen, words), percent), "similar-sets")
     blocked = sets.drop("prefix").join(blocks(sets), "class_id")
