@@ -115,7 +115,8 @@ def map_columns(
 
     ``properties`` maps a file column to one of the model's property columns;
     unset, every detected property column whose lower-cased name is a model
-    column keeps that name. At least one property column is required.
+    column keeps that name. At least one property column is required. A leftover column that bears the name of a role or
+    property taken from another column is dropped.
     """
     role_cols = detect_roles(raw.columns, roles)
     if properties is None:
@@ -126,7 +127,9 @@ def map_columns(
         raise SettingsError(f"not property columns of the model: {unknown}")
     if not properties:
         raise SettingsError("the file has no property column")
-    keep = [c for c in raw.columns if c not in role_cols.values() and c not in properties]
+    named = {name.lower() for name in (*role_cols, *properties.values())}
+    used = {*role_cols.values(), *properties}
+    keep = [c for c in raw.columns if c not in used and c.lower() not in named]
     return raw.select(
         *[F.col(f"`{src}`").cast("string").alias(role) for role, src in role_cols.items()],
         *[F.col(f"`{src}`").cast("string").alias(dst) for src, dst in properties.items()],
@@ -164,7 +167,7 @@ class Settings:
             raise SettingsError(f"element type {self.element_type!r} is not Horizon or Layer")
         if self.date_column is None:
             try:
-                dt.date.fromisoformat(self.date)
+                dt.datetime.strptime(self.date, "%Y-%m-%d")
             except ValueError as err:
                 if not (len(self.date) == 4 and self.date.isdigit()):
                     raise SettingsError(f"constant date {self.date!r} is not a date") from err

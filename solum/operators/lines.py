@@ -31,20 +31,6 @@ def distinct_lines(samples: DataFrame) -> DataFrame:
     return samples.distinct()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin when they sit in fewer partitions than task slots.
-
-    Used before heavy per-row parsing: a file stored as one row group is one
-    split, which would leave all the parsing to one task. Input already in
-    many partitions (any large table, or anything after a shuffle) is left
-    as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def upload_order(uploads: DataFrame, *extra: str) -> DataFrame:
     """Per upload its arrival time (``upload_received_at``) and extra columns."""
     return uploads.select(

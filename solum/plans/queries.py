@@ -459,12 +459,15 @@ def unresolved_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
+# A pattern, since a stream takes a table stored as one file only that way; it fits a folder too.
+SAMPLE_FILES = "soil_samples.parque[t]"
+
 
 def stream_plot_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the plot registry stream over the sample files until caught up."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "plot-registry")
-    stream = read_sample_stream(spark, data_dir, file_pattern="soil_samples.parquet")
+    stream = read_sample_stream(spark, f"{data_dir}/{SAMPLE_FILES}")
     return run_plot_registry(
         spark, stream, t.uploads, os.path.join(folder, "registry"), os.path.join(folder, "checkpoint")
     )
@@ -474,7 +477,7 @@ def stream_upload_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upload arrivals stream over the sample files until caught up."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "upload-arrivals")
-    stream = read_sample_stream(spark, data_dir, file_pattern="soil_samples.parquet")
+    stream = read_sample_stream(spark, f"{data_dir}/{SAMPLE_FILES}")
     return run_upload_arrivals(
         spark, stream, t.uploads, os.path.join(folder, "arrivals"), os.path.join(folder, "checkpoint")
     )

@@ -47,7 +47,7 @@ def number_rows(raw: DataFrame, order_by: list[str] | None = None) -> DataFrame:
 def scan_samples(spark: SparkSession, path: str) -> DataFrame:
     """Read headed sample CSVs with every cell as text, numbered in file order.
 
-    Column names are kept verbatim; ``NA`` and empty cells are null. Files of
+    A quoted cell may hold line breaks. Column names are kept verbatim; ``NA`` and empty cells are null. Files of
     another type are refused.
     """
     ext = os.path.splitext(path.rstrip("/*"))[1].lower()
@@ -58,7 +58,7 @@ def scan_samples(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", "false")
         .option("nullValue", "NA")
         .option("escape", '"')
-        .option("multiLine", "false")
+        .option("multiLine", "true")
         .csv(path)
     )
     return number_rows(raw)

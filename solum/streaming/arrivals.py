@@ -23,12 +23,13 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def read_sample_stream(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, max_files: int | None = None
 ) -> DataFrame:
-    """Sample lines arriving as Parquet files in ``folder``, with the fixed schema."""
+    """Sample lines arriving as Parquet files in ``folder``, with the fixed schema.
+
+    ``folder`` may be a pattern of files and folders.
+    """
     reader = spark.readStream.schema(SOIL_SAMPLES)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -114,24 +115,14 @@ def run_plot_registry(
     return plot_registry_table(spark, sink)
 
 
-def upload_arrival_updates(
-    stream: DataFrame, uploads: DataFrame, duplicate_window: str | None = None
-) -> DataFrame:
+def upload_arrival_updates(stream: DataFrame, uploads: DataFrame) -> DataFrame:
     """Running per-upload counts of distinct lines, arrival span and late lines.
 
     Repeated deliveries are dropped by a keyed de-duplication held in the
     state store: one small entry per line, spread over partitions by key, kept
-    for good so the counts are exact. When repeats are known to arrive within
-    ``duplicate_window`` (e.g. ``"7 days"``) of the first delivery, state older
-    than that is dropped instead, which bounds the state store.
+    for good so the counts are exact, however late a line is.
     """
-    picked = stream.select(*LINE_KEY, "received_at")
-    if duplicate_window:
-        lines = picked.withWatermark("received_at", duplicate_window).dropDuplicatesWithinWatermark(
-            LINE_KEY
-        )
-    else:
-        lines = picked.dropDuplicates(LINE_KEY)
+    lines = stream.select(*LINE_KEY, "received_at").dropDuplicates(LINE_KEY)
     keyed = lines.join(upload_order(uploads), "upload_id", "left")
     late = F.col("received_at") > F.col("upload_received_at") + F.expr(LATE_AFTER)
     return keyed.groupBy("upload_id").agg(
@@ -159,9 +150,8 @@ def run_upload_arrivals(
     uploads: DataFrame,
     sink: str,
     checkpoint: str,
-    duplicate_window: str | None = None,
 ) -> DataFrame:
     """Process every available file, then return the arrivals table."""
-    updates = upload_arrival_updates(stream, uploads, duplicate_window)
+    updates = upload_arrival_updates(stream, uploads)
     _run(updates, sink, checkpoint, "upload_arrivals")
     return upload_arrivals_table(spark, sink)

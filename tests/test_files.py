@@ -12,7 +12,7 @@ import pytest
 from helpers import TEST_CATALOG, TEST_OBSERVATIONS
 from solum.operators import harmonize as H
 from solum.operators import quality as Q
-from solum.operators.layout import Settings, SettingsError, detect_roles, to_survey
+from solum.operators.layout import Settings, SettingsError, detect_roles, map_columns, to_survey
 from solum.schemas import OBSERVATION_PHYS_CHEM, PROCEDURE_CATALOG, PROPERTY_MAPPING
 from solum.sources.files import scan_catalog, scan_samples, scan_workbooks
 
@@ -149,3 +149,20 @@ def test_workbooks_become_one_table(spark, scratch):
     df = scan_workbooks(spark, os.path.join(scratch, "*.xlsx"))
     got = sorted((os.path.basename(r.file_path), r.row_in_file, r.texid, r.lon, r.ph) for r in df.collect())
     assert got == [("a.xlsx", 2, "A1", "10.5", "6,5"), ("a.xlsx", 3, "A2", None, "7"), ("b.xlsx", 2, "B1", "11", None)]
+
+
+def test_quoted_line_breaks_and_leftover_columns(spark, scratch):
+    """A note with a line break stays one row; ``X`` beside ``lon`` is no conflict."""
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w") as f:
+        f.write('texid,X,lon,lat,top,bottom,clay,notes\na,1,2.5,50,0,10,12,"two\nlines"\nb,2,2.6,51,0,10,13,\n')
+    raw = scan_samples(spark, path)
+    assert raw.count() == 2
+    roles = {"texid": "texid", "lon": "X", "lat": "lat", "top": "top", "bottom": "bottom"}
+    assert [r.lon for r in map_columns(raw, roles).orderBy("texid").collect()] == ["1", "2"]
+
+
+def test_constant_date_must_be_one_that_lines_parse():
+    with pytest.raises(SettingsError):
+        Settings(date="20240101").check()
+    Settings(date="2024-01-01").check()

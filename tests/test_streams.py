@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solum.plans import queries as q
 from solum.sources.tables import SurveyTables
+from solum.plans import queries
 from solum.streaming.arrivals import (
     read_sample_stream,
     run_plot_registry,
@@ -64,17 +65,17 @@ def test_arrivals_count_each_line_once(spark, tables, scratch):
         assert r.late_lines == int(late.sum())
 
 
-def test_arrivals_with_bounded_duplicate_state(spark, tables, scratch):
-    """With a duplicate window wider than the data's span the counts stay exact."""
-    src = os.path.join(scratch, "in")
-    write_parts(tables.samples, src, 2)
-    got = run_upload_arrivals(
-        spark,
-        read_sample_stream(spark, src),
-        tables.uploads,
-        os.path.join(scratch, "sink"),
-        os.path.join(scratch, "ckpt"),
-        duplicate_window="3650 days",
-    )
-    want = tables.samples.select("upload_id", "line_no").distinct().groupBy("upload_id").count()
-    assert sorted(map(tuple, got.select("upload_id", "n_lines").collect())) == sorted(map(tuple, want.collect()))
+def test_streams_read_a_table_stored_as_a_file_or_as_a_folder(spark, data_root, scratch):
+    """Part files in a folder give the same registry and arrivals as one file."""
+    one = os.path.join(data_root, "sf0.001")
+    parts = os.path.join(scratch, "parts")
+    os.makedirs(parts)
+    os.symlink(os.path.join(one, "survey_uploads.parquet"), os.path.join(parts, "survey_uploads.parquet"))
+    for name in os.listdir(one):
+        if name not in ("survey_uploads.parquet", "soil_samples.parquet"):
+            os.symlink(os.path.join(one, name), os.path.join(parts, name))
+    samples = spark.read.parquet(os.path.join(one, "soil_samples.parquet"))
+    samples.repartition(3).write.parquet(os.path.join(parts, "soil_samples.parquet"))
+    for query in (queries.stream_plot_registry, queries.stream_upload_arrivals):
+        rows = [sorted(map(str, query(spark, folder).collect())) for folder in (one, parts)]
+        assert rows[0] and rows[0] == rows[1]
