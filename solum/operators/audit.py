@@ -14,7 +14,7 @@ from solum.operators.lines import (
     upload_order,
 )
 from solum.operators.load import depth_reason
-from solum.operators.prepare import distinct_cells, property_cells, resolve_mapping
+from solum.operators.prepare import measured_lines, property_cells, resolve_mapping
 from solum.schemas import SOIL_SAMPLES
 
 
@@ -102,7 +102,7 @@ def resent_uploads(samples: DataFrame, uploads: DataFrame) -> DataFrame:
 def detection_limit_cells(samples: DataFrame, mapping: DataFrame) -> DataFrame:
     """Cells reported below a detection limit (``<...``), per upload and mapped column."""
     mapped = mapping.select("upload_id", F.col("source_column").alias("soil_property")).dropDuplicates()
-    cells = distinct_cells(property_cells(samples)).join(
+    cells = property_cells(measured_lines(samples)).join(
         mapped, ["upload_id", "soil_property"], "left_semi"
     )
     below = F.coalesce(trim_spaces("raw_value").startswith("<"), F.lit(False))
@@ -135,11 +135,12 @@ def approx_property_quantiles(values: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def approx_distinct_specimens_per_site(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_specimens_per_site(samples: DataFrame, log2_entries: int = 14) -> DataFrame:
     """Lines per site (exact) and an estimate of its distinct sample ids.
 
-    HyperLogLog++ sketches merge map-side, so the hot monitoring site costs no
-    more than any other; ``rsd`` is the relative standard deviation.
+    Theta sketches merge map-side, so the hot monitoring site costs no more
+    than any other. They are exact up to ``2 ** log2_entries`` ids and have a
+    relative standard deviation of under 1 % beyond.
     """
     lines = distinct_lines(samples.select(*LINE_KEY, "site_code", "texid"))
     site = trim_ws("site_code")
@@ -149,7 +150,9 @@ def approx_distinct_specimens_per_site(samples: DataFrame, rsd: float = 0.01) ->
         .groupBy(site.alias("site_code"))
         .agg(
             F.count("*").alias("n_lines"),
-            F.approx_count_distinct(F.when(non_blank(tid), tid), rsd).alias("approx_specimens"),
+            F.coalesce(
+                F.theta_sketch_estimate(F.theta_sketch_agg(F.when(non_blank(tid), tid), log2_entries)), F.lit(0)
+            ).alias("approx_specimens"),
         )
     )
 
@@ -195,7 +198,7 @@ def unresolved_units(samples: DataFrame, mapping: DataFrame, catalog: DataFrame)
     """
     unresolved = resolve_mapping(mapping, catalog).filter(~F.col("factor_found"))
     cells = (
-        distinct_cells(property_cells(samples))
+        property_cells(measured_lines(samples))
         .filter(non_blank("raw_value"))
         .groupBy("upload_id", F.col("soil_property").alias("source_column"))
         .agg(F.count("*").alias("n_cells"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from solum.functions import blank_to, num, parse_date, raw_when_unparsed
 from solum.operators.lines import LINE_KEY, dense_index_within, distinct_lines, join_null_safe
 from solum.operators.prepare import resolve_mapping
-from solum.schemas import CONTACT_FIELDS, PROPERTY_COLUMNS
+from solum.schemas import CONTACT_FIELDS, PROPERTY_COLUMNS, property_columns
+from solum.session import staged
 
 PLOT_CODES = ["project_name", "site_code", "profile_code", "plot_code"]
 PLOT_KEY = ["upload_id", "_xn", "_xr", "_yn", "_yr", *PLOT_CODES]
@@ -115,13 +116,20 @@ def contact_columns(uploads: DataFrame) -> DataFrame:
 
 def expand_contacts(plots: DataFrame, uploads: DataFrame) -> DataFrame:
     """Copy each upload's contact onto every one of its plots."""
-    return plots.select("upload_id", "plot_index", "plot_code").join(
-        contact_columns(uploads), "upload_id", "left"
-    )
+    return plot_contacts(plots, uploads).drop("line_no")
+
+
+def plot_contacts(plots: DataFrame, uploads: DataFrame) -> DataFrame:
+    """As :func:`expand_contacts`, with the plot's first line as ``line_no``."""
+    keys = plots.select("upload_id", F.col("first_line_no").alias("line_no"), "plot_index", "plot_code")
+    return keys.join(contact_columns(uploads), "upload_id", "left")
 
 
 def property_position(column: str = "source_column") -> Column:
-    """Position of the property column named in ``column``, in sample file order."""
+    """Position of the property column named in ``column``, in sample file order.
+
+    Columns beyond the usual ones share the last position; order them by name.
+    """
     order = F.create_map(
         *[x for i, c in enumerate(PROPERTY_COLUMNS) for x in (F.lit(c), F.lit(i + 1))]
     )
@@ -146,7 +154,7 @@ def derive_procedures(mapping: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def upload_factors(mapping: DataFrame, catalog: DataFrame) -> DataFrame:
+def upload_factors(mapping: DataFrame, catalog: DataFrame, columns: list[str]) -> DataFrame:
     """One row per upload with one conversion factor column per property column.
 
     A column the upload does not map completely has a null factor, which
@@ -155,9 +163,9 @@ def upload_factors(mapping: DataFrame, catalog: DataFrame) -> DataFrame:
     resolved = resolve_mapping(mapping, catalog)
     return (
         resolved.groupBy("upload_id")
-        .pivot("source_column", PROPERTY_COLUMNS)
+        .pivot("source_column", columns)
         .agg(F.first("factor"))
-        .select("upload_id", *[F.col(c).alias(f"_f_{c}") for c in PROPERTY_COLUMNS])
+        .select("upload_id", *[F.col(c).alias(f"_f_{c}") for c in columns])
     )
 
 
@@ -191,36 +199,38 @@ def harmonize(
     """Turn raw uploads into their survey bundle in reference units.
 
     Specimen values are ``num(cell) * factor`` of the upload's mapping;
-    ``original`` keeps the raw text. Every table carries ``upload_id`` and the
-    element, specimen and original tables carry ``line_no``.
+    ``original`` keeps the raw text. Every table carries ``upload_id`` and
+    ``line_no``: the line itself, the first line of a plot (plot, profile and
+    metadata), or the first line of the upload (procedures).
     """
-    plots = derive_plots(samples, uploads)
+    measured = property_columns(samples)
+    plots = staged(derive_plots(samples, uploads).withColumn("line_no", F.col("first_line_no")), "plots")
     elements = derive_elements(samples, uploads)
-    lines = distinct_lines(samples.select(*LINE_KEY, "profile_code", "texid", *PROPERTY_COLUMNS))
-    factors = upload_factors(mapping, catalog)
+    lines = staged(distinct_lines(samples.select(*LINE_KEY, "profile_code", "texid", *measured)), "lines")
+    factors = upload_factors(mapping, catalog, measured)
     specimen = lines.join(factors, "upload_id", "left").select(
         *LINE_KEY,
         "profile_code",
         F.col("texid").alias("element_code"),
         F.col("texid").alias("specimen_code"),
-        *[(num(c) * F.col(f"_f_{c}")).alias(c) for c in PROPERTY_COLUMNS],
+        *[(num(c) * F.col(f"_f_{c}")).alias(c) for c in measured],
     )
     original = lines.select(
         *LINE_KEY,
         "profile_code",
         F.col("texid").alias("element_code"),
         F.col("texid").alias("specimen_code"),
-        *PROPERTY_COLUMNS,
+        *measured,
     )
-    profile = plots.select("upload_id", "plot_index", "profile_code")
+    first_lines = lines.groupBy("upload_id").agg(F.min("line_no").alias("line_no"))
     return Bundle(
         plot=plots,
-        profile=profile,
+        profile=plots.select("upload_id", "line_no", "plot_index", "profile_code"),
         element=elements,
         specimen=specimen,
         original=original,
-        procedures=derive_procedures(mapping, catalog),
-        metadata=expand_contacts(plots, uploads),
+        procedures=derive_procedures(mapping, catalog).join(first_lines, "upload_id", "left"),
+        metadata=plot_contacts(plots, uploads),
     )
 
 
@@ -254,21 +264,22 @@ __all__ = [
 
 
 
-def assign_codes(
-    plots: DataFrame, plot_mapped: bool, profile_mapped: bool, code_prefix: str = ""
-) -> DataFrame:
-    """Generate plot and profile codes for an upload whose file has no such column.
+def assign_codes(plots: DataFrame, plot_mapped: bool, profile_mapped: bool) -> DataFrame:
+    """Generate plot and profile codes for uploads whose files have no such column.
 
     Plots are numbered by first appearance (``plot_index``); an unmapped code
-    becomes ``<prefix>plot_N`` or ``<prefix>profile_N`` with the plot's N. A
-    prefix keeps two surveys' generated codes apart.
+    becomes ``<upload_id>_plot_N`` or ``<upload_id>_profile_N`` with the plot's
+    N, so the codes of two uploads never meet.
     """
-    n = F.col("plot_index").cast("string")
+
+    def code(kind: str) -> Column:
+        return F.concat_ws("_", F.col("upload_id").cast("string"), F.lit(kind), F.col("plot_index").cast("string"))
+
     out = plots
     if not plot_mapped:
-        out = out.withColumn("plot_code", F.concat(F.lit(f"{code_prefix}plot_"), n))
+        out = out.withColumn("plot_code", code("plot"))
     if not profile_mapped:
-        out = out.withColumn("profile_code", F.concat(F.lit(f"{code_prefix}profile_"), n))
+        out = out.withColumn("profile_code", code("profile"))
     return out
 
 
@@ -284,49 +295,21 @@ def link_samples(samples: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def harmonize_with_codes(
-    samples: DataFrame,
-    uploads: DataFrame,
-    mapping: DataFrame,
-    catalog: DataFrame,
-    plot_mapped: bool = True,
-    profile_mapped: bool = True,
-    code_prefix: str = "",
-) -> Bundle:
-    """Harmonize uploads whose files may lack plot or profile columns.
+def with_generated_codes(samples: DataFrame, plot_mapped: bool = True, profile_mapped: bool = True) -> DataFrame:
+    """Distinct sample lines with codes for their plots and profiles where the files have none.
 
-    Missing codes are generated per plot (see :func:`assign_codes`) and every
-    line takes its plot's codes before elements and specimens are derived, so
-    layers are ordered within the generated profiles.
+    Every line takes the codes of its plot (see :func:`assign_codes`), so that
+    layers are ordered within the generated profiles and the load can store them.
     """
     if plot_mapped and profile_mapped:
-        return harmonize(samples, uploads, mapping, catalog)
-    keys = indexed_plot_keys(samples).checkpoint(eager=True)
-    coded = assign_codes(derive_plots(samples, uploads, keys), plot_mapped, profile_mapped, code_prefix)
-    codes = coded.select(
-        "upload_id",
-        "plot_index",
-        F.col("plot_code").alias("_gen_plot"),
-        F.col("profile_code").alias("_gen_profile"),
-    )
+        return samples
+    keys = staged(indexed_plot_keys(samples), "plot-keys")
+    codes = assign_codes(keys, plot_mapped, profile_mapped).select("upload_id", "plot_index", "plot_code", "profile_code")
     linked = (
         link_samples(samples, keys)
-        .join(codes, ["upload_id", "plot_index"], "left")
-        .withColumn("plot_code", F.col("_gen_plot"))
-        .withColumn("profile_code", F.col("_gen_profile"))
-        .drop("_gen_plot", "_gen_profile", "plot_index")
-    )
-    full = distinct_lines(samples).join(
-        linked.select(*LINE_KEY, F.col("profile_code").alias("_p"), F.col("plot_code").alias("_q")),
-        LINE_KEY,
-    )
-    relabelled = (
-        full.withColumn("profile_code", F.col("_p"))
-        .withColumn("plot_code", F.col("_q"))
-        .drop("_p", "_q")
+        .select(*LINE_KEY, "plot_index")
+        .join(codes, ["upload_id", "plot_index"])
+        .drop("plot_index")
     )
-    bundle = harmonize(relabelled, uploads, mapping, catalog)
-    bundle.plot = coded
-    bundle.profile = coded.select("upload_id", "plot_index", "profile_code")
-    bundle.metadata = expand_contacts(coded, uploads)
-    return bundle
+    lines = distinct_lines(samples)
+    return staged(lines.drop("plot_code", "profile_code").join(linked, LINE_KEY).select(lines.columns), "coded-lines")

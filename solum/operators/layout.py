@@ -16,11 +16,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solum.operators.harmonize import with_generated_codes
 from solum.schemas import (
     DESCRIPTOR_VOCABULARY,
     HORIZON_DESCRIPTIONS,
+    NOT_MEASURED,
     PLOT_DESCRIPTIONS,
-    PROPERTY_COLUMNS,
     PROPERTY_MAPPING,
     SOIL_SAMPLES,
     SURVEY_UPLOADS,
@@ -113,18 +114,20 @@ def map_columns(
 ) -> DataFrame:
     """Project a raw file onto the sample model's role and property columns.
 
-    ``properties`` maps a file column to one of the model's property columns;
-    unset, every detected property column whose lower-cased name is a model
-    column keeps that name. At least one property column is required. A leftover column that bears the name of a role or
-    property taken from another column is dropped.
+    ``properties`` maps a file column to the property column it becomes; unset,
+    every detected property column keeps its name in lower case. At least one
+    property column is required, and no two may get one name. A leftover column
+    that bears the name of a role or property taken from another column is dropped.
     """
     role_cols = detect_roles(raw.columns, roles)
     if properties is None:
         found = detect_properties(raw.columns, exclude=list(role_cols.values()))
-        properties = {c: c.lower() for c in found if c.lower() in PROPERTY_COLUMNS}
-    unknown = [t for t in properties.values() if t not in PROPERTY_COLUMNS]
-    if unknown:
-        raise SettingsError(f"not property columns of the model: {unknown}")
+        properties = {c: c.lower() for c in found}
+    taken = [t for t in properties.values() if t in NOT_MEASURED]
+    if taken:
+        raise SettingsError(f"names of other columns of a sample line: {taken}")
+    if len({t.lower() for t in properties.values()}) < len(properties):
+        raise SettingsError(f"two columns would become one property: {properties}")
     if not properties:
         raise SettingsError("the file has no property column")
     named = {name.lower() for name in (*role_cols, *properties.values())}
@@ -210,11 +213,22 @@ def to_survey(
     """Turn one numbered raw file into survey tables holding a single upload.
 
     ``raw`` must carry ``row_in_input`` (see ``solum.sources.files``), which
-    becomes the line number. ``mapping`` has ``source_column`` (a model
-    property column), property, procedure and unit; its upload id is set here.
+    becomes the line number. ``mapping`` has ``source_column`` (a property
+    column), property, procedure and unit; its upload id is set here. Without
+    ``properties``, lab columns are those that the mapping names and those with
+    a property's usual name. A file without plot or profile column gets
+    generated codes, so that its lines can be loaded.
     """
     with_context = attach_context(raw, settings)
+    if properties is None:
+        roles = detect_roles(raw.columns, roles)
+        named = mapping.where(F.lower("source_column").isin([c.lower() for c in raw.columns]))
+        names = {r[0].lower(): r[0] for r in named.select("source_column").distinct().collect()}
+        free = [c for c in raw.columns if c not in roles.values() and c.lower() not in NOT_MEASURED]
+        properties = {c: c.lower() for c in detect_properties(free)}
+        properties |= {c: names[c.lower()] for c in free if c.lower() in names}
     mapped = map_columns(with_context, roles, properties)
+    others = [c for c in properties.values() if c not in SOIL_SAMPLES.fieldNames()]
     samples = mapped.select(
         F.lit(settings.upload_id).cast("long").alias("upload_id"),
         F.col("row_in_input").cast("long").alias("line_no"),
@@ -223,7 +237,9 @@ def to_survey(
             (F.col(f.name) if f.name in mapped.columns else F.lit(None)).cast("string").alias(f.name)
             for f in SOIL_SAMPLES.fields[3:]
         ],
+        *others,
     )
+    samples = with_generated_codes(samples, settings.plot_column is not None, settings.profile_column is not None)
     contact = settings.contact
     upload = spark.createDataFrame(
         [

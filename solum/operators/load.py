@@ -31,6 +31,7 @@ from solum.operators.harmonize import contact_columns, property_position
 from solum.operators.lines import (
     LINE_KEY,
     dense_index,
+    dense_index_within,
     distinct_lines,
     first_by,
     upload_order,
@@ -40,8 +41,9 @@ from solum.schemas import (
     ELEMENT_DESCRIPTOR_COLUMNS,
     PLOT_DESCRIPTOR_COLUMNS,
     PROFILE_DESCRIPTOR_COLUMNS,
-    PROPERTY_COLUMNS,
+    property_columns,
 )
+from solum.session import staged
 
 # Depth rules of the loader, checked in this order; the first failing one is
 # the reject reason. The depth limit has no unit.
@@ -236,6 +238,39 @@ def validate_depths(samples: DataFrame, max_depth: float = MAX_DEPTH) -> DataFra
     )
 
 
+def beside_stored_layers(elements: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``elements`` of a later load, with positions that fit the layers stored earlier.
+
+    Lines that arrive late shift the file order of their profile. A line whose
+    layer is stored keeps the stored position. A line whose position is stored
+    for another line of its upload, which has moved on or is not in this load,
+    goes behind all layers of its profile. All other lines keep their position.
+    """
+    if stored is None:
+        return elements
+    own = stored.select(*LINE_KEY, F.col("order_element").alias("_own"))
+    now = elements.select(*LINE_KEY, F.col("order_element").alias("_now"))
+    left = (
+        stored.select(*LINE_KEY, F.col("profile_code").alias("_profile"), "order_element")
+        .join(now, LINE_KEY, "left")
+        .where("_now is null or _now <> order_element")
+        .select("upload_id", "_profile", "order_element", F.lit(True).alias("_left"))
+    )
+    lines = elements.withColumn("_profile", trim_ws("profile_code")).join(own, LINE_KEY, "left")
+    lines = staged(lines.join(left, ["upload_id", "_profile", "order_element"], "left"), "placed-elements")
+    late = lines.where("_own is null and _left").select(*LINE_KEY, "_profile")
+    taken = lines.select("_profile", "order_element").unionByName(
+        stored.select(F.col("profile_code").alias("_profile"), "order_element")
+    )
+    last = taken.groupBy("_profile").agg(F.max("order_element").alias("_last"))
+    behind = dense_index_within(late, ["_profile"], LINE_KEY, "_place").join(last, "_profile")
+    return (
+        lines.join(behind.select(*LINE_KEY, (F.col("_last") + F.col("_place")).alias("_behind")), LINE_KEY, "left")
+        .withColumn("order_element", F.coalesce("_own", "_behind", "order_element"))
+        .select(elements.columns)
+    )
+
+
 def load_elements(
     elements: DataFrame,
     uploads: DataFrame,
@@ -309,7 +344,7 @@ def validate_results(
     The observation is found by (property, procedure), ignoring unit; values
     with no observation or no number are dropped.
     """
-    lines = distinct_lines(samples.select(*LINE_KEY, "texid", *PROPERTY_COLUMNS))
+    lines = distinct_lines(samples.select(*LINE_KEY, "texid", *property_columns(samples)))
     cells = converted_cells(lines, resolve_mapping(mapping, catalog), keep=["texid"]).filter(
         F.col("value").isNotNull()
     )
@@ -353,7 +388,7 @@ def load_results(
         ["specimen_code", "observation_phys_chem_id"],
         ["value"],
         uploads,
-        tie=["_column_position"],
+        tie=["_column_position", "soil_property"],
     )
     rows = first.select("specimen_code", "observation_phys_chem_id", "value", "upload_id", "line_no")
     return insert_absent(rows, stored, ["specimen_code", "observation_phys_chem_id"])
@@ -577,6 +612,7 @@ def refused_element_descriptors(named: DataFrame, vocabulary: DataFrame) -> Data
 
 # --------------------------------------------------------------------------- rejects
 
+REJECT_KEY = ["stage", "upload_id", "line_no", "item"]
 REJECT_COLUMNS = ["stage", "reason", "upload_id", "line_no", "item", "value", "logged_at"]
 
 
@@ -664,7 +700,7 @@ def flatten_bundle(bundle) -> DataFrame:
         "upload_id", "plot_index", "project_name", "site_code", "plot_code", "profile_code",
         "longitude", "latitude", "plot_date", "plot_type",
     )
-    meta = bundle.metadata.drop("plot_code")
+    meta = bundle.metadata.drop("plot_code", "line_no")
     element = bundle.element.select(
         "upload_id", "profile_code", "line_no", "element_code", "order_element",
         "upper_depth", "lower_depth", "element_type",
@@ -684,9 +720,10 @@ def melt_measurements(specimens: DataFrame, procedures: DataFrame) -> DataFrame:
     Columns are bound to procedures by column name (``soil_property``), never
     by position; a property measured by two procedures gives two rows.
     """
+    measured = property_columns(specimens)
     long = (
-        specimens.select(*LINE_KEY, "specimen_code", *PROPERTY_COLUMNS)
-        .unpivot([*LINE_KEY, "specimen_code"], PROPERTY_COLUMNS, "soil_property", "value")
+        specimens.select(*LINE_KEY, "specimen_code", *measured)
+        .unpivot([*LINE_KEY, "specimen_code"], measured, "soil_property", "value")
         .filter(F.col("value").isNotNull())
     )
-    return long.join(procedures, ["upload_id", "soil_property"])
+    return long.join(procedures.drop("line_no"), ["upload_id", "soil_property"])

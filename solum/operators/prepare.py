@@ -21,7 +21,7 @@ from solum.operators.lines import (
     first_by,
     upload_order,
 )
-from solum.schemas import PROPERTY_COLUMNS
+from solum.schemas import property_columns
 
 CATALOG_REQUIRED = [
     "property_phys_chem_id",
@@ -68,16 +68,17 @@ def property_cells(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     upload does not measure) are dropped before any shuffle.
     """
     ids = [*LINE_KEY, *(keep or [])]
+    measured = property_columns(lines)
     return (
-        lines.select(*ids, *PROPERTY_COLUMNS)
-        .unpivot(ids, PROPERTY_COLUMNS, "soil_property", "raw_value")
+        lines.select(*ids, *measured)
+        .unpivot(ids, measured, "soil_property", "raw_value")
         .filter(F.col("raw_value").isNotNull())
     )
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per (line, property column); copies of a line are identical, so ``distinct``."""
-    return cells.distinct()
+def measured_lines(samples: DataFrame) -> DataFrame:
+    """Distinct lines with their lab columns only."""
+    return distinct_lines(samples.select(*LINE_KEY, *property_columns(samples)))
 
 
 def parse_lab_values(samples: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def parse_lab_values(samples: DataFrame, mapping: DataFrame) -> DataFrame:
     mapped = mapping.select(
         "upload_id", F.col("source_column").alias("soil_property")
     ).dropDuplicates()
-    cells = distinct_cells(property_cells(samples))
+    cells = property_cells(measured_lines(samples))
     return cells.join(mapped, ["upload_id", "soil_property"], "left_semi").select(
         *LINE_KEY, "soil_property", "raw_value", num("raw_value").alias("value")
     )
@@ -279,8 +280,7 @@ def converted_cells(
 
 def convert_units(samples: DataFrame, mapping: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every parsed lab value of a fully mapped column, in its reference unit."""
-    lines = distinct_lines(samples.select(*LINE_KEY, *PROPERTY_COLUMNS))
-    cells = converted_cells(lines, resolve_mapping(mapping, catalog))
+    cells = converted_cells(measured_lines(samples), resolve_mapping(mapping, catalog))
     return cells.filter(F.col("value").isNotNull()).select(
         *LINE_KEY,
         "soil_property",

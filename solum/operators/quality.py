@@ -22,7 +22,7 @@ from solum.functions import (
 )
 from solum.operators.lines import distinct_lines, join_null_safe
 from solum.operators.prepare import converted_cells, property_cells, resolve_mapping
-from solum.schemas import PROPERTY_COLUMNS
+from solum.schemas import property_columns
 
 ID4 = ["upload_id", "line_no", "texid", "lon", "lat"]
 BASE = [*ID4, "top", "bottom"]
@@ -215,7 +215,7 @@ def out_of_range_values(
 ) -> DataFrame:
     """Converted lab values strictly outside their procedure's bounds (null bound is open)."""
     cells = converted_cells(
-        samples.select(*BASE, *PROPERTY_COLUMNS),
+        samples.select(*BASE, *property_columns(samples)),
         resolve_mapping(mapping, catalog),
         keep=["texid", "lon", "lat", "top", "bottom"],
     )

@@ -1,11 +1,11 @@
 """The load job: parents before children, into a folder of Parquet tables.
 
 :class:`LoadPlan` wires the pure load steps together. Without a warehouse it
-computes what a first load would store, checkpointing each table and each
+computes what a first load would store, staging each table and each
 shared input (plot lines, derived elements, validated results) once to the
 shared folder, so children and views reuse them instead of recomputing their
 whole ancestry. With a :class:`Warehouse`,
-each table's new rows are checkpointed (so the plan never re-reads a table it
+each table's new rows are staged (so the plan never re-reads a table it
 is appending to), appended, and read back before its children are computed;
 this also cuts the lineage between levels of the seventeen-table model.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from solum.operators import load as L
 from solum.operators.harmonize import derive_elements
 from solum.operators.views import Stored
-from solum.session import run_concurrently
+from solum.session import run_concurrently, staged
 from solum.sources.tables import SurveyTables
 
 # Warehouse tables by load level: a table refers only to tables of earlier
@@ -96,30 +96,17 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
-    def load(self, tables: SurveyTables) -> dict[str, int]:
-        """Load a batch of uploads; returns the rows added per table and rejects logged.
+    def log_rejects(self, rejects: DataFrame) -> int:
+        """Append refused items that the reject log does not hold yet; returns their number."""
+        new = staged(L.insert_absent(rejects, self.read("rejects"), L.REJECT_KEY), "rejects")
+        self.append("rejects", new)
+        return new.count()
 
-        Levels run in order (parents are stored before their children); the
-        tables of one level, and the shared inputs, are computed concurrently.
-        """
+    def load(self, tables: SurveyTables) -> dict[str, int]:
+        """Load a batch of uploads; returns the rows added per table and rejects logged."""
         plan = LoadPlan(tables, self)
-        run_concurrently(
-            {
-                "lines": lambda: plan.lines,
-                "contacts": lambda: plan.contacts,
-                "elements": lambda: plan.elements_derived,
-                "validated": lambda: plan.validated,
-            }
-        )
-        added: dict[str, int] = {}
-        for level in LOAD_LEVELS:
-            added.update(
-                run_concurrently({name: (lambda n=name: plan.inserted(n)) for name in level})
-            )
-        added = {name: added[name] for name in LOAD_ORDER}
-        rejects = plan.rejects.checkpoint(eager=True)
-        self.append("rejects", rejects)
-        added["rejects"] = rejects.count()
+        added = plan.store(LOAD_ORDER)
+        added["rejects"] = self.log_rejects(plan.rejects)
         return added
 
     def stored(self, observations: DataFrame) -> Stored:
@@ -153,6 +140,28 @@ class LoadPlan:
         self._current: dict[str, DataFrame] = {}
         self._inserted: dict[str, int] = {}
 
+    def store(self, names: list[str]) -> dict[str, int]:
+        """Load the named tables; returns the rows added to each.
+
+        Levels run in order (parents are stored before their children); the
+        tables of one level, and the shared inputs, are computed concurrently.
+        ``names`` must hold every table that its members refer to.
+        """
+        shared = {
+            "lines": lambda: self.lines,
+            "elements": lambda: self.elements_derived,
+            "validated": lambda: self.validated,
+        }
+        if "address" in names:
+            shared["contacts"] = lambda: self.contacts
+        run_concurrently(shared)
+        added: dict[str, int] = {}
+        for level in LOAD_LEVELS:
+            added.update(
+                run_concurrently({n: (lambda n=n: self.inserted(n)) for n in level if n in names})
+            )
+        return {name: added[name] for name in names}
+
     # -- stored and current tables
 
     def stored(self, name: str) -> DataFrame | None:
@@ -163,12 +172,12 @@ class LoadPlan:
         if name not in self._current:
             new = self.new_rows(name)
             if self.warehouse is None:
-                self._current[name] = new.checkpoint(eager=True)
+                self._current[name] = staged(new, name)
             else:
-                staged = new.checkpoint(eager=True)
-                self._inserted[name] = staged.count()
+                rows = staged(new, name)
+                self._inserted[name] = rows.count()
                 if self._inserted[name] or not self.warehouse.exists(name):
-                    self.warehouse.append(name, staged)
+                    self.warehouse.append(name, rows)
                 self._current[name] = self.warehouse.read(name)
         return self._current[name]
 
@@ -180,21 +189,21 @@ class LoadPlan:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return L.plot_lines(self.t.samples).checkpoint(eager=True)
+        return staged(L.plot_lines(self.t.samples), "plot-lines")
 
     @cached_property
     def elements_derived(self) -> DataFrame:
-        return derive_elements(self.t.samples, self.t.uploads).checkpoint(eager=True)
+        derived = staged(derive_elements(self.t.samples, self.t.uploads), "elements")
+        return staged(L.beside_stored_layers(derived, self.stored("element")), "elements-placed")
 
     @cached_property
     def contacts(self) -> DataFrame:
-        return L.upload_contacts(self.t.samples, self.t.uploads).checkpoint(eager=True)
+        return staged(L.upload_contacts(self.t.samples, self.t.uploads), "contacts")
 
     @cached_property
     def validated(self) -> DataFrame:
-        return L.validate_results(
-            self.t.samples, self.t.mapping, self.t.catalog, self.t.observations
-        ).checkpoint(eager=True)
+        checked = L.validate_results(self.t.samples, self.t.mapping, self.t.catalog, self.t.observations)
+        return staged(checked, "results")
 
     @cached_property
     def depths(self) -> DataFrame:

@@ -20,16 +20,15 @@ from solum.operators import prepare as P
 from solum.operators import quality as Q
 from solum.operators import views as V
 from solum.operators.lines import distinct_lines
-from solum.operators.warehouse import Warehouse
-from solum.schemas import TABLE_SCHEMAS
-from solum.session import run_folder
+from solum.operators.warehouse import LoadPlan, Warehouse
+from solum.session import run_folder, staged
 from solum.sources.sinks import (
     export_csv,
     read_csv_export,
     write_bundle,
     write_qc_report,
 )
-from solum.sources.tables import SurveyTables, table_path
+from solum.sources.tables import SurveyTables
 from solum.streaming.arrivals import (
     read_sample_stream,
     run_plot_registry,
@@ -101,11 +100,11 @@ def bad_depth_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the thirteen checks once over de-duplicated lines; write issues and summary.
 
-    The distinct lines are checkpointed once and feed all thirteen checks, so
-    the raw table is read and shuffled a single time.
+    The distinct lines are staged once and feed all thirteen checks, so the raw
+    table is shuffled a single time and each check reads only its columns.
     """
     t = _t(spark, data_dir)
-    lines = distinct_lines(t.samples.drop("field_notes")).checkpoint(eager=True)
+    lines = staged(distinct_lines(t.samples.drop("field_notes")), "lines")
     checks = Q.run_checks(lines, t.mapping, t.catalog, distinct_input=True)
     folder = run_folder(spark, "quality-report")
     paths = write_qc_report(checks, folder)
@@ -120,7 +119,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload, how many checks flag it and whether it passes all thirteen."""
     t = _t(spark, data_dir)
-    lines = distinct_lines(t.samples.drop("field_notes")).checkpoint(eager=True)
+    lines = staged(distinct_lines(t.samples.drop("field_notes")), "lines")
     checks = Q.run_checks(lines, t.mapping, t.catalog, distinct_input=True)
     return Q.is_clean(Q.qc_summary(checks, lines.select("upload_id").distinct()))
 
@@ -194,38 +193,14 @@ def harmonize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loading
 
 
-# Warehouses loaded in this process, by session, data folder and input files.
-_LOADED: dict[tuple, Warehouse] = {}
-
-
-def _signature(data_dir: str) -> tuple:
-    """Size and modification time of each local input file (empty for remote folders)."""
-    sig = []
-    for name in TABLE_SCHEMAS:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            st = os.stat(path)
-            sig.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(sig)
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse holding a first load of ``data_dir``, loaded once per session.
-
-    The load runs parents first into a fresh folder under the checkpoint
-    folder; later queries on the same unchanged folder read the stored tables
-    instead of loading again, as views read a loaded warehouse.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _signature(data_dir))
-    if key not in _LOADED:
-        warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
-        warehouse.load(_t(spark, data_dir))
-        _LOADED[key] = warehouse
-    return _LOADED[key]
+def load_plan(spark: SparkSession, data_dir: str) -> LoadPlan:
+    """A load of ``data_dir`` into a new warehouse; it stores the tables that are asked for."""
+    return LoadPlan(_t(spark, data_dir), Warehouse(spark, run_folder(spark, "warehouse")))
 
 
 def _stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return loaded_warehouse(spark, data_dir).read(name)
+    """One loaded table; only the tables that it refers to are loaded too."""
+    return load_plan(spark, data_dir).current(name)
 
 
 def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,12 +236,18 @@ def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.validate_depths(_t(spark, data_dir).samples)
+    """Check the depths of every line and log the refused ones."""
+    checked = staged(L.validate_depths(_t(spark, data_dir).samples), "depths")
+    Warehouse(spark, run_folder(spark, "warehouse")).log_rejects(L.depth_rejects(checked))
+    return checked
 
 
 def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every converted lab value and log those out of bounds."""
     t = _t(spark, data_dir)
-    return L.validate_results(t.samples, t.mapping, t.catalog, t.observations)
+    checked = staged(L.validate_results(t.samples, t.mapping, t.catalog, t.observations), "results")
+    Warehouse(spark, run_folder(spark, "warehouse")).log_rejects(L.result_rejects(checked))
+    return checked
 
 
 def load_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,15 +287,23 @@ def load_element_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item the load refused, as appended to the warehouse's reject table."""
-    return _stored_table(spark, data_dir, "rejects")
+    """Every item a load refuses, as appended to the warehouse's reject table."""
+    plan = load_plan(spark, data_dir)
+    plan.warehouse.log_rejects(plan.rejects)
+    return plan.warehouse.read("rejects")
 
 
 # ------------------------------------------------------------------ views
 
 
+VIEWED_TABLES = ["project", "site", "project_site", "plot", "profile", "element", "specimen", "result_phys_chem"]
+
+
 def _stored(spark: SparkSession, data_dir: str) -> V.Stored:
-    return loaded_warehouse(spark, data_dir).stored(_t(spark, data_dir).observations)
+    """The tables that views read, loaded into a new warehouse."""
+    plan = load_plan(spark, data_dir)
+    plan.store(VIEWED_TABLES)
+    return plan.warehouse.stored(plan.t.observations)
 
 
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ their spelling and dirty cells survive until a parser looks at them.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -15,8 +16,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# The lab property columns of a sample file, in file order. Order matters: it
-# numbers an upload's procedures and breaks ties between columns of one line.
+# The usual lab property columns of a sample file, in file order. Order matters:
+# it numbers an upload's procedures and breaks ties between columns of one line.
+# A survey may measure others too, see property_columns.
 PROPERTY_COLUMNS = [
     "ph_h2o",
     "ph_kcl",
@@ -160,6 +162,20 @@ HORIZON_DESCRIPTIONS = StructType(
     ]
 )
 
+# What a sample line or specimen row holds besides lab values.
+NOT_MEASURED = {
+    *(f.name for f in SOIL_SAMPLES.fields if f.name not in PROPERTY_COLUMNS),
+    "element_code",
+    "specimen_code",
+}
+
+
+def property_columns(df: DataFrame) -> list[str]:
+    """The lab property columns of sample lines or specimens: the usual ones first, then the others."""
+    found = [c for c in df.columns if c not in NOT_MEASURED]
+    return [c for c in PROPERTY_COLUMNS if c in found] + [c for c in found if c not in PROPERTY_COLUMNS]
+
+
 TABLE_SCHEMAS = {
     "soil_samples": SOIL_SAMPLES,
     "survey_uploads": SURVEY_UPLOADS,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe parsing is done with try_* functions,
 # timestamps are UTC, and AQE re-plans joins, coalesces partitions and splits
@@ -76,6 +76,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, "solum-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new run folder and read it back.
+
+    Later steps read only the columns they need and are planned by the table's
+    true size; a lost executor re-runs tasks of one step only.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from solum.schemas import TABLE_SCHEMAS
 
@@ -19,9 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one survey table with its declared schema.
 
     A declared schema keeps every raw cell as text and lets the scan prune
-    columns and push filters without inferring anything from the files.
+    columns and push filters without inferring anything from the files. Sample
+    files may hold further text columns: lab properties beyond the usual ones.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    if name == "soil_samples":
+        stored = spark.read.parquet(path).schema
+        others = [f for f in stored if f.name not in schema.fieldNames() and f.dataType == StringType()]
+        schema = StructType([*schema, *others])
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass

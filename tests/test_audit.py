@@ -69,6 +69,15 @@ def test_quantiles_within_rank_tolerance(spark, data_root):
             assert ranks and min(abs(k - qv * len(v)) for k in ranks) <= 0.01 * len(v) + 1
 
 
+def test_distinct_specimens_of_small_sites_are_exact(spark):
+    sites = spark.range(3000).selectExpr("id as site", "explode(sequence(1, 5 + id % 16)) as n")
+    lines = sites.selectExpr(
+        "site as upload_id", "n as line_no", "concat('S', site) as site_code", "concat(site, '-', n) as texid"
+    )
+    got = A.approx_distinct_specimens_per_site(lines)
+    assert got.count() == 3000 and got.where("approx_specimens <> n_lines").count() == 0
+
+
 def test_distinct_specimens_within_five_percent(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     got = {r.site_code: (r.n_lines, r.approx_specimens) for r in q.approx_distinct_specimens_per_site(spark, data_dir).collect()}

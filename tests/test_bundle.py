@@ -33,17 +33,29 @@ def tables(spark):
     return survey(spark, rows, [upload_row(1, T0)], mapping)
 
 
+def coded_bundle(t):
+    lines = H.with_generated_codes(t.samples, plot_mapped=False, profile_mapped=False)
+    return H.harmonize(lines, t.uploads, t.mapping, t.catalog)
+
+
 def test_generated_codes_follow_first_appearance(tables):
-    b = H.harmonize_with_codes(
-        tables.samples, tables.uploads, tables.mapping, tables.catalog,
-        plot_mapped=False, profile_mapped=False, code_prefix="s1_",
-    )
+    b = coded_bundle(tables)
     plots = sorted((r.plot_index, r.plot_code, r.profile_code, r.n_layers) for r in b.plot.collect())
-    assert plots == [(1, "s1_plot_1", "s1_profile_1", 2), (2, "s1_plot_2", "s1_profile_2", 2)]
+    assert plots == [(1, "1_plot_1", "1_profile_1", 2), (2, "1_plot_2", "1_profile_2", 2)]
     elements = {r.element_code: (r.profile_code, r.order_element) for r in b.element.collect()}
     assert elements == {
-        "A1": ("s1_profile_1", 1), "A2": ("s1_profile_1", 2),
-        "B2": ("s1_profile_2", 1), "B1": ("s1_profile_2", 2),
+        "A1": ("1_profile_1", 1), "A2": ("1_profile_1", 2),
+        "B2": ("1_profile_2", 1), "B1": ("1_profile_2", 2),
+    }
+
+
+def test_every_bundle_table_names_a_line(tables):
+    b = H.harmonize(tables.samples, tables.uploads, tables.mapping, tables.catalog)
+    lines = {name: sorted(r.line_no for r in df.select("line_no").collect()) for name, df in b.tables().items()}
+    each, plots = [1, 2, 3, 4], [1, 3]
+    assert lines == {
+        "plot": plots, "profile": plots, "metadata": plots, "procedures": [1, 1],
+        "element": each, "specimen": each, "original": each,
     }
 
 
@@ -64,9 +76,7 @@ def test_flatten_and_melt(tables):
     b = H.harmonize(tables.samples, tables.uploads, tables.mapping, tables.catalog)
     # Both plots share a null profile code, so joining on it multiplies rows.
     assert L.flatten_bundle(b).count() == 8
-    coded = H.harmonize_with_codes(
-        tables.samples, tables.uploads, tables.mapping, tables.catalog, plot_mapped=False, profile_mapped=False
-    )
+    coded = coded_bundle(tables)
     assert L.flatten_bundle(coded).count() == 4
     long = L.melt_measurements(b.specimen, b.procedures)
     got = sorted((r.specimen_code, r.property_phys_chem_id, r.procedure_phys_chem_id, r.value) for r in long.collect())

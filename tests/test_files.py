@@ -13,6 +13,7 @@ from helpers import TEST_CATALOG, TEST_OBSERVATIONS
 from solum.operators import harmonize as H
 from solum.operators import quality as Q
 from solum.operators.layout import Settings, SettingsError, detect_roles, map_columns, to_survey
+from solum.operators.warehouse import Warehouse
 from solum.schemas import OBSERVATION_PHYS_CHEM, PROCEDURE_CATALOG, PROPERTY_MAPPING
 from solum.sources.files import scan_catalog, scan_samples, scan_workbooks
 
@@ -166,3 +167,23 @@ def test_constant_date_must_be_one_that_lines_parse():
     with pytest.raises(SettingsError):
         Settings(date="20240101").check()
     Settings(date="2024-01-01").check()
+
+
+def test_any_property_of_a_file_without_codes_is_stored(spark, scratch):
+    """Lab columns beyond the usual ones, and lines without plot and profile codes, reach the results."""
+    path = os.path.join(scratch, "plain.csv")
+    with open(path, "w") as fh:  # made-up survey
+        fh.write("texid,lon,lat,top,bottom,bulk_density,Mg\nA1,10,45,0,20,1.3,5\nA2,10,45,20,40,1.4,6\nB1,11,46,0,10,1.5,7\n")
+    units = {"bulk_density": ("density", "core", "kg/dm3"), "Mg": ("magnesium", "extract", "cmol/kg")}
+    catalog = [(i, c, *ids, "Made up", ids[2], "1", None, None) for i, (c, ids) in enumerate(units.items(), 2)]
+    tables = to_survey(
+        spark, scan_samples(spark, path), Settings(received_at=dt.datetime(2024, 1, 1)),
+        spark.createDataFrame([(0, c, *ids) for c, ids in units.items()], PROPERTY_MAPPING),
+        spark.createDataFrame(catalog, PROCEDURE_CATALOG),
+        spark.createDataFrame([(1, "density", "core", None, None), (2, "magnesium", "extract", None, None)], OBSERVATION_PHYS_CHEM),
+    )
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
+    warehouse.load(tables)
+    got = {(r.specimen_code, r.observation_phys_chem_id): r.value for r in warehouse.read("result_phys_chem").collect()}
+    assert got == {("A1", 1): 1.3, ("A2", 1): 1.4, ("B1", 1): 1.5, ("A1", 2): 5.0, ("A2", 2): 6.0, ("B1", 2): 7.0}
+    assert warehouse.read("plot").count() == 2

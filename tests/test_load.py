@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from solum.operators import load as L
+from helpers import T0, survey, upload_row
 from solum.operators.warehouse import LOAD_ORDER, Warehouse
 from solum.sources.tables import SurveyTables
 
@@ -39,7 +40,7 @@ def test_second_load_adds_nothing(spark, small, scratch):
     assert first["result_phys_chem"] > 0 and first["plot"] > 0
     second = wh.load(small)
     assert all(second[name] == 0 for name in LOAD_ORDER), second
-    assert wh.read("rejects").count() == 2 * first["rejects"]
+    assert second["rejects"] == 0 and wh.read("rejects").count() == first["rejects"] > 0
 
 
 def test_incremental_batches_match_one_load(spark, small, scratch):
@@ -67,6 +68,32 @@ def test_incremental_batches_match_one_load(spark, small, scratch):
         assert rows(batches.read(name), cols) == rows(whole.read(name), cols), name
 
 
+def test_late_line_gets_its_own_layer(spark, scratch):
+    """A line that arrives after its neighbours keeps its own depths, and so do they."""
+    # Made-up profile of three layers; the second one arrives late.
+    depths = {1: ("0", "10"), 2: ("10", "20"), 3: ("20", "30")}
+
+    def lines(*numbers):
+        rows = [
+            dict(
+                upload_id=1, line_no=n, received_at=T0, texid=f"S{n}", lon="10", lat="45", top=depths[n][0],
+                bottom=depths[n][1], project_name="P", site_code="S", plot_code="PL", profile_code="PR",
+            )
+            for n in numbers
+        ]
+        return survey(spark, rows, [upload_row(1, T0)], [])
+
+    wh = Warehouse(spark, os.path.join(scratch, "late"))
+    wh.load(lines(1, 3))
+    wh.load(lines(1, 2, 3))
+    assert wh.load(lines(1, 2, 3))["element"] == 0
+    layers = wh.read("specimen").join(wh.read("element").drop("upload_id", "line_no"), ["profile_code", "order_element"])
+    assert rows(layers, ["specimen_code", "upper_depth", "lower_depth"]) == [
+        ("S1", 0.0, 10.0), ("S2", 10.0, 20.0), ("S3", 20.0, 30.0)
+    ]
+    assert wh.read("element").count() == 3
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, small):
     import tempfile

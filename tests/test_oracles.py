@@ -1,5 +1,6 @@
 """Each query against an independent DuckDB statement of its result."""
 
+import functools
 import os
 
 import pytest
@@ -11,6 +12,14 @@ from solum.plans.sql import oracle_queries
 SQL = oracle_queries()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def one_load_per_folder():
+    """The given tables stay as they are here, so all queries may share one load of each folder."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(q, "load_plan", functools.cache(q.load_plan))
+        yield
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, data_root, folder, name):
