@@ -9,6 +9,7 @@ session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,8 +347,10 @@ def within_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selection(s: V.Stored) -> DataFrame:
+    """Attributes of the specimens in the map box; only their results are averaged and pivoted."""
     box = V.within_bbox(V.locations(s), *SELECTION_BOX)
-    return V.filter_by_selection(_attributes(s), box)
+    results = s.results.join(box.select("specimen_code"), "specimen_code", "left_semi")
+    return V.filter_by_selection(_attributes(replace(s, results=results)), box)
 
 
 def filter_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,20 +456,22 @@ SAMPLE_FILES = "soil_samples.parque[t]"
 
 
 def stream_plot_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the plot registry stream over the sample files until caught up."""
+    """Run the plot registry stream over the sample files until caught up, and store the registry."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "plot-registry")
     stream = read_sample_stream(spark, f"{data_dir}/{SAMPLE_FILES}")
-    return run_plot_registry(
-        spark, stream, t.uploads, os.path.join(folder, "registry"), os.path.join(folder, "checkpoint")
+    registry = run_plot_registry(
+        spark, stream, t.uploads, os.path.join(folder, "updates"), os.path.join(folder, "checkpoint")
     )
+    return staged(registry, "plot-registry-table")
 
 
 def stream_upload_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the upload arrivals stream over the sample files until caught up."""
+    """Run the upload arrivals stream over the sample files until caught up, and store the totals."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "upload-arrivals")
     stream = read_sample_stream(spark, f"{data_dir}/{SAMPLE_FILES}")
-    return run_upload_arrivals(
-        spark, stream, t.uploads, os.path.join(folder, "arrivals"), os.path.join(folder, "checkpoint")
+    arrivals = run_upload_arrivals(
+        spark, stream, t.uploads, os.path.join(folder, "updates"), os.path.join(folder, "checkpoint")
     )
+    return staged(arrivals, "upload-arrivals-table")
