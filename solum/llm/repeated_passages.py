@@ -6,12 +6,17 @@ substrings, at the same place wherever the string occurs. Only strings with the
 same anchor need comparing. Consecutive strings with one anchor form a context;
 contexts that occur twice repeat as a whole, and the other contexts of an anchor
 are compared by sorting what follows and what precedes it as suffixes.
+
+An anchor with more contexts than a task should hold, such as the border of a
+passage that many documents share, is cut into parts. Each part is sorted on its
+own and hands on one string of each kind, which are matched between parts by
+128-bit hashes, so the work grows in step with the contexts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,6 @@ from pyspark.sql import functions as F
 from solum.llm.staging import staged, texts
 from solum.llm.suffix_sort import sorted_suffixes
 from solum.llm.texthash import INVERSE, byte_values, mix, powers, prefix_hashes, substring_hashes, text_blocks
-from solum.llm.tiles import in_tiles
 
 ANCHOR_BYTES = 64
 TASK_CONTEXTS = 5_000
@@ -76,9 +80,12 @@ def all_contexts(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, CONTEXTS)
 
 
-def repeated_starts(content: list[bytes], anchor: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+def repeated_starts(
+    content: list[bytes], anchor: np.ndarray, last: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Which strings of each context also occur in another one: a row per context, a column per start.
 
+    The second result has the same shape and marks one string of each kind.
     ``anchor[i]`` is the place of the anchor in ``content[i]`` and ``last[i]``
     the last start. Strings are equal when the contexts agree far enough after
     and before their anchors; both are read off sorted suffixes.
@@ -91,6 +98,7 @@ def repeated_starts(content: list[bytes], anchor: np.ndarray, last: np.ndarray,
     total = len(data)
     before, before_shared = sorted_suffixes(data[::-1], total - begin - anchor, total - begin)
     found = np.zeros((len(content), length - ANCHOR_BYTES + 1), dtype=bool)
+    kinds = np.zeros_like(found)
     left, right = np.empty(len(content), dtype=np.int64), np.empty(len(content), dtype=np.int64)
     for back in range(found.shape[1]):
         held = np.flatnonzero((anchor >= back) & (anchor - back <= last))
@@ -98,46 +106,88 @@ def repeated_starts(content: list[bytes], anchor: np.ndarray, last: np.ndarray,
             continue
         right[after] = np.cumsum(after_shared < length - back)
         left[before] = np.cumsum(before_shared < back)
-        _, place, count = np.unique(
-            right[held] * (len(content) + 1) + left[held], return_inverse=True, return_counts=True
+        _, one, place, count = np.unique(
+            right[held] * (len(content) + 1) + left[held], return_index=True, return_inverse=True, return_counts=True
         )
         again = held[count[place] > 1]
         found[again, anchor[again] - back] = True
-    return found
+        kinds[held[one], anchor[held[one]] - back] = True
+    return found, kinds
+
+
+def string_keys(content: list[bytes], row: np.ndarray, start: np.ndarray, length: int) -> list[np.ndarray]:
+    """Two independent hashes of the string at ``start[i]`` of ``content[row[i]]``."""
+    data = np.frombuffer(b"".join(content), dtype=np.uint8)
+    sizes = np.fromiter(map(len, content), dtype=np.int64, count=len(content))
+    at = (np.cumsum(sizes) - sizes)[row] + start
+    prefixes = (prefix_hashes(data, byte_values(seed)) for seed in (2, 3))
+    return [mix(substring_hashes(prefix, at, at + length)).view(np.int64) for prefix in prefixes]
+
+
+def in_parts(contexts: DataFrame, limit: int) -> DataFrame:
+    """Add ``part``, and ``split`` for anchors of over ``limit`` contexts, which get several parts."""
+    volume = contexts.groupBy("anchor").agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
+    return contexts.join(volume, "anchor").select(
+        *contexts.columns,
+        F.pmod(F.xxhash64("context"), "parts").cast("int").alias("part"),
+        (F.col("parts") > 1).alias("split"),
+    )
 
 
 def compared(contexts: DataFrame, length: int) -> DataFrame:
-    """``anchor, context, starts``: repeated strings of the contexts of contested anchors.
+    """``anchor, context, start, stop``: runs of repeated strings, by their first and last start.
 
-    ``starts`` lists runs of repeated starts as pairs of first and last.
+    Rows with ``key_one`` and ``key_two`` are not known to repeat: they name one
+    string of each kind in a part of a split anchor.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_tasks(batches):
-            found = repeated_starts(
-                rows["content"].to_pylist(), rows["at"].to_numpy().astype(np.int64), rows["last"].to_numpy(), length
+            content = rows["content"].to_pylist()
+            found, kinds = repeated_starts(
+                content, rows["at"].to_numpy().astype(np.int64), rows["last"].to_numpy(), length
             )
             edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             row, start = np.nonzero(edges == 1)
             _, stop = np.nonzero(edges == -1)
-            columns = [rows["anchor"].to_numpy()[row], rows["context"].to_numpy()[row], start, stop - 1]
-            columns = columns[:2] + [c.astype(np.int32) for c in columns[2:]]
-            names = ["anchor", "context", "start", "stop"]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            yield spans_batch(rows, row, start, stop - 1, [pa.nulls(len(row), pa.int64())] * 2)
+            row, start = np.nonzero(kinds & rows["split"].to_numpy()[:, None])
+            if len(row):
+                yield spans_batch(rows, row, start, start, map(pa.array, string_keys(content, row, start, length)))
+
+    tasks = contexts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    return tasks.mapInArrow(
+        compare, "anchor long, context long, start int, stop int, key_one long, key_two long"
+    )
+
+
+def spans_batch(
+    rows: pa.Table, row: np.ndarray, start: np.ndarray, stop: np.ndarray, keys: Iterable[pa.Array]
+) -> pa.RecordBatch:
+    owners = [pa.array(rows[c].to_numpy()[row]) for c in ("anchor", "context")]
+    places = [pa.array(c.astype(np.int32)) for c in (start, stop)]
+    names = ["anchor", "context", "start", "stop", "key_one", "key_two"]
+    return pa.RecordBatch.from_arrays([*owners, *places, *keys], names)
+
 
-    tasks = contexts.repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
-    return tasks.mapInArrow(compare, "anchor long, context long, start int, stop int")
+def repeated_runs(contexts: DataFrame, length: int, limit: int) -> DataFrame:
+    """``anchor, context, start, stop``: runs of strings that occur in another context of the anchor."""
+    runs = staged(compared(in_parts(contexts, limit), length), "passage-runs")
+    kinds, key = runs.where("key_one is not null"), ["anchor", "key_one", "key_two"]
+    in_several = kinds.groupBy(*key).agg(F.count("*").alias("parts")).where("parts > 1").select(*key)
+    names = ["anchor", "context", "start", "stop"]
+    return runs.where("key_one is null").select(*names).unionByName(kinds.join(in_several, key).select(*names))
 
 
 def whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of about ``TASK_CONTEXTS`` rows that never split ``anchor, low, high``."""
+    """Tables of about ``TASK_CONTEXTS`` rows that never split ``anchor, part``."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += len(batch)
         if rows >= TASK_CONTEXTS:
             table = pa.Table.from_batches(held).combine_chunks()
-            keys = [table[c].to_numpy() for c in ("anchor", "low", "high")]
+            keys = [table[c].to_numpy() for c in ("anchor", "part")]
             cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
             if len(cuts):
                 yield table.slice(0, int(cuts[-1]))
@@ -175,14 +225,21 @@ def without_spans(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, schema)
 
 
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def remove_repeated(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 200,
+    task_contexts: int = TASK_CONTEXTS,
+) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256,
     kept_text``, where spans are maximal removed runs and the digest is that of
     the remaining bytes. All strings are judged on the input. A null text is
     empty, and texts shorter than ``length`` stay whole. ``kept_text`` replaces
-    a character that was cut in two. Rows that repeat an id are documents of
+    a character that was cut in two. A task compares about ``task_contexts``
+    surroundings of one anchor, whatever their number. Rows that repeat an id are documents of
     their own; rows without an id are left out.
     """
     rows = texts(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
@@ -208,7 +265,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.expr(f"substring(bytes, w.first + 1, w.last - w.first + {length})").alias("content"),
     )
     content = staged(content, "passage-contents")
-    partial = compared(in_tiles(content, "anchor", "context", F.lit(1), TASK_CONTEXTS), length)
+    partial = repeated_runs(content, length, task_contexts)
     whole = distinct.where("times > 1").select(
         "anchor", "context", F.lit(0).alias("start"), (F.col("one.last") - F.col("one.first")).alias("stop")
     )

@@ -7,8 +7,10 @@ from rare to frequent; two similar sets share one of the first few, so classes
 connected by those form a block. Inside a block, ordered sets are held in a
 prefix tree that is walked once per set.
 
-Blocks that are too large for a task are cut into parts, and every two parts
-meet in one task.
+A block that is too large for a task is cut into parts in two different ways, and
+each part is joined on its own. That unites a large group of near copies without
+comparing all of its members. Only sets outside the block's largest group are
+then compared with every part.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from solum.llm.components import connected_components
 from solum.llm.set_trie import similar_links
 from solum.llm.staging import staged, texts
 from solum.llm.texthash import mix, shingle_sets, text_blocks
-from solum.llm.tiles import in_tiles
 
 #: Sets up to this size are sampled whole; an n-gram of a larger set is sampled by its hash.
 WHOLE_SAMPLE = 100
@@ -156,12 +157,83 @@ def links(tiles: DataFrame, percent: int) -> DataFrame:
                 sets.append(batch.column("tokens")[row].values.to_numpy())
         yield flush()
 
-    tasks = tiles.repartition("block", "low", "high").sortWithinPartitions("block", "low", "high", "class_id")
+    tasks = tiles.select("block", "low", "high", "class_id", "size", "tokens").repartition("block", "low", "high").sortWithinPartitions("block", "low", "high", "class_id")
     return tasks.mapInArrow(join, "a long, b long")
 
 
+def in_parts(sets: DataFrame, limit: int) -> DataFrame:
+    """Add the parts ``low, high`` in which a set is joined: one for a block of up to ``limit`` n-grams, else two.
+
+    The two parts of a set come from separate hashes, so members of any part
+    are spread over all parts of the other kind.
+    """
+    volume = sets.groupBy("block").agg(F.ceil(F.sum(F.size("tokens")) / limit).cast("int").alias("parts"))
+    ways = F.when(F.col("parts") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return (
+        sets.join(volume, "block")
+        .withColumn("low", F.explode(ways))
+        .withColumn("high", F.pmod(F.xxhash64("class_id", "low"), "parts").cast("int"))
+    )
+
+
+def across_groups(sets: DataFrame, groups: DataFrame, limit: int) -> DataFrame:
+    """Tasks ``low, high`` of large blocks in which sets of different groups meet.
+
+    The heaviest group of a block is one already and is only laid out against
+    the other sets. These are cut into parts, of which every two meet, and each
+    meets every part of the heaviest group.
+    """
+    weight = F.size("tokens")
+    volume = sets.groupBy("block").agg(F.sum(weight).alias("held")).where(F.col("held") > limit).select("block")
+    grouped = sets.join(volume, "block").join(groups, F.col("class_id") == F.col("node"), "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "class_id"))
+    heaviest = (
+        grouped.groupBy("block", "group")
+        .agg(F.sum(weight).alias("held"))
+        .groupBy("block")
+        .agg(F.max_by("group", F.struct("held", "group")).alias("heaviest"), F.sum("held").alias("all"), F.max("held").alias("main"))
+        .withColumn("main_parts", F.ceil(F.col("main") / limit).cast("int"))
+        .withColumn("other_parts", F.ceil((F.col("all") - F.col("main")) / limit).cast("int"))
+        .where("other_parts > 0")
+        .select("block", "heaviest", "main_parts", "other_parts")
+    )
+    others = F.sequence(F.lit(0), F.col("other_parts") - 1)
+    mains = F.sequence(F.lit(1), F.col("main_parts"))
+    main = F.col("group") == F.col("heaviest")
+    part = F.pmod(F.xxhash64("class_id"), F.when(main, F.col("main_parts")).otherwise(F.col("other_parts"))).cast("int")
+
+    def task(low: Column, high: Column) -> Column:
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    of_main = F.transform(others, lambda other: task(-1 - F.col("part"), other))
+    of_other = F.concat(
+        F.transform(others, lambda other: task(F.least("part", other), F.greatest("part", other))),
+        F.transform(mains, lambda own: task(-own, F.col("part"))),
+    )
+    return (
+        grouped.join(heaviest, "block")
+        .withColumn("part", part)
+        .withColumn("task", F.explode(F.when(main, of_main).otherwise(of_other)))
+        .select("block", "task.low", "task.high", "class_id", "size", "tokens")
+    )
+
+
+def linked_groups(sets: DataFrame, percent: int, limit: int) -> DataFrame:
+    """``node, component`` of the sets that are linked inside their blocks."""
+    within = connected_components(links(in_parts(sets, limit), percent))
+    across = staged(links(across_groups(sets, within, limit), percent), "similar-across")
+    if across.isEmpty():
+        return within
+    return connected_components(within.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across))
+
+
 def similar_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words: int = 5,
+    percent: int = 80,
+    part_tokens: int = PART_TOKENS,
 ) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -170,7 +242,8 @@ def similar_groups(
     at least ``percent`` percent of their union, and ``component_id`` is the
     smallest id that links lead to. A text that is null, empty or without words
     links with nothing. Rows that repeat an id get a row each and share the
-    component of their set; rows without an id are left out.
+    component of their set; rows without an id are left out. A task holds about
+    ``part_tokens`` n-grams of a large block at a time.
     """
     rows = texts(docs, id_col, text_col)
     signed_docs = staged(signatures(rows, words), "similar-signatures")
@@ -182,9 +255,8 @@ def similar_groups(
     plausible = staged(plausible.join(classes, "class_id"), "similar-plausible")
     chosen = rows.join(plausible, F.col("doc_id") == F.col("class_id"), "left_semi")
     sets = staged(shared_sets(full_sets(chosen, words), percent), "similar-sets")
-    blocked = sets.drop("prefix").join(blocks(sets), "class_id")
-    tiles = in_tiles(blocked, "block", "class_id", F.size("tokens"), PART_TOKENS)
-    groups = connected_components(links(tiles, percent))
+    blocked = staged(sets.drop("prefix").join(blocks(sets), "class_id"), "similar-blocks")
+    groups = linked_groups(blocked, percent, part_tokens)
     return members.join(groups, F.col("class_id") == F.col("node"), "left").select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),

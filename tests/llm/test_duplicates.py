@@ -78,6 +78,8 @@ def test_similar_groups_match_all_pairs(documents):
                     group[i] = group[j] = min(group[i], group[j])
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(documents(rows)).collect()}
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    in_small_parts = similar_groups(documents(rows), part_tokens=40).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in in_small_parts} == got
     assert similar_groups(documents([])).count() == 0
 
 
@@ -119,6 +121,8 @@ def test_repeated_passages_match_brute_force(documents):
         expected.add((i, len(data), gone.sum(), (np.diff(gone) == 1).sum(), hashlib.sha256(kept).hexdigest()))
     got = remove_repeated(documents(rows)).drop("kept_text")
     assert {tuple(r) for r in got.collect()} == expected
+    in_small_parts = remove_repeated(documents(rows), task_contexts=2).drop("kept_text")
+    assert {tuple(r) for r in in_small_parts.collect()} == expected
     assert remove_repeated(documents([])).count() == 0
 
 
