@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -244,3 +246,22 @@ def element_depth_conflicts(elements: DataFrame, stored_elements: DataFrame) ->
         & F.col("lower_depth").eqNullSafe(F.col("stored_lower_depth"))
     )
     return valid.join(stored, ["profile_code", "order_element"]).filter(differs)
+
+
+def clean_since(lines: DataFrame, checks: dict[str, DataFrame]) -> DataFrame:
+    """Per upload the arrival from which on no line is flagged by any check.
+
+    ``clean_since`` is null when the last arrival holds a flagged line, and
+    ``clean_lines`` counts the lines received from then on. ``lines`` must be
+    free of repeated deliveries.
+    """
+    key = ["upload_id", "line_no"]
+    flagged = reduce(DataFrame.unionByName, [c.select(*key) for c in checks.values()]).distinct()
+    arrivals = lines.select(*key, "received_at")
+    last = arrivals.join(flagged, key, "left_semi").groupBy("upload_id").agg(F.max("received_at").alias("last_flagged"))
+    clean = F.col("last_flagged").isNull() | (F.col("received_at") > F.col("last_flagged"))
+    return (
+        arrivals.join(last, "upload_id", "left")
+        .groupBy("upload_id")
+        .agg(F.min(F.when(clean, F.col("received_at"))).alias("clean_since"), F.count_if(clean).alias("clean_lines"))
+    )

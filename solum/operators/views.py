@@ -297,23 +297,19 @@ def site_summary(s: Stored) -> DataFrame:
 
 
 def report_tables(s: Stored) -> tuple[DataFrame, DataFrame]:
-    """The printable report's two tables.
+    """The printable report's two tables: places of specimens, and what was measured in them.
 
-    Locations omit the profile and layer position. Attributes are keyed by
-    specimen code alone: means per (specimen, property) are rounded to 8 and
-    then 3 places, and only the code and property columns are kept.
+    Places omit the profile and layer position. The attribute table has a row
+    for each of them, found by specimen code alone: means per (specimen,
+    property), rounded to 8 and then 3 places.
     """
     locs = locations(s).drop("profile_code", "order_element").distinct()
-    long = measurements(s)
-    means = long.groupBy("specimen_code", "property_phys_chem_id").agg(
-        F.avg("value").alias("mean_value")
-    )
     props = property_names(s.observations)
-    wide = means.groupBy("specimen_code").pivot("property_phys_chem_id", props).agg(
-        F.first("mean_value")
-    )
-    rounded = wide.select(
-        "specimen_code",
-        *[round3(F.round(F.col(p), 8)).alias(p) for p in props],
+    wide = (
+        s.results.join(s.observations.select("observation_phys_chem_id", "property_phys_chem_id"), "observation_phys_chem_id")
+        .groupBy("specimen_code")
+        .pivot("property_phys_chem_id", props)
+        .agg(F.avg("value"))
     )
-    return locs, rounded
+    rounded = wide.select("specimen_code", *[round3(F.round(F.col(p), 8)).alias(p) for p in props])
+    return locs, locs.select("specimen_code").join(rounded, "specimen_code", "left")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solum.operators import audit as A
+from solum.operators import depth_intervals as D
+from solum.operators import file_mapping as M
 from solum.operators import harmonize as H
 from solum.operators import load as L
 from solum.operators import prepare as P
@@ -29,7 +31,7 @@ from solum.sources.sinks import (
     write_bundle,
     write_qc_report,
 )
-from solum.sources.tables import SurveyTables
+from solum.sources.tables import SurveyTables, table_path
 from solum.streaming.arrivals import (
     read_sample_stream,
     run_plot_registry,
@@ -125,6 +127,13 @@ def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.is_clean(Q.qc_summary(checks, lines.select("upload_id").distinct()))
 
 
+def clean_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload, from which arrival of its lines on all thirteen checks flag nothing."""
+    t = _t(spark, data_dir)
+    lines = staged(distinct_lines(t.samples.drop("field_notes")), "lines")
+    return A.clean_since(lines, Q.run_checks(lines, t.mapping, t.catalog, distinct_input=True))
+
+
 # ------------------------------------------------------------------ preparation
 
 
@@ -147,6 +156,13 @@ def resolve_property_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.resolve_mapping(t.mapping, t.catalog)
 
 
+def resolve_file_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column mappings of sample files, with the catalog's defaults for what they leave open."""
+    files = spark.read.parquet(table_path(data_dir, "sample_files"))
+    properties = spark.read.parquet(table_path(data_dir, "sample_file_properties"))
+    return M.resolve_file_mapping(files, properties, _t(spark, data_dir).catalog)
+
+
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return P.convert_units(t.samples, t.mapping, t.catalog)
@@ -403,6 +419,21 @@ def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.site_summary(_stored(spark, data_dir))
 
 
+def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report's location and attribute tables; returns the attributes."""
+    places, attributes = V.report_tables(_stored(spark, data_dir))
+    staged(places, "report-locations")
+    return staged(attributes, "report-attributes")
+
+
+def standard_depth_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.standard_depth_values(_stored(spark, data_dir))
+
+
+def carbon_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.carbon_stocks(_stored(spark, data_dir))
+
+
 # ------------------------------------------------------------------ audits
 
 

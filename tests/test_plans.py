@@ -54,4 +54,4 @@ def test_report_tables_shape(spark, data_root):
     locs, attrs = V.report_tables(stored)
     assert "profile_code" not in locs.columns and "order_element" not in locs.columns
     assert attrs.columns[0] == "specimen_code"
-    assert attrs.count() == attrs.select("specimen_code").distinct().count()
+    assert attrs.count() == locs.count()
