@@ -3,7 +3,13 @@
 A text is a normalised TF-IDF vector of hashed byte n-grams. Each language has
 several centroids, found by clustering its training vectors, so that one
 language may hold different kinds of text. The language of the most similar
-centroid by cosine wins; a text too far from all centroids is rejected.
+centroid by cosine wins.
+
+A text in an unknown language, or of random letters, is about as similar to
+shuffled text as to any language. The training texts with their bytes shuffled
+give one more centroid, and a text that is clearly closer to it than to any
+language is rejected. How clear that must be depends on the length of the text,
+since the similarities of short texts vary by chance.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +27,18 @@ from solum.llm.texthash import ngram_buckets, text_blocks
 BITS = 12
 SIZES = (2, 3, 4)
 UNKNOWN = "und"
+#: A text of n bytes may be less similar to a language than to shuffled text by this share over the root of n.
+CHANCE = 2.5
 
 
 @dataclass
 class LanguageModel:
-    """Centroids as unit vectors, the language of each, and n-gram weights."""
+    """Centroids as unit vectors, the language of each, n-gram weights, and the centroid of shuffled text."""
 
     languages: np.ndarray
     centroids: np.ndarray
     idf: np.ndarray
+    shuffled: np.ndarray
 
 
 def ngram_counts(column: pa.Array) -> np.ndarray:
@@ -60,8 +70,18 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
+def shuffled_centroid(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
+    """Unit centroid of the texts with the bytes of each in random order, the same order in every run."""
+    rng, total = np.random.default_rng(0), np.zeros((1, 1 << BITS), dtype=np.float32)
+    for at in range(0, len(texts), 512):
+        data = [np.frombuffer(text.encode(), dtype=np.uint8) for text in texts.slice(at, 512).to_pylist()]
+        mixed = pa.array([rng.permutation(own).tobytes() for own in data], pa.binary())
+        total += unit(ngram_counts(mixed) * idf).sum(axis=0)
+    return unit(total)[0]
+
+
 def fit(texts: pa.Array, languages: list[str], clusters: int = 4) -> LanguageModel:
-    """Learn idf weights and the centroids of every language from labelled texts."""
+    """Learn idf weights and the centroids of every language, and of shuffled text, from labelled texts."""
     counts = ngram_counts(texts)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     vectors, names = unit(counts * idf), np.array(languages)
@@ -70,6 +90,7 @@ def fit(texts: pa.Array, languages: list[str], clusters: int = 4) -> LanguageMod
         np.array([lang for lang, rows in centroids.items() for _ in rows], dtype=object),
         np.concatenate([np.zeros((0, 1 << BITS), dtype=np.float32), *centroids.values()]),
         idf,
+        shuffled_centroid(texts, idf),
     )
 
 
@@ -94,20 +115,33 @@ def train(
     return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist())
 
 
+def least_ratio(sizes: np.ndarray) -> np.ndarray:
+    """Share of its similarity to shuffled text that a text of so many bytes must reach with a language."""
+    return 1 - CHANCE / np.sqrt(np.maximum(sizes, 1))
+
+
 def detector(model: LanguageModel):
-    """A column function giving ``lang`` and ``similarity`` of a text."""
+    """A column function giving ``lang`` and ``similarity`` of a text, and whether it is ``unlike`` all languages."""
 
-    @F.arrow_udf("lang string, similarity double")
+    @F.arrow_udf("lang string, similarity double, unlike boolean")
     def detect(texts: pa.Array) -> pa.Array:
-        best, score = [], []
+        best, score, unlike = [], [], []
         for at in range(0, len(texts), 512):
-            similar = unit(ngram_counts(texts.slice(at, 512)) * model.idf) @ model.centroids.T
+            some = texts.slice(at, 512)
+            sizes = pc.fill_null(pc.binary_length(some), 0).to_numpy(zero_copy_only=False)
+            vectors = unit(ngram_counts(some) * model.idf)
+            similar = vectors @ model.centroids.T
             best.append(similar.argmax(axis=1))
             score.append(similar.max(axis=1))
+            unlike.append(score[-1] < least_ratio(sizes) * (vectors @ model.shuffled))
         best, score = np.concatenate(best or [[]]).astype(int), np.concatenate(score or [[]])
         return pa.StructArray.from_arrays(
-            [pa.array(model.languages[best], pa.string()), pa.array(np.clip(score, 0, 1), pa.float64())],
-            ["lang", "similarity"],
+            [
+                pa.array(model.languages[best], pa.string()),
+                pa.array(np.clip(score, 0, 1), pa.float64()),
+                pa.array(np.concatenate(unlike or [[]]).astype(bool)),
+            ],
+            ["lang", "similarity", "unlike"],
         )
 
     return detect
@@ -124,8 +158,9 @@ def with_language(
 
     ``score`` is the cosine to the nearest centroid. A null text, or one without
     a letter, is ``und`` with score 0 and rejected; so is any text if the model
-    knows no language. A text less similar than ``min_similarity`` keeps its
-    nearest language but is rejected. All rows and columns of ``docs`` stay.
+    knows no language. A text less similar than ``min_similarity``, or clearly
+    more like shuffled text than like any language, keeps its nearest language but is
+    rejected. All rows and columns of ``docs`` stay.
     """
     text = F.col(text_col)
     if not len(model.languages):
@@ -138,6 +173,6 @@ def with_language(
         F.struct(
             F.when(has_letter(text), lang).otherwise(UNKNOWN).alias("lang"),
             F.when(has_letter(text), score).otherwise(0.0).alias("score"),
-            (~has_letter(text) | (score < min_similarity)).alias("rejected"),
+            (~has_letter(text) | (score < min_similarity) | F.col(f"{name}.unlike")).alias("rejected"),
         ),
     )

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from solum.llm import decontaminate, language_id, license_scan, license_texts, packing, quality, seed_urls, url_filter, warc
 
@@ -32,6 +33,26 @@ def test_language_of_held_out_texts(documents):
     assert all(got[i].language.rejected for i in (100, 101, 102, 103))
 
 
+def test_unknown_languages_and_random_letters_are_rejected(spark, data_root, documents):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = language_id.train(docs.where("doc_id % 3 <> 1"))
+    known = language_id.with_language(docs.where("doc_id % 3 = 1"), model).where(language_id.has_letter(F.col("text")))
+    assert known.where("language.rejected").count() == 0 < known.count()
+    rng = random.Random(4)
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz" + " " * spaces, k=n)) for spaces in (0, 5) for n in (150, 900, 9000)]
+    foreign = [
+        "Погода была прекрасная, и мы гуляли вдоль реки с друзьями до самой ночи. ",
+        "Ο καιρός ήταν καλός και περπατήσαμε κατά μήκος του ποταμού με τους φίλους μας. ",
+        "كان الطقس جميلا ومشينا على طول النهر مع أصدقائنا حتى حل الظلام وعدنا إلى البيت. ",
+        "天气很好,我们和朋友们沿着河边散步,直到天黑才回家。昨天我在图书馆看了一本有趣的书。",
+        "Sää oli kaunis ja kävelimme joen vartta ystäviemme kanssa, kunnes tuli pimeä ja palasimme kotiin. ",
+    ]
+    texts = [*noise, *foreign, *(text * 40 for text in foreign)]
+    short = ["The end.", "Yes", "Le chat", "und", "la casa"]
+    got = language_id.with_language(documents(list(enumerate(texts + short))), model).collect()
+    assert [r.doc_id for r in got if not r.language.rejected] == list(range(len(texts), len(texts) + len(short)))
+
+
 def test_language_model_without_training_rows_rejects_all(documents):
     empty = language_id.train(documents([], [("lang", "string")]))
     assert language_id.with_language(documents([(1, "text")]), empty).first().language.lang == "und"
