@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 from solum.llm.staging import empty_like, texts
 from solum.llm.texthash import mix, text_blocks, word_hashes
 
-#: Word positions that a seed compares. Any 13 words with up to two replaced match one of them.
-MASKS = [(0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8)]
+EXACT_BELOW = 7
+#: ``(least, most, positions)``: the word positions that a seed compares, for overlaps of ``least`` to ``most`` words.
+#: At every length, some seed survives wherever a fifth of the words is replaced; below seven words none may be.
+MASKS = [
+    *((n, n, tuple(range(n))) for n in range(1, EXACT_BELOW)),
+    (EXACT_BELOW, 9, (0, 1, 3, 4)),
+    (10, 12, (0, 1, 2, 3)),
+    (10, 12, (0, 1, 2, 4)),
+    (13, np.inf, (0, 1, 2, 3, 5, 6)),
+    (13, np.inf, (0, 1, 2, 4, 7, 8)),
+]
 LEAKS = "doc_id long, item_id long, matched_words int, item_words int, start_word long"
 FILTER_BITS = 22
 
@@ -48,12 +57,14 @@ class ItemIndex:
         self.sizes = np.concatenate([np.zeros(0, dtype=np.int64), *sizes])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.least_words, self.least_share = least_words, least_share
-        self.tables = [self._table(mask) for mask in MASKS]
+        need = np.minimum(self.sizes, least_words)
+        members = [(mask, np.flatnonzero((need >= least) & (need <= most))) for least, most, mask in MASKS]
+        self.tables = [(mask, *self._table(mask, own)) for mask, own in members if len(own)]
 
-    def _table(self, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _table(self, mask: tuple[int, ...], items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         found, item, place = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=int)], [np.zeros(0, dtype=int)]
-        for i, (start, size) in enumerate(zip(self.starts, self.sizes, strict=True)):
-            own = seeds(self.words[start : start + size], mask)
+        for i in items:
+            own = seeds(self.words[self.starts[i] : self.starts[i] + self.sizes[i]], mask)
             found.append(own)
             item.append(np.full(len(own), i))
             place.append(np.arange(len(own)))
@@ -64,9 +75,12 @@ class ItemIndex:
         return seen, keys[order], np.concatenate(item)[order], np.concatenate(place)[order]
 
     def diagonals(self, words: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """Distinct ``(text, item, word where the item would begin)`` of all seed hits."""
+        """Distinct ``(text, item, word where the item would begin)`` of all seed hits.
+
+        Of an item that only matches exactly, the first place in each text is enough.
+        """
         hits = [np.zeros((0, 3), dtype=np.int64)]
-        for mask, (seen, keys, item, place) in zip(MASKS, self.tables, strict=True):
+        for mask, seen, keys, item, place in self.tables:
             own = seeds(words, mask)
             at = np.flatnonzero(seen[own >> np.uint64(64 - FILTER_BITS)])
             low, high = np.searchsorted(keys, own[at], "left"), np.searchsorted(keys, own[at], "right")
@@ -76,7 +90,10 @@ class ItemIndex:
             text = np.searchsorted(per_text, at, "right") - 1
             within = at + mask[-1] < per_text[text + 1]
             hits.append(np.stack([text, item[entry], at - place[entry]], axis=1)[within])
-        return np.unique(np.concatenate(hits), axis=0)
+        found = np.unique(np.concatenate(hits), axis=0)
+        again = np.zeros(len(found), dtype=bool)
+        again[1:] = (found[1:, :2] == found[:-1, :2]).all(axis=1)
+        return found[~again | (self.sizes[found[:, 1]] >= EXACT_BELOW)]
 
     def verify(self, words: np.ndarray, low: int, high: int, item: int, begin: int) -> int:
         """Words that agree in the best overlap of an item laid at ``begin``; 0 if too few.
@@ -112,8 +129,8 @@ def find_leaks(
     A-Z equal a-z. ``matched_words`` counts the equal words of the item at its
     best place ``start_word``. The benchmark is matched in blocks of about
     ``block_items`` items, each against all documents, so its size is not
-    limited. Null and empty texts never match, items of fewer than seven words
-    neither; repeated rows and items give one row per pair of ids.
+    limited. Items of fewer than seven words only match exactly. Null and empty
+    texts never match; repeated rows and items give one row per pair of ids.
     """
     spark = docs.sparkSession
     items = texts(benchmark, item_col, text_col).select(F.col("doc_id").alias("item_id"), "text").distinct()

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -94,10 +95,25 @@ def test_benchmark_leaks_survive_replaced_words(documents, spark):
     items = spark.createDataFrame([(7, item), (8, None), (9, "the river"), (7, item)], "item_id long, text string")
     for block_items in (1, 100):
         got = decontaminate.find_leaks(documents(rows), items, block_items=block_items).collect()
-        assert sorted((r.doc_id, r.item_id, r.matched_words) for r in got) == [(1, 7, 17), (2, 7, 14)]
+        assert sorted((r.doc_id, r.item_id, r.matched_words) for r in got) == [(1, 7, 17), (1, 9, 2), (2, 7, 14), (2, 9, 2), (3, 9, 2)]
     assert decontaminate.find_leaks(documents(rows), items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(documents, spark):
+    words = "which small grey bird sings before dawn in our old garden every spring".split()
+    items = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(1, 13)], "item_id long, text string")
+    rows, expected = [], set()
+    for n in range(1, 13):
+        allowed = n // 5 if n >= 7 else 0
+        for places in (c for k in range(allowed + 2) for c in itertools.combinations(range(n), k)):
+            text = ["changed" if i in places else word for i, word in enumerate(words[:n])]
+            rows.append((100 * len(rows) + n, " ".join(["so", *text, "then"])))
+            if len(places) <= allowed:
+                expected.add((rows[-1][0], n, n - len(places)))
+    got = decontaminate.find_leaks(documents(rows), items).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in got if r.item_id == r.doc_id % 100} == expected
+
+
 def test_packing_keeps_every_id_once(documents, ranks):
     from tokenizers import Tokenizer
 
