@@ -4,7 +4,9 @@ Words that occur once in both text and wording anchor the alignment; the longest
 increasing run of anchors is kept, and the gaps between them are aligned in the
 same way. The share of the wording that is matched is its coverage.
 
-Alignment runs on windows of twice the wording's length, and only where enough
+A notice may be a quarter longer than the wording, by inserted words. Alignment
+runs on windows that begin at every multiple of the wording's length and are long
+enough to hold any notice that begins before the next one, and only where enough
 of the wording's longer words stand close together for the coverage asked for.
 """
 
@@ -69,6 +71,11 @@ def align(text: Sequence[int], wording: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def notice_width(size: int) -> int:
+    """Words of text that a notice of a wording of ``size`` words may span."""
+    return size + size // 4 + 1
+
+
 def closest_run(pairs: list[tuple[int, int]], width: int) -> list[tuple[int, int]]:
     """The most matched words that lie within ``width`` words of text."""
     best, first = (0, 0), 0
@@ -100,15 +107,18 @@ class Wordings:
         return np.where(self.vocabulary[at] == hashes, at, -1)
 
     def windows(self, numbers: np.ndarray, text: np.ndarray, start: np.ndarray, k: int) -> np.ndarray:
-        """``(text, window)`` pairs that hold enough longer words of wording ``k``; windows overlap by half."""
+        """``(text, window)`` pairs that hold enough longer words of wording ``k``."""
         size = len(self.words[k])
         wanted = np.zeros(len(self.vocabulary) + 1, dtype=bool)
         wanted[self.words[k]] = True
         wanted[:-1] &= self.long
         need = max(1, int(np.ceil(self.least_coverage * size - 1e-9)) - int((~self.long[self.words[k]]).sum()))
         at = np.flatnonzero(wanted[numbers])
-        window = (at - start[text[at]]) // size
-        pairs = np.concatenate([np.stack([text[at], window], 1), np.stack([text[at], window - 1], 1)])
+        window, within = np.divmod(at - start[text[at]], size)
+        pairs = [
+            np.stack([text[at], window - back], 1)[within + back * size < size + notice_width(size)] for back in range(3)
+        ]
+        pairs = np.concatenate(pairs)
         pairs, count = np.unique(pairs[pairs[:, 1] >= 0], axis=0, return_counts=True)
         return pairs[count >= need]
 
@@ -134,8 +144,8 @@ def notices(wordings: Wordings, data: np.ndarray, offsets: np.ndarray) -> list[t
         size, wording = len(words), words.tolist()
         for i, window in wordings.windows(numbers, text, per_text, k).tolist():
             begin = int(per_text[i]) + window * size
-            own = numbers[begin : min(begin + 2 * size, int(per_text[i + 1]))].tolist()
-            run = closest_run(align(own, wording), size + size // 4 + 1)
+            own = numbers[begin : min(begin + size + notice_width(size), int(per_text[i + 1]))].tolist()
+            run = closest_run(align(own, wording), notice_width(size))
             if len(run) >= wordings.least_coverage * size:
                 first, end = (begin + run[0][0] - int(per_text[i]), begin + run[-1][0] + 1 - int(per_text[i]))
                 found[i].append((-len(run), -len(run) / size, k, first, end))

@@ -79,6 +79,17 @@ def test_license_notices_are_found_whole_broken_and_repeated(documents):
     assert min(r.coverage for r in got) > 0.9
 
 
+def test_stretched_license_notice_is_found_wherever_it_begins(documents):
+    wording = [f"wording{i}" for i in range(40)]
+    notice = [word for i, word in enumerate(wording) if i % 6 != 5]
+    for i in range(16):
+        notice.insert(3 * i + 1, "inserted")
+    rows = [(begin, " ".join(["before"] * begin + notice + ["after"] * 60)) for begin in range(90)]
+    got = license_scan.scan_licenses(documents(rows), [("made-up", " ".join(wording))]).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word) for r in got) == [(i, i, i + len(notice)) for i in range(90)]
+    assert len(notice) == 50 and {r.coverage for r in got} == {34 / 40}
+
+
 def test_alignment_is_a_common_subsequence():
     assert license_scan.align([9, 1, 2, 3, 9, 4], [1, 2, 3, 4]) == [(1, 0), (2, 1), (3, 2), (5, 3)]
     assert license_scan.align([1, 1, 2, 1], [2, 1, 1]) in ([(2, 0), (3, 1)], [(2, 0), (3, 2)], [(0, 1), (1, 2)], [(0, 1), (3, 2)], [(1, 1), (3, 2)])
