@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solum.llm import decontaminate, exact_dedup, language_id, packing, similar_texts
 from solum.llm.staging import staged
@@ -22,14 +23,27 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike every language that ``lang`` names."""
+    """Drop documents without an id, without letters, or unlike every language that ``lang`` names.
+
+    No later stage could name a document without an id, so none gets beyond this one.
+    """
+    docs = docs.where("doc_id is not null")
     marked = language_id.with_language(docs, language_id.train(docs), name="_language")
     return marked.where("not _language.rejected").drop("_language")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    """Keep one document of each group of equal texts, and one row of it if id and text are repeated.
+
+    A row is dropped by id and text, so another text under the same id stays.
+    """
+    key = ["doc_id", "_sha256"]
+    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id", F.col("text_sha256").alias("_sha256"))
+    marked = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    kept = marked.join(staged(copies.distinct(), "pipeline-dropped"), key, "left_anti")
+    repeated = staged(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "pipeline-repeated")
+    once = kept.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(key)).select(*docs.columns)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from solum.llm.components import connected_components
 from solum.llm.exact_dedup import directory, exact_duplicates
 from solum.llm.repeated_passages import remove_repeated
@@ -61,6 +62,18 @@ def test_exact_duplicates_of_empty_and_odd_tables(documents):
     assert sorted((r.doc_id, r.group_size, r.kept) for r in got) == [(1, 2, True), (1, 2, True), (2, 1, True)]
 
 
+def test_pipeline_keeps_one_row_of_repeated_documents(spark, documents):
+    rows = [(1, "same text"), (2, "same text"), (2, "same text"), (1, "other text"), (3, None), (3, ""), (4, "single")]
+    got = corpus_pipeline.distinct_texts(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in got) == [(1, "other text"), (2, "same text"), (3, ""), (4, "single")]
+
+
+def test_pipeline_drops_documents_without_id_first(spark, documents):
+    rows = [(i, "we walked along the river until it was dark", "en") for i in (1, 2, None)]
+    got = corpus_pipeline.known_language(spark, documents(rows, [("lang", "string")]), "").collect()
+    assert sorted(r.doc_id for r in got) == [1, 2]
+
+
 def test_directory_splits_only_overfull_buckets(spark):
     slots = spark.createDataFrame([(p,) for p in [0] * 3 + [1] * 3 + [1 << 15]], "prefix int")
     depth = {r.prefix: r.depth for r in directory(slots, 3).collect()}
