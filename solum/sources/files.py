@@ -1,4 +1,4 @@
-"""Scans of raw uploads: headed sample CSVs, ``;`` procedure catalogs and workbooks.
+"""Scans of raw uploads: headed sample CSVs and ``;`` procedure catalogs.
 
 Every scan keeps text as text and numbers rows in file order on the scan
 itself, from the file path, the split's start and the row's place in the
@@ -7,17 +7,11 @@ split, so the order survives any later shuffle.
 
 from __future__ import annotations
 
-import io
 import os
 import re
-import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from solum.operators.lines import dense_index
 
@@ -48,7 +42,7 @@ def scan_samples(spark: SparkSession, path: str) -> DataFrame:
     """Read headed sample CSVs with every cell as text, numbered in file order.
 
     A quoted cell may hold line breaks. Column names are kept verbatim; ``NA`` and empty cells are null. Files of
-    another type are refused.
+    another type are refused; sheets of a workbook are read from their CSV exports.
     """
     ext = os.path.splitext(path.rstrip("/*"))[1].lower()
     if ext and ext not in SAMPLE_FILE_TYPES:
@@ -112,102 +106,3 @@ def scan_catalog(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
         for c in CATALOG_TEXT_COLUMNS
     ]
     return numbered.select((F.col("row_in_input") + 1).alias("catalog_line"), *cols)
-
-
-# --------------------------------------------------------------------------- workbooks
-
-SHEET_ROWS = StructType(
-    [
-        StructField("file_path", StringType(), False),
-        StructField("row_index", LongType(), False),
-        StructField("cells", ArrayType(StringType()), True),
-    ]
-)
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-
-
-def _column_number(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def read_sheet_cells(content: bytes, sheet: str | None = None) -> list[list[str | None]]:
-    """Cell text of one worksheet of an ``.xlsx`` file, row by row.
-
-    Shared strings and inline strings are resolved; omitted cells are null;
-    numbers (including date serials) keep their stored text.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-        sheets = book.findall("m:sheets/m:sheet", _NS)
-        chosen = sheets[0] if sheet is None else next(s for s in sheets if s.get("name") == sheet)
-        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels if r.get("Id") == chosen.get(_REL))
-        target = target.lstrip("/")
-        part = target if target.startswith("xl/") else f"xl/{target}"
-        root = ElementTree.fromstring(zf.read(part))
-    rows: list[list[str | None]] = []
-    for row in root.findall("m:sheetData/m:row", _NS):
-        values: dict[int, str | None] = {}
-        for cell in row.findall("m:c", _NS):
-            kind = cell.get("t")
-            v = cell.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                text = shared[int(v.text)]
-            elif kind == "inlineStr":
-                text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-            else:
-                text = v.text if v is not None else None
-            values[_column_number(cell.get("r"))] = text
-        width = max(values) + 1 if values else 0
-        index = int(row.get("r")) - 1
-        while len(rows) < index:
-            rows.append([])
-        rows.append([values.get(i) for i in range(width)])
-    return rows
-
-
-def _decode_workbooks(sheet: str | None):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                for i, cells in enumerate(read_sheet_cells(bytes(content), sheet)):
-                    out.append((path, i + 1, cells))
-            yield pd.DataFrame(out, columns=["file_path", "row_index", "cells"])
-
-    return decode
-
-
-def scan_workbooks(
-    spark: SparkSession, pattern: str, sheet: str | None = None, skip: int = 0
-) -> DataFrame:
-    """Read one sheet of every ``.xlsx`` file matching ``pattern`` as one table.
-
-    Files are decoded in parallel, one file per task, by ``mapInPandas``. Row
-    ``skip + 1`` of each file is its header; the first file's header names the
-    columns. Rows keep their file and position as ``file_path`` and
-    ``row_in_file``.
-    """
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    rows = files.mapInPandas(_decode_workbooks(sheet), SHEET_ROWS)
-    header_rows = rows.filter(F.col("row_index") == skip + 1)
-    first = header_rows.orderBy("file_path").select("cells").first()
-    if first is None:
-        raise ValueError(f"no workbook rows under {pattern}")
-    names = [n if n else f"column_{i + 1}" for i, n in enumerate(first["cells"])]
-    data = rows.filter(F.col("row_index") > skip + 1)
-    return data.select(
-        "file_path",
-        F.col("row_index").alias("row_in_file"),
-        *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)],
-    )

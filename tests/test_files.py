@@ -1,11 +1,10 @@
-"""Raw file scans: sample CSVs in their own layout, messy catalogs and workbooks.
+"""Raw file scans: sample CSVs in their own layout, messy catalogs and exported sheets.
 
 All file contents are made up for the tests.
 """
 
 import datetime as dt
 import os
-import zipfile
 
 import pytest
 
@@ -15,7 +14,7 @@ from solum.operators import quality as Q
 from solum.operators.layout import Settings, SettingsError, detect_roles, map_columns, to_survey
 from solum.operators.warehouse import Warehouse
 from solum.schemas import OBSERVATION_PHYS_CHEM, PROCEDURE_CATALOG, PROPERTY_MAPPING
-from solum.sources.files import scan_catalog, scan_samples, scan_workbooks
+from solum.sources.files import scan_catalog, scan_samples
 
 EDGE_CSV = """sample_id,lon,lat,top,bottom,date,profile_code,plot_code,ph,soc,clay
 A1,10.5,45.1,0,20,2020,PR1,PL1,"6,5",1.2,250
@@ -116,40 +115,15 @@ def test_messy_catalog(spark, scratch):
     assert rows[1].value_max is None
 
 
-def _xlsx(path, rows):
-    """Write a minimal workbook with shared strings, inline strings and gaps."""
-    strings, sheet_rows = [], []
-    for r, values in enumerate(rows, 1):
-        cells = []
-        for c, v in enumerate(values):
-            if v is None:
-                continue
-            ref = f"{chr(65 + c)}{r}"
-            if isinstance(v, str):
-                strings.append(v)
-                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
-            else:
-                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
-        sheet_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    with zipfile.ZipFile(path, "w") as zf:
-        zf.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="Data" sheetId="1" r:id="rId1"/></sheets></workbook>')
-        zf.writestr(
-            "xl/_rels/workbook.xml.rels",
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
-        )
-        zf.writestr("xl/sharedStrings.xml", f'<sst {ns}>' + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
-        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>')
-
-
-def test_workbooks_become_one_table(spark, scratch):
-    _xlsx(os.path.join(scratch, "a.xlsx"), [["texid", "lon", "ph"], ["A1", 10.5, "6,5"], ["A2", None, 7]])
-    _xlsx(os.path.join(scratch, "b.xlsx"), [["texid", "lon", "ph"], ["B1", 11, None]])
-    df = scan_workbooks(spark, os.path.join(scratch, "*.xlsx"))
-    got = sorted((os.path.basename(r.file_path), r.row_in_file, r.texid, r.lon, r.ph) for r in df.collect())
-    assert got == [("a.xlsx", 2, "A1", "10.5", "6,5"), ("a.xlsx", 3, "A2", None, "7"), ("b.xlsx", 2, "B1", "11", None)]
+def test_exported_sheets_become_one_table(spark, scratch):
+    for name, text in (("a", 'texid,lon,ph\nA1,10.5,"6,5"\nA2,,7\n'), ("b", "texid,lon,ph\nB1,11,\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    rows = scan_samples(spark, os.path.join(scratch, "*.csv")).collect()
+    got = sorted((r.row_in_input, r.texid, r.lon, r.ph) for r in rows)
+    assert got == [(1, "A1", "10.5", "6,5"), (2, "A2", None, "7"), (3, "B1", "11", None)]
+    with pytest.raises(ValueError, match="use CSV"):
+        scan_samples(spark, os.path.join(scratch, "*.xlsx"))
 
 
 def test_quoted_line_breaks_and_leftover_columns(spark, scratch):
