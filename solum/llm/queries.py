@@ -18,6 +18,7 @@ from solum.llm import (
     license_scan,
     license_texts,
     packing,
+    piece_encoder,
     quality,
     repeated_passages,
     seed_urls,
@@ -110,3 +111,15 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licence notices in all documents."""
     return license_scan.scan_licenses(table(spark, data_dir, "documents"), license_texts.license_rows())
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with a sentence-piece vocabulary and decode them again."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_encoder.encode_texts(table(spark, data_dir, "documents"), model_file)
+    return piece_encoder.decode_ids(encoded, model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
