@@ -52,8 +52,8 @@ def ragged(flat: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class ChunkCache:
     """Results of ``compute`` by chunk. It starts anew once it holds about ``limit`` bytes."""
 
-    def __init__(self, compute: Callable[[str], Sequence], limit: int = CACHE_BYTES):
-        self.compute, self.limit = compute, limit
+    def __init__(self, compute: Callable[[str], Sequence], limit: int = CACHE_BYTES, entry_bytes: int = ENTRY_BYTES):
+        self.compute, self.limit, self.entry_bytes = compute, limit, entry_bytes
         self.known: dict[bytes, Sequence] = {}
         self.size = 0
 
@@ -62,7 +62,7 @@ class ChunkCache:
         for i, chunk in enumerate(chunks):
             if results[i] is None:
                 results[i] = found = self.compute(chunk.decode())
-                self.size += ENTRY_BYTES + len(chunk) + 8 * len(found)
+                self.size += self.entry_bytes + len(chunk) + 8 * len(found)
                 if self.size <= self.limit:
                     self.known[chunk] = found
         if self.size > self.limit:

@@ -23,6 +23,7 @@ from solum.llm import (
     repeated_passages,
     seed_urls,
     similar_texts,
+    token_alignment,
     url_filter,
     warc,
 )
@@ -123,3 +124,14 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the tokens of two tokenizers in all documents and count what the links are worth."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_texts(
+        table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model"
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.link_scores(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
