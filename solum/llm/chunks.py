@@ -50,23 +50,27 @@ def ragged(flat: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class ChunkCache:
-    """Results of ``compute`` by chunk. It starts anew once it holds about ``limit`` bytes."""
+    """Results of ``compute`` by chunk, for the chunks used last, in about ``limit`` bytes."""
 
-    def __init__(self, compute: Callable[[str], Sequence], limit: int = CACHE_BYTES, entry_bytes: int = ENTRY_BYTES):
-        self.compute, self.limit, self.entry_bytes = compute, limit, entry_bytes
-        self.known: dict[bytes, Sequence] = {}
+    def __init__(self, compute: Callable[[str], Sequence], limit: int = CACHE_BYTES):
+        self.compute, self.limit = compute, limit
+        self.recent: dict[bytes, Sequence] = {}
+        self.older: dict[bytes, Sequence] = {}
         self.size = 0
 
     def get(self, chunks: list[bytes]) -> list[Sequence]:
-        results = list(map(self.known.get, chunks))
-        for i, chunk in enumerate(chunks):
-            if results[i] is None:
-                results[i] = found = self.compute(chunk.decode())
-                self.size += self.entry_bytes + len(chunk) + 8 * len(found)
-                if self.size <= self.limit:
-                    self.known[chunk] = found
-        if self.size > self.limit:
-            self.known, self.size = {}, 0
+        results = list(map(self.recent.get, chunks))
+        for i, found in enumerate(results):
+            if found is None:
+                chunk = chunks[i]
+                found = self.older.get(chunk)
+                if found is None:
+                    found = self.compute(chunk.decode())
+                results[i] = found
+                self.size += ENTRY_BYTES + len(chunk) + 8 * len(found)
+                if self.size > self.limit // 2:
+                    self.older, self.recent, self.size = self.recent, {}, 0
+                self.recent[chunk] = found
         return results
 
 

@@ -25,6 +25,7 @@ from solum.llm.texthash import text_blocks
 
 SPACE = "▁"
 KEPT_PAIRS = 500_000
+NEVER = float("-inf")  # the rank of two neighbours that do not merge
 
 
 class PieceEncoder:
@@ -53,23 +54,27 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.lengths = [len(piece) for piece in self.pieces]
         self.shorter = {i: self.next_shorter(piece) for piece, i in self.ids.items()}
+        self.widest = max(map(len, self.ids))
         self.apart: dict[int, bool] = {}
         self.cache = ChunkCache(self.encode)
 
     def next_shorter(self, piece: str) -> int:
-        """The longest piece that ends ``piece`` without being all of it, or -1."""
-        return next((self.ids[piece[k:]] for k in range(1, len(piece)) if piece[k:] in self.ids), -1)
+        """The longest piece that begins ``piece`` without being all of it, or -1."""
+        return next((self.ids[piece[:k]] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.ids), -1)
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging: always the best-ranked two neighbours, the first of equals."""
-        parts = list(text)
-        while True:
-            ranks = [self.ranks.get(a + b) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max((rank for rank in ranks if rank is not None), default=None)
-            if best is None:
-                return parts
+        parts, rank = list(text), self.ranks.get
+        ranks = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        while ranks and (best := max(ranks)) > NEVER:
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], NEVER)
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
+        return parts
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of both pieces anew gives the same two pieces."""
@@ -82,45 +87,47 @@ class PieceEncoder:
     def encode(self, chunk: str) -> list[int]:
         """The ids of ``chunk``, in which spaces may stand for the white space mark."""
         text = chunk.replace(" ", SPACE)
-        if text in self.ids:
-            return [self.ids[text]]
         lengths, shorter, known, size = self.lengths, self.shorter, self.apart.get, len(self.pieces)
-        longest = [-1] * (len(text) + 1)  # the longest piece that ends before each position
-        for end, piece in self.automaton.iter(text):
-            if longest[end + 1] < 0:  # the automaton reports longer pieces first
-                longest[end + 1] = piece
-        failed = bytearray(len(text) // 8 + 1)
-        found, at = [-1], len(text)
-        piece = longest[at]
-        while at:
-            after = found[-1]
-            while piece >= 0:
-                apart = after < 0 or known(piece * size + after)
-                if apart is None:
-                    apart = self.stay_apart(piece, after)
-                if apart:
-                    start = at - lengths[piece]
-                    if not failed[start >> 3] >> (start & 7) & 1:
-                        break
-                piece = shorter[piece]
-            if piece >= 0:
-                found.append(piece)
-                at = start
-                piece = longest[at]
-            elif longest[at] < 0:  # an unknown character never merges
-                found.append(-at)
-                at -= 1
-                piece = longest[at]
+        found: list[int] = []  # pieces, and ``~at`` for an unknown character, which never merges
+        failed, before, at = b"", -1, 0
+        in_step, longest = True, self.automaton.iter_long(text)
+        while at < len(text):
+            if in_step:  # every piece so far was the longest at its place
+                end, piece = next(longest, (at, -1))
             else:
+                end, piece = next(self.automaton.iter_long(text[at : at + self.widest]), (0, -1))
+                end += at
+            if piece < 0 or end + 1 - lengths[piece] != at:
+                found.append(~at)
+                before, at, in_step = -1, at + 1, False
+                continue
+            first = piece
+            while True:
+                while piece >= 0:
+                    apart = before < 0 or known(before * size + piece)
+                    if apart is None:
+                        apart = self.stay_apart(before, piece)
+                    stop = at + lengths[piece]
+                    if apart and not (failed and failed[stop >> 3] >> (stop & 7) & 1):
+                        break
+                    piece = shorter[piece]
+                if piece >= 0:
+                    break
+                failed = failed or bytearray(len(text) // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
-                at += lengths[piece]
+                at -= lengths[piece]
+                before = found[-1] if found else -1
                 piece = shorter[piece]
-        if min(found[1:], default=0) >= 0:
-            return found[:0:-1]
+                first = -1
+            found.append(piece)
+            before, at = piece, stop
+            in_step = in_step and piece == first
+        if min(found, default=0) >= 0:
+            return found
         ids: list[int] = []
-        for piece in found[:0:-1]:
-            ids.extend([piece] if piece >= 0 else (self.bytes[b] for b in text[-piece - 1].encode()))
+        for piece in found:
+            ids.extend([piece] if piece >= 0 else (self.bytes[b] for b in text[~piece].encode()))
         return ids
 
 
