@@ -8,12 +8,9 @@ the number of documents that hold it.
 from __future__ import annotations
 
 import base64
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,130 +34,175 @@ ALIGNED = (
 SCORES = "n_best long, count_sum long"
 
 
-def middle_cut(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
-    """The shared end nearest to the middle of ``a[a0:a1]``, before the last, as token counts of both."""
-    middle = (a0 + a1 - 1) // 2
-    for step in range(a1 - a0):
-        for i in {middle - step, middle + step}:
-            if a0 <= i < a1 - 1:
-                j = bisect_left(b, a[i], b0, b1)
-                if b[j] == a[i]:
-                    return i + 1, j + 1
-    return None
+def middle_cuts(a: np.ndarray, b: np.ndarray, a0: np.ndarray, a1: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each interval ``a[a0:a1]`` the shared end nearest to its middle, as the next token's place in both; or -1.
 
-
-def token_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Token ranges ``(a0, a1, b0, b1)`` between neighbouring shared ends.
+    The end that closes an interval does not count.
+    """
+    middle, step = (a0 + a1 - 1) // 2, 0
+    cuts = np.full((2, len(a0)), -1)
+    left = np.flatnonzero(a1 - a0 > 1)
+    while len(left):
+        for side in {-step, step}:
+            i = middle[left] + side
+            inside = (i >= a0[left]) & (i < a1[left] - 1)
+            i, interval = i[inside], left[inside]
+            j = np.searchsorted(b, a[i])
+            shared = b[j] == a[i]
+            cuts[:, interval[shared]] = i[shared] + 1, j[shared] + 1
+        step += 1
+        reach = (middle[left] - step >= a0[left]) | (middle[left] + step < a1[left] - 1)
+        left = left[(cuts[0, left] < 0) & reach]
+    return cuts[0], cuts[1]
+
+
+def token_groups(a: np.ndarray, b: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray) -> np.ndarray:
+    """Token ranges between neighbouring shared ends, in order, as rows ``a0, a1, b0, b1``.
 
     ``a`` and ``b`` are the ascending token ends of two tokenizers over the same
-    bytes. Each interval is split at a shared end near its middle until it has
-    none left.
+    bytes; the bounds are token places at which both begin anew. Each interval
+    is split at a shared end near its middle, and both halves again, until an
+    interval has none left. All intervals of one depth are split at once.
     """
-    groups, open_intervals = [], [(0, len(a), 0, len(b))] if a else []
-    while open_intervals:
-        a0, a1, b0, b1 = open_intervals.pop()
-        cut = middle_cut(a, b, a0, a1, b0, b1)
-        if cut:
-            open_intervals += [(cut[0], a1, cut[1], b1), (a0, cut[0], b0, cut[1])]
-        else:
-            groups.append((a0, a1, b0, b1))
-    return groups
-
-
-class Aligned(NamedTuple):
-    """A chunk's tokens and groups; ``pairs`` are linked ids as ``a << 32 | b``, with ``times`` each is linked."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: list[int]
-    times: list[int]
-
-
-DIFFERENT = Aligned(-1, 0, 0, "", [], [])
+    intervals = np.stack([a_bounds[:-1], a_bounds[1:], b_bounds[:-1], b_bounds[1:]])
+    intervals, groups = intervals[:, intervals[0] < intervals[1]], []
+    while intervals.size:
+        a0, a1, b0, b1 = intervals
+        cut_a, cut_b = middle_cuts(a, b, a0, a1)
+        groups.append(intervals[:, cut_a < 0])
+        more = cut_a >= 0
+        halves = [a0[more], cut_a[more], b0[more], cut_b[more]], [cut_a[more], a1[more], cut_b[more], b1[more]]
+        intervals = np.concatenate(halves, axis=1)
+    joined = np.concatenate(groups, axis=1) if groups else np.zeros((4, 0), dtype=np.int64)
+    return joined[:, np.argsort(joined[0])].T
+
+
+class Tokens:
+    """A vocabulary's tokens as bytes, and the ids of chunks in it."""
+
+    def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes]):
+        self.cache = ChunkCache(encode)
+        self.lengths = np.array(list(map(len, tokens)))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def ids(self, chunks: list[bytes], data: np.ndarray, sizes: np.ndarray) -> tuple[list, np.ndarray]:
+        """The ids of each chunk, and whether they give back its bytes; ``data`` holds all chunks, of ``sizes`` bytes."""
+        ids = self.cache.get(chunks)
+        flat, counts = flattened(ids)
+        ends = np.concatenate(([0], np.cumsum(self.lengths[flat])))[np.concatenate(([0], np.cumsum(counts)))]
+        same = np.diff(ends) == sizes
+        if same.all():
+            given = ragged(self.bytes, self.starts[flat], self.lengths[flat])
+            same = np.add.reduceat(given != data, np.cumsum(sizes) - sizes) == 0 if len(sizes) else same
+        else:  # rare: compare chunk by chunk
+            given = ragged(self.bytes, self.starts[flat], self.lengths[flat]).tobytes()
+            same = np.array([given[s:e] == chunk for s, e, chunk in zip(ends, ends[1:], chunks, strict=False)])
+        return ids, same
+
+
+def flattened(lists: list) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of ``lists`` in one array, and the length of each list."""
+    sizes = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+    return np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=int(sizes.sum())), sizes
+
+
+def group_links(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every group's distinct linked pairs ``a << 32 | b``, how often each is linked, and the group of each.
+
+    Equal ids of a group are counted before pairing, so a long group of few ids stays small.
+    """
+    own = []
+    for ids, first, last in ((a, groups[:, 0], groups[:, 1]), (b, groups[:, 2], groups[:, 3])):
+        of_group = np.repeat(np.arange(len(groups)), last - first)
+        keys, times = np.unique(of_group << 32 | ids, return_counts=True)
+        own.append((keys >> 32, keys & 0xFFFFFFFF, times, np.searchsorted(keys >> 32, np.arange(len(groups) + 1))))
+    (group, ids_a, times_a, _), (_, ids_b, times_b, at_b) = own
+    partners = np.diff(at_b)[group]
+    right = ragged(np.arange(len(ids_b)), at_b[group], partners)
+    left = np.repeat(np.arange(len(group)), partners)
+    return ids_a[left] << 32 | ids_b[right], times_a[left] * times_b[right], group[left]
 
 
 class ChunkAligner:
-    """Aligns a byte-level vocabulary (given as ranks) with a sentence-piece vocabulary, chunk by chunk."""
+    """Aligns a byte-level vocabulary (given as ranks) with a sentence-piece vocabulary, by distinct chunks."""
 
     def __init__(self, ranks: bytes, model: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encode_a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}).encode_ordinary
-        self.bytes_a = {rank: token for token, rank in merges.items()}
+        encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.a = Tokens(encoding.encode_ordinary, sorted(merges, key=merges.__getitem__))
         encoder = PieceEncoder(model)
-        self.encode_b = encoder.encode
-        self.bytes_b = [piece.replace(SPACE, " ").encode() for piece in encoder.pieces]
+        tokens = [piece.replace(SPACE, " ").encode() for piece in encoder.pieces]
         for value, piece in enumerate(encoder.bytes):
-            self.bytes_b[piece] = bytes([value])
-        self.cache = ChunkCache(self.align, entry_bytes=1200)
-
-    def align(self, chunk: str) -> Aligned:
-        a, b = self.encode_a(chunk), self.encode_b(chunk)
-        tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(tokens_a) == b"".join(tokens_b) == chunk.encode():
-            return DIFFERENT
-        groups = token_groups(list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b))))
-        links: Counter[int] = Counter()
-        for a0, a1, b0, b1 in groups:
-            if a1 - a0 == b1 - b0 == 1:
-                links[a[a0] << 32 | b[b0]] += 1
-                continue
-            ids_b = Counter(b[b0:b1]).items()
-            for i, times in Counter(a[a0:a1]).items():
-                for j, times_b in ids_b:
-                    links[i << 32 | j] += times * times_b
-        text = ";".join(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}" for a0, a1, b0, b1 in groups)
-        return Aligned(len(a), len(b), len(groups), text, list(links), list(links.values()))
+            tokens[piece] = bytes([value])
+        self.b = Tokens(encoder.encode, tokens)
+        size = max(len(merges), len(tokens))
+        self.names = {mark: np.array([f"{i}{mark}" for i in range(size)], dtype=object) for mark in ",|;"}
+
+    def texts_of_groups(self, groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """One string per token, in the order of groups, with the mark that follows it in ``a,a|b;``."""
+        a0, a1, b0, b1 = groups.T
+        names = np.empty(len(a) + len(b), dtype=object)
+        place_a = np.arange(len(a)) + np.repeat(b0, a1 - a0)
+        place_b = np.arange(len(b)) + np.repeat(a1, b1 - b0)
+        for places, ids, last, mark in ((place_a, a, a1 - 1, "|"), (place_b, b, b1 - 1, ";")):
+            names[places] = self.names[","][ids]
+            names[places[last]] = self.names[mark][ids[last]]
+        return names
 
     def block(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
         """The columns of ``ALIGNED`` after the first two, for a block of texts."""
         starts = chunk_starts(data, offsets)
         chunks, place = distinct_chunks(data, starts)
-        aligned = self.cache.get(chunks)
-        bounds, n = np.searchsorted(starts, offsets), len(offsets) - 1
+        joined, sizes = np.frombuffer(b"".join(chunks), dtype=np.uint8), np.array(list(map(len, chunks)), dtype=np.int64)
+        (ids_a, same_a), (ids_b, same_b) = (side.ids(chunks, joined, sizes) for side in (self.a, self.b))
+        given_back = same_a & same_b
+        if not given_back.all():
+            ids_a, ids_b = ([own if ok else [] for own, ok in zip(ids, given_back, strict=True)] for ids in (ids_a, ids_b))
+        (a, n_a), (b, n_b) = flattened(ids_a), flattened(ids_b)
+        a_bounds, b_bounds = (np.concatenate(([0], np.cumsum(counts))) for counts in (n_a, n_b))
+        groups = token_groups(np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b]), a_bounds, b_bounds)
+        group_bounds = np.searchsorted(groups[:, 0], a_bounds)
+        names = self.texts_of_groups(groups, a, b).tolist()
+        name_bounds = (a_bounds + b_bounds).tolist()
+        strings = ["".join(names[s:e]) for s, e in zip(name_bounds, name_bounds[1:], strict=False)]
+        pairs, times, of_group = group_links(groups, a, b)
+        pair_bounds = np.searchsorted(of_group, group_bounds)
+
+        n, bounds = len(offsets) - 1, np.searchsorted(starts, offsets)
         text_of = np.repeat(np.arange(n), np.diff(bounds))
 
-        def total(values: list[int]) -> np.ndarray:
-            sums = np.concatenate(([0], np.cumsum(np.array(values, dtype=np.int64)[place])))
+        def total(values: np.ndarray) -> np.ndarray:
+            sums = np.concatenate(([0], np.cumsum(values[place])))
             return sums[bounds[1:]] - sums[bounds[:-1]]
 
-        same = total([chunk.n_a < 0 for chunk in aligned]) == 0
+        same = total((~given_back).astype(np.int64)) == 0
         keep = same[text_of]
-        pairs, sizes = self.flat(aligned, "pairs"), np.array([len(chunk.pairs) for chunk in aligned], dtype=np.int64)
         keys, local = np.unique(pairs, return_inverse=True)
-        at, taken = (np.cumsum(sizes) - sizes)[place[keep]], sizes[place[keep]]
-        # one row per text and pair, with the number of its links
-        linked = np.repeat(text_of[keep], taken) * max(len(keys), 1) + ragged(local, at, taken)
-        times = ragged(self.flat(aligned, "times"), at, taken)
+        at, taken = pair_bounds[:-1][place[keep]], np.diff(pair_bounds)[place[keep]]
+        # one entry per text and pair, with the number of its links
+        linked, times = np.repeat(text_of[keep], taken) * max(len(keys), 1) + ragged(local, at, taken), ragged(times, at, taken)
         order = np.argsort(linked, kind="stable")
         linked, times = linked[order], times[order]
         first = np.flatnonzero(np.diff(linked, prepend=-1))
         times = np.add.reduceat(times, first) if len(first) else times
         texts_linked, links = np.divmod(linked[first], max(len(keys), 1))
         per_text = np.searchsorted(texts_linked, np.arange(n + 1))
-        docs = np.bincount(links, minlength=len(keys))
-        sums = np.concatenate(([0], np.cumsum(times)))
-        groups, places = [chunk.groups for chunk in aligned], place.tolist()
-        on_first = pa.array([0, len(keys), *[len(keys)] * (n - 1)], pa.int32())
+        sums, places = np.concatenate(([0], np.cumsum(times))), place.tolist()
+        spans = zip(bounds.tolist(), bounds[1:].tolist(), same.tolist(), strict=False)
+        on_first = pa.array([0, *[len(keys)] * n], pa.int32())
         return {
-            "n_a": pa.array(np.where(same, total([chunk.n_a for chunk in aligned]), 0)),
-            "n_b": pa.array(np.where(same, total([chunk.n_b for chunk in aligned]), 0)),
-            "n_groups": pa.array(np.where(same, total([chunk.n_groups for chunk in aligned]), 0)),
+            "n_a": pa.array(np.where(same, total(n_a), 0)),
+            "n_b": pa.array(np.where(same, total(n_b), 0)),
+            "n_groups": pa.array(np.where(same, total(np.diff(group_bounds)), 0)),
             "n_links": pa.array(sums[per_text[1:]] - sums[per_text[:-1]]),
-            "groups": pa.array(
-                [";".join([groups[p] for p in places[s:e]]) if ok else "" for s, e, ok in zip(bounds, bounds[1:], same, strict=False)]
-            ),
+            "groups": pa.array(["".join([strings[p] for p in places[s:e]])[:-1] if ok else "" for s, e, ok in spans]),
             "links": pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), pa.array(links.astype(np.int32))),
             "times": pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), pa.array(times.astype(np.int32))),
             "block_pairs": pa.ListArray.from_arrays(on_first, pa.array(keys)),
-            "block_docs": pa.ListArray.from_arrays(on_first, pa.array(docs.astype(np.int32))),
+            "block_docs": pa.ListArray.from_arrays(on_first, pa.array(np.bincount(links, minlength=len(keys)).astype(np.int32))),
         }
 
-    @staticmethod
-    def flat(aligned: list[Aligned], field: str) -> np.ndarray:
-        return np.array([value for chunk in aligned for value in getattr(chunk, field)], dtype=np.int64)
-
 
 @lru_cache(maxsize=1)
 def worker_aligner(ranks: bytes, model: bytes) -> ChunkAligner:
