@@ -143,9 +143,11 @@ def plot_lines(samples: DataFrame) -> DataFrame:
         project
     )
     profile = trim_ws("profile_code")
+    own_type = [c for c in samples.columns if c == "plot_type"]
     return distinct_lines(
         samples.filter(eligible).select(
             *LINE_KEY,
+            *own_type,
             plot.alias("plot_code"),
             site.alias("site_code"),
             project.alias("project_name"),
@@ -179,13 +181,10 @@ def link_project_sites(lines: DataFrame, stored: DataFrame | None = None) -> Dat
 
 def load_plots(lines: DataFrame, uploads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One new plot per code from its first plot line; a stored code is skipped."""
-    first = first_in_upload_order(
-        lines,
-        ["plot_code"],
-        ["site_code", "project_name", "longitude", "latitude", "sampling_date"],
-        uploads,
-        upload_columns=["plot_type"],
-    )
+    payload, of_upload = ["site_code", "project_name", "longitude", "latitude", "sampling_date"], ["plot_type"]
+    if "plot_type" in lines.columns:  # given line by line
+        payload, of_upload = payload + of_upload, []
+    first = first_in_upload_order(lines, ["plot_code"], payload, uploads, upload_columns=of_upload)
     rows = first.select(
         "plot_code",
         "site_code",
@@ -345,9 +344,17 @@ def validate_results(
     with no observation or no number are dropped.
     """
     lines = distinct_lines(samples.select(*LINE_KEY, "texid", *property_columns(samples)))
-    cells = converted_cells(lines, resolve_mapping(mapping, catalog), keep=["texid"]).filter(
-        F.col("value").isNotNull()
-    )
+    return match_observations(converted_cells(lines, resolve_mapping(mapping, catalog), keep=["texid"]), observations)
+
+
+def match_observations(cells: DataFrame, observations: DataFrame) -> DataFrame:
+    """Lab values in reference units with their observation and status.
+
+    ``cells`` holds a row per line and column, with ``texid``, the ids of its
+    property and procedure, ``value`` and, where the order of columns is the
+    file's own, ``column_position``.
+    """
+    cells = cells.filter(F.col("value").isNotNull())
     obs = observations.select(
         "observation_phys_chem_id",
         F.col("property_phys_chem_id").alias("_o_prop"),
@@ -370,6 +377,7 @@ def validate_results(
         "observation_phys_chem_id",
         "value",
         F.when(outside, F.lit("out_of_bounds")).otherwise(F.lit("valid")).alias("status"),
+        *[c for c in cells.columns if c == "column_position"],
     )
 
 
@@ -382,13 +390,15 @@ def load_results(
     """One new result per (specimen, observation), first line and column winning."""
     valid = validated.filter(F.col("status") == "valid").join(
         specimens.select("specimen_code"), "specimen_code", "left_semi"
-    ).withColumn("_column_position", property_position("soil_property"))
+    )
+    if "column_position" not in valid.columns:
+        valid = valid.withColumn("column_position", property_position("soil_property"))
     first = first_in_upload_order(
         valid,
         ["specimen_code", "observation_phys_chem_id"],
         ["value"],
         uploads,
-        tie=["_column_position", "soil_property"],
+        tie=["column_position", "soil_property"],
     )
     rows = first.select("specimen_code", "observation_phys_chem_id", "value", "upload_id", "line_no")
     return insert_absent(rows, stored, ["specimen_code", "observation_phys_chem_id"])
@@ -410,9 +420,10 @@ ADDRESS = ["street_address", "postal_code", "locality", "country"]
 
 
 def _first_upload(contacts: DataFrame, key: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    order = [c for c in ("upload_received_at", "upload_id", "line_no") if c in contacts.columns]
     return (
         contacts.groupBy(*key)
-        .agg(first_by(["upload_received_at", "upload_id"], payload))
+        .agg(first_by(order, payload))
         .select(*key, *[F.col(f"first.{p}").alias(p) for p in payload])
     )
 
@@ -500,7 +511,8 @@ def _unpivot_descriptors(df: DataFrame, ids: list[str], columns: list[str]) -> D
     )
 
 
-def _vocabulary(vocabulary: DataFrame, level: str) -> DataFrame:
+def vocabulary_of(vocabulary: DataFrame, level: str) -> DataFrame:
+    """The descriptor values allowed for plots, profiles or layers."""
     return vocabulary.filter(F.col("descriptor_level") == level).select(
         F.col("property_desc_id").alias("descriptor"),
         F.col("category_desc_id").alias("category"),
@@ -533,7 +545,7 @@ def load_plot_descriptors(
         ["upload_id", "plot_code"],
         PLOT_DESCRIPTOR_COLUMNS,
     )
-    allowed = rows.join(_vocabulary(vocabulary, "plot"), ["descriptor", "category"], "left_semi")
+    allowed = rows.join(vocabulary_of(vocabulary, "plot"), ["descriptor", "category"], "left_semi")
     stored_plots = allowed.join(plots.select("plot_code"), "plot_code", "left_semi")
     first = _first_upload_least_value(stored_plots, ["plot_code", "descriptor"], uploads)
     return insert_absent(first, stored, ["plot_code", "descriptor"])
@@ -553,7 +565,7 @@ def load_profile_descriptors(
         PROFILE_DESCRIPTOR_COLUMNS,
     )
     if vocabulary is not None:
-        rows = rows.join(_vocabulary(vocabulary, "profile"), ["descriptor", "category"], "left_semi")
+        rows = rows.join(vocabulary_of(vocabulary, "profile"), ["descriptor", "category"], "left_semi")
     placed = rows.join(profiles.select("profile_code"), "profile_code", "left_semi")
     first = _first_upload_least_value(placed, ["profile_code", "descriptor"], uploads)
     return insert_absent(first, stored, ["profile_code", "descriptor"])
@@ -598,7 +610,7 @@ def load_element_descriptors(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """Layer descriptor values the vocabulary allows, first upload winning."""
-    allowed = named.join(_vocabulary(vocabulary, "element"), ["descriptor", "category"], "left_semi")
+    allowed = named.join(vocabulary_of(vocabulary, "element"), ["descriptor", "category"], "left_semi")
     first = _first_upload_least_value(
         allowed, ["profile_code", "order_element", "descriptor"], uploads
     )
@@ -607,7 +619,7 @@ def load_element_descriptors(
 
 def refused_element_descriptors(named: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Layer descriptor values outside the vocabulary, per named line."""
-    return named.join(_vocabulary(vocabulary, "element"), ["descriptor", "category"], "left_anti")
+    return named.join(vocabulary_of(vocabulary, "element"), ["descriptor", "category"], "left_anti")
 
 
 # --------------------------------------------------------------------------- rejects
@@ -655,6 +667,11 @@ def result_rejects(validated: DataFrame) -> DataFrame:
     )
 
 
+def file_rejects(refused: DataFrame) -> DataFrame:
+    """Files that could not be read by their own settings, with the column at fault."""
+    return _rejects(refused, "file", F.col("refused"), F.col("refused_column"), F.lit(None))
+
+
 def descriptor_rejects(refused: DataFrame) -> DataFrame:
     rows = refused.select(*LINE_KEY, "descriptor").dropDuplicates()
     return _rejects(rows, "element_descriptor", F.lit("not_in_vocabulary"), F.col("descriptor"), F.lit(None))

@@ -147,11 +147,9 @@ class LoadPlan:
         tables of one level, and the shared inputs, are computed concurrently.
         ``names`` must hold every table that its members refer to.
         """
-        shared = {
-            "lines": lambda: self.lines,
-            "elements": lambda: self.elements_derived,
-            "validated": lambda: self.validated,
-        }
+        shared = {"lines": lambda: self.lines, "elements": lambda: self.elements_derived}
+        if "result_phys_chem" in names:
+            shared["validated"] = lambda: self.validated
         if "address" in names:
             shared["contacts"] = lambda: self.contacts
         run_concurrently(shared)
@@ -205,6 +203,11 @@ class LoadPlan:
         checked = L.validate_results(self.t.samples, self.t.mapping, self.t.catalog, self.t.observations)
         return staged(checked, "results")
 
+    @cached_property
+    def specimen_lines(self) -> DataFrame:
+        """Sample codes (as ``element_code``) with the layer that each belongs to."""
+        return self.elements_derived
+
     @cached_property
     def depths(self) -> DataFrame:
         return L.validate_depths(self.t.samples)
@@ -258,7 +261,7 @@ class LoadPlan:
                 self.named_element_descriptors, t.vocabulary, t.uploads, s
             )
         if name == "specimen":
-            return L.load_specimens(self.elements_derived, t.uploads, self.current("element"), s)
+            return L.load_specimens(self.specimen_lines, t.uploads, self.current("element"), s)
         if name == "result_phys_chem":
             return L.load_results(self.validated, t.uploads, self.current("specimen"), s)
         raise KeyError(name)

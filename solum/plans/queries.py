@@ -15,21 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solum.operators import audit as A
+from solum.operators import bundles as B
 from solum.operators import depth_intervals as D
 from solum.operators import file_mapping as M
 from solum.operators import harmonize as H
 from solum.operators import load as L
 from solum.operators import prepare as P
 from solum.operators import quality as Q
+from solum.operators import sample_files as S
 from solum.operators import views as V
 from solum.operators.lines import distinct_lines
-from solum.operators.warehouse import LoadPlan, Warehouse
+from solum.operators.warehouse import LOAD_ORDER, LoadPlan, Warehouse
 from solum.session import run_folder, staged
 from solum.sources.sinks import (
     export_csv,
     read_csv_export,
     write_bundle,
     write_qc_report,
+    write_tables,
 )
 from solum.sources.tables import SurveyTables, table_path
 from solum.streaming.arrivals import (
@@ -207,9 +210,75 @@ def harmonize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.bundle_counts(written, present)
 
 
+def _file_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("sample_files", "sample_file_rows", "sample_file_properties", "procedure_catalog")
+    return [spark.read.parquet(table_path(data_dir, name)) for name in names]
+
+
+def harmonize_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonize files of any column layout, write their bundle tables and return the lab values."""
+    bundle = S.harmonize_files(*_file_tables(spark, data_dir))
+    paths = write_tables(vars(bundle), run_folder(spark, "file-bundles"))
+    return spark.read.parquet(paths["specimen"]).select(
+        "file_id",
+        "row_no",
+        "source_column",
+        "specimen_code",
+        "plot_code",
+        "profile_code",
+        "order_element",
+        "property_phys_chem_id",
+        "procedure_phys_chem_id",
+        "reference_unit",
+        "value",
+    )
+
+
 # ------------------------------------------------------------------ loading
 
 
+def load_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files of any column layout into a new warehouse and locate the stored lab values."""
+    observations = spark.read.parquet(table_path(data_dir, "observation_phys_chem"))
+    plan = S.FileLoad(*_file_tables(spark, data_dir), observations, Warehouse(spark, run_folder(spark, "warehouse")))
+    plan.store(["project", "site", "project_site", "plot", "profile", "element", "specimen", "result_phys_chem"])
+    plan.warehouse.log_rejects(plan.rejects)
+    return S.located_results(plan).withColumnsRenamed({"upload_id": "file_id", "line_no": "row_no"}).select(
+        "specimen_code", "observation_phys_chem_id", "value", "file_id", "row_no", "longitude", "latitude"
+    )
+
+
+def _bundle_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [spark.read.parquet(table_path(data_dir, name)) for name in names]
+
+
+def load_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load finished bundles with their contacts into a new warehouse and return the stored lab values."""
+    sheets = ("bundle_plots", "bundle_elements", "bundle_specimens", "bundle_procedures", "observation_phys_chem")
+    plan = B.BundleLoad(Warehouse(spark, run_folder(spark, "warehouse")), *_bundle_tables(spark, data_dir, *sheets))
+    plan.store([name for name in LOAD_ORDER if not name.startswith("result_desc")])
+    plan.warehouse.log_rejects(plan.rejects)
+    return B.layered_results(plan).withColumnRenamed("upload_id", "bundle_id").select(
+        "specimen_code",
+        "observation_phys_chem_id",
+        "value",
+        "bundle_id",
+        "profile_code",
+        "order_element",
+        "upper_depth",
+        "lower_depth",
+    )
+
+
+def load_bundle_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every descriptor of finished bundles, and log the layer descriptors refused."""
+    plots, elements, terms = _bundle_tables(spark, data_dir, "bundle_plots", "bundle_elements", "descriptor_terms")
+    plan = B.BundleLoad(Warehouse(spark, run_folder(spark, "warehouse")), plots, elements, terms=terms)
+    plan.store(["plot", "profile", "element", "result_desc_plot", "result_desc_profile", "result_desc_element"])
+    plan.warehouse.log_rejects(L.reject_log(plan.descriptor_rejects))
+    return B.stored_descriptors(plan)
+
+
 def load_plan(spark: SparkSession, data_dir: str) -> LoadPlan:
     """A load of ``data_dir`` into a new warehouse; it stores the tables that are asked for."""
     return LoadPlan(_t(spark, data_dir), Warehouse(spark, run_folder(spark, "warehouse")))
@@ -241,7 +310,10 @@ def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored_table(spark, data_dir, "element")
+    """Store the valid layers and log the depths of the others."""
+    plan = load_plan(spark, data_dir)
+    plan.warehouse.log_rejects(L.depth_rejects(plan.depths))
+    return plan.current("element")
 
 
 def load_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +372,11 @@ def load_profile_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_element_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored_table(spark, data_dir, "result_desc_element")
+    """Store the layer descriptors that the vocabulary allows and log the others."""
+    plan = load_plan(spark, data_dir)
+    refused = L.refused_element_descriptors(plan.named_element_descriptors, plan.t.vocabulary)
+    plan.warehouse.log_rejects(L.descriptor_rejects(refused))
+    return plan.current("result_desc_element")
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:

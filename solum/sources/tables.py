@@ -6,7 +6,8 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from solum.schemas import TABLE_SCHEMAS
 
@@ -21,14 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A declared schema keeps every raw cell as text and lets the scan prune
     columns and push filters without inferring anything from the files. Sample
-    files may hold further text columns: lab properties beyond the usual ones.
+    files may hold further columns: lab properties beyond the usual ones, as text
+    or as numbers, which become text.
     """
     path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
-    if name == "soil_samples":
-        stored = spark.read.parquet(path).schema
-        others = [f for f in stored if f.name not in schema.fieldNames() and f.dataType == StringType()]
-        schema = StructType([*schema, *others])
-    return spark.read.schema(schema).parquet(path)
+    if name != "soil_samples":
+        return spark.read.schema(schema).parquet(path)
+    measured = (StringType, NumericType)
+    others = [f for f in spark.read.parquet(path).schema if f.name not in schema.fieldNames() and isinstance(f.dataType, measured)]
+    table = spark.read.schema(StructType([*schema, *others])).parquet(path)
+    return table.withColumns({f.name: F.col(f"`{f.name}`").cast("string") for f in others}) if others else table
 
 
 @dataclass
