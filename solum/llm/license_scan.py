@@ -100,6 +100,9 @@ class Wordings:
         short = {w for name, text in rows for w in text_words(text) if len(w) <= SHORT_WORD}
         marks = word_hashes(*one_text(" ".join(sorted(short))), SEPARATORS)[0]
         self.long = ~np.isin(self.vocabulary, marks)
+        names = [word_hashes(*one_text(name), SEPARATORS)[0] for name in self.names]
+        #: words that a wording shares with its licence's name, such as ``mit`` or the version: a notice must hold them
+        self.telling = [set(self.numbers(name).tolist()) & set(own.tolist()) for name, own in zip(names, self.words, strict=True)]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Vocabulary number of every word, -1 for unknown ones."""
@@ -146,7 +149,8 @@ def notices(wordings: Wordings, data: np.ndarray, offsets: np.ndarray) -> list[t
             begin = int(per_text[i]) + window * size
             own = numbers[begin : min(begin + size + notice_width(size), int(per_text[i + 1]))].tolist()
             run = closest_run(align(own, wording), notice_width(size))
-            if len(run) >= wordings.least_coverage * size:
+            matched = {wording[place] for _, place in run}
+            if len(run) >= wordings.least_coverage * size and wordings.telling[k] <= matched:
                 first, end = (begin + run[0][0] - int(per_text[i]), begin + run[-1][0] + 1 - int(per_text[i]))
                 found[i].append((-len(run), -len(run) / size, k, first, end))
     rows = []
@@ -170,7 +174,8 @@ def scan_licenses(
 
     ``wordings`` are ``(license, text)`` pairs, a short list that is sent to all
     tasks. A notice counts when at least ``least_coverage`` of a wording's words
-    match in order and close together; A-Z equal a-z and punctuation is ignored.
+    match in order and close together, and among them all that also stand in the
+    licence's name; A-Z equal a-z and punctuation is ignored.
     A document gets a row for each notice, and none if it has no notice or its
     text is null or empty. Repeated rows are scanned each.
     """

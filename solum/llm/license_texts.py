@@ -32,6 +32,24 @@ LICENSES = {
         General Public License as published by the Free Software Foundation; either version 2 of the License, or
         (at your option) any later version.""",
     ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the
+        License, or (at your option) any later version.""",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This library is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation, either version 3 of the
+        License, or (at your option) any later version.""",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+        License, or (at your option) any later version.""",
+    ],
     "BSD": [
         "Released under the BSD License.",
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided
