@@ -13,10 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 64  # bytes from which two words can share their polynomial hash by construction
 BLOCK_TEXTS = 2048
 
 SPACES = np.zeros(256, dtype=bool)
@@ -43,13 +45,14 @@ def byte_values(seed: int, fold_case: bool = False) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64, kept between calls."""
+    """``base**0 .. base**(n-1)`` modulo 2**64; those for a usual block are kept between calls."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        steps = np.full(size, base, dtype=np.uint64)
+        steps = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
+        have = np.multiply.accumulate(steps)
+        if len(have) <= BLOCK_BYTES + 1:
+            _powers[base] = have
     return have[:n]
 
 
@@ -115,7 +118,11 @@ def word_hashes(
     """64-bit hashes of the words of every text and word offsets; A-Z equal a-z."""
     start, end, per_text = words(data, offsets, separators)
     prefix = prefix_hashes(data, byte_values(1, fold_case))
-    return mix(substring_hashes(prefix, start, end)), per_text
+    hashes = mix(substring_hashes(prefix, start, end))
+    for i in np.flatnonzero(end - start >= LONG_WORD):
+        word = data[start[i] : end[i]].tobytes()
+        hashes[i] = xxh3_64_intdigest(word.lower() if fold_case else word)
+    return hashes, per_text
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> Iterator[np.ndarray]:
