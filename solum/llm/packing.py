@@ -13,8 +13,6 @@ import base64
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,108 +20,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
+from solum.llm.chunks import ChunkCache, token_ids
 from solum.llm.staging import staged, texts
-from solum.llm.texthash import byte_values, mix, prefix_hashes, substring_hashes, text_blocks
+from solum.llm.texthash import text_blocks
 from solum.operators.lines import dense_index_within
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 SLOTS = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
 
-KEPT_CHUNKS = 2_000_000
-
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where a text may be cut so that byte-level BPE gives the same ids for the parts.
+END_OF_TEXT = "<|endoftext|>"
 
-    The tokenizer never joins a visible character with white space after it, so
-    a cut before an ASCII space, tab or line break is safe if a visible
-    character precedes it. Characters that may be white space in Unicode, or
-    control characters, do not count as visible.
-    """
-    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    if not len(data):
-        return np.zeros(0, dtype=np.int64)
-    before = np.concatenate(([0], data[:-1]))
-    second = np.concatenate(([0, 0], data[:-2]))[: len(data)]
-    third = np.concatenate(([0, 0, 0], data[:-3]))[: len(data)]
-    visible = (before > 0x20) & (before != 0x7F) & ~((second == 0xC2) & (before <= 0xA0) & (before >= 0x80))
-    visible &= ~((third >= 0xE1) & (third <= 0xE3) & (before >= 0x80))
-    cut = space & visible
-    cut[offsets[:-1][np.diff(offsets) > 0]] = True
-    return np.flatnonzero(cut)
-
-
-def ragged(flat: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The slices ``flat[at[i]:at[i] + sizes[i]]`` joined."""
-    ends = np.cumsum(sizes)
-    return flat[np.repeat(at - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
-
-
-class ChunkTokenizer:
-    """Token ids of many texts, encoding each distinct chunk once.
-
-    ``ranks`` holds a vocabulary as lines of a base64 token and its id. Ids of
-    chunks seen before are kept as one array, sorted by chunk hash, until it
-    holds ``KEPT_CHUNKS`` chunks.
-    """
 
-    def __init__(self, ranks: bytes):
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-        self.encode = encoding.encode_ordinary
-        self.values = byte_values(3)
-        self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.flat = np.zeros(0, np.uint32)
-        self.recent: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def keep(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
-        """Remember new chunks; they are merged in once they are a good part of all."""
-        if len(self.keys) >= KEPT_CHUNKS:
-            return
-        self.recent.append((keys, sizes, ids))
-        if sum(len(r[0]) for r in self.recent) * 4 > len(self.keys):
-            all_sizes = np.concatenate([r[1] for r in self.recent])
-            at = np.cumsum(all_sizes) - all_sizes + len(self.flat)
-            self.keys, first = np.unique(np.concatenate([self.keys, *(r[0] for r in self.recent)]), return_index=True)
-            self.at = np.concatenate([self.at, at])[first]
-            self.sizes = np.concatenate([self.sizes, all_sizes.astype(np.int32)])[first]
-            self.flat = np.concatenate([self.flat, *(r[2] for r in self.recent)])
-            self.recent = []
-
-    def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a block of texts, and the id offsets of every text."""
-        start = chunk_starts(data, offsets)
-        end = np.append(start[1:], len(data))
-        hashes = mix(substring_hashes(prefix_hashes(data, self.values), start, end))
-        keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        found = np.searchsorted(self.keys, keys)
-        known = np.zeros(len(keys), dtype=bool)
-        inside = found < len(self.keys)
-        known[inside] = self.keys[found[inside]] == keys[inside]
-        found, new = found[known], np.flatnonzero(~known)
-        raw, encoded = data.tobytes(), []
-        for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True):
-            encoded.append(self.encode(raw[a:b].decode()))
-        new_sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        new_ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=int(new_sizes.sum()))
-        flat = np.concatenate([ragged(self.flat, self.at[found], self.sizes[found].astype(np.int64)), new_ids])
-        order, sizes = np.concatenate([np.flatnonzero(known), new]), np.zeros(len(keys), dtype=np.int64)
-        sizes[known], sizes[new] = self.sizes[found], new_sizes
-        at = np.zeros(len(keys), dtype=np.int64)
-        at[order] = np.cumsum(sizes[order]) - sizes[order]
-        self.keep(keys[new], new_sizes, new_ids)
-        lengths = sizes[place]
-        per_text = np.concatenate(([0], np.cumsum(lengths)))[np.searchsorted(start, offsets)]
-        return ragged(flat, at[place], lengths), per_text
-
-
-@lru_cache(maxsize=1)
-def worker_tokenizer(ranks: bytes) -> ChunkTokenizer:
-    """One tokenizer per worker process, built once."""
-    return ChunkTokenizer(ranks)
+def chunk_encoder(ranks: bytes) -> ChunkCache:
+    """Ids of text chunks in a byte-level vocabulary, given as lines of a base64 token and its id.
+
+    The string that names the vocabulary's special token gets that token's id,
+    the one after all others.
+    """
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    special = {END_OF_TEXT: len(merges)}
+    encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
+    return ChunkCache(lambda chunk: encoding.encode(chunk, allowed_special="all"))
 
 
 def tokenized_pieces(
@@ -132,17 +53,17 @@ def tokenized_pieces(
     """Tokenise every document, append ``end_id``, and cut it every ``capacity`` ids.
 
     One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens``. A null
-    or empty text has ``end_id`` as its only id. Strings that look like special
-    tokens are ordinary text.
+    or empty text has ``end_id`` as its only id. The string of the vocabulary's
+    special token becomes that token.
     """
     with open(tokenizer_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, end = worker_tokenizer(ranks.value), np.array([end_id], dtype=np.uint32)
+        chunks, end = chunk_encoder(ranks.value), np.array([end_id], dtype=np.uint32)
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
-                ids, per_text = chunks.ids(data, offsets)
+                ids, per_text = token_ids(chunks, data, offsets)
                 rows = []
                 for i in range(len(offsets) - 1):
                     own = np.concatenate((ids[per_text[i] : per_text[i + 1]], end)).astype("<u4")

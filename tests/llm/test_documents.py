@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from solum.llm import decontaminate, language_id, license_scan, license_texts, packing, quality, seed_urls, url_filter, warc
+from solum.llm.texthash import word_hashes
 
 ENGLISH = "the weather was fine and we walked along the river with our friends until it was dark "
 GERMAN = "das Wetter war schön und wir gingen mit unseren Freunden am Fluss entlang bis es dunkel war "
@@ -125,12 +126,42 @@ def test_short_benchmark_items_are_found(documents, spark):
     assert {(r.doc_id, r.item_id, r.matched_words) for r in got if r.item_id == r.doc_id % 100} == expected
 
 
+def thue_morse_words():
+    """Two words of 1,024 letters, one with a and b swapped, that share many simple polynomial hashes."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    return [word, word.translate(str.maketrans("ab", "ba"))]
+
+
+def test_long_words_with_equal_polynomials_have_different_hashes():
+    data = np.frombuffer(" ".join(thue_morse_words()).encode(), dtype=np.uint8)
+    assert len(set(word_hashes(data, np.array([0, len(data)]))[0].tolist())) == 2
+
+
+def test_licences_are_told_apart_by_name(documents):
+    affero = "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published"
+    texts = {
+        "Licensed under the MIT License.": ["MIT"],
+        "Licensed under the Foo License.": [],
+        "Released under the Open Government License.": [],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        f"This program is free software: {affero} by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.": ["AGPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+    }
+    found = license_scan.scan_licenses(documents(list(enumerate(texts))), license_texts.license_rows()).collect()
+    assert {i: [r.license for r in found if r.doc_id == i] for i in range(len(texts))} == dict(enumerate(texts.values()))
+
+
 def test_packing_keeps_every_id_once(documents, ranks):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(ranks.replace("tiktoken", "json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", " ", "a\x01 b", "  two  spaces ", "née\u00a0 été\n\n\tà", "<|endoftext|> z", "x" * 900, ENGLISH * 30]
+    twins = thue_morse_words()
+    texts = [None, "", " ", "a\x01 b", "  two  spaces ", "née\u00a0 été\n\n\tà", "<|endoftext|> z", "a<|endoftext|>b <|endoftext|>", "x" * 900, *twins, ENGLISH * 30]
     texts += [ENGLISH[: 7 * i] for i in range(1, 12)]
     rows = list(enumerate(texts))
     got = packing.pack_documents(documents(rows), ranks, capacity=64).collect()
