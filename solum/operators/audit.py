@@ -16,7 +16,7 @@ from solum.operators.lines import (
     upload_order,
 )
 from solum.operators.load import depth_reason
-from solum.operators.prepare import measured_lines, property_cells, resolve_mapping
+from solum.operators.prepare import mapped_columns, measured_lines, property_cells, resolve_mapping
 from solum.schemas import SOIL_SAMPLES
 
 
@@ -103,9 +103,8 @@ def resent_uploads(samples: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def detection_limit_cells(samples: DataFrame, mapping: DataFrame) -> DataFrame:
     """Cells reported below a detection limit (``<...``), per upload and mapped column."""
-    mapped = mapping.select("upload_id", F.col("source_column").alias("soil_property")).dropDuplicates()
     cells = property_cells(measured_lines(samples)).join(
-        mapped, ["upload_id", "soil_property"], "left_semi"
+        mapped_columns(mapping), ["upload_id", "soil_property"], "left_semi"
     )
     below = F.coalesce(trim_spaces("raw_value").startswith("<"), F.lit(False))
     return (

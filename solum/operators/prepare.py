@@ -22,6 +22,7 @@ from solum.operators.lines import (
     upload_order,
 )
 from solum.schemas import property_columns
+from solum.session import staged
 
 CATALOG_REQUIRED = [
     "property_phys_chem_id",
@@ -81,13 +82,16 @@ def measured_lines(samples: DataFrame) -> DataFrame:
     return distinct_lines(samples.select(*LINE_KEY, *property_columns(samples)))
 
 
+def mapped_columns(mapping: DataFrame) -> DataFrame:
+    """The lab columns of each upload, stored, so that Spark can split an upload with very many cells in a join."""
+    columns = mapping.select("upload_id", F.col("source_column").alias("soil_property")).distinct()
+    return staged(columns, "mapped-columns")
+
+
 def parse_lab_values(samples: DataFrame, mapping: DataFrame) -> DataFrame:
     """Raw text and parsed number of every mapped, non-null lab cell."""
-    mapped = mapping.select(
-        "upload_id", F.col("source_column").alias("soil_property")
-    ).dropDuplicates()
     cells = property_cells(measured_lines(samples))
-    return cells.join(mapped, ["upload_id", "soil_property"], "left_semi").select(
+    return cells.join(mapped_columns(mapping), ["upload_id", "soil_property"], "left_semi").select(
         *LINE_KEY, "soil_property", "raw_value", num("raw_value").alias("value")
     )
 

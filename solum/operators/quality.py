@@ -21,8 +21,9 @@ from solum.functions import (
     trim_ws,
 )
 from solum.operators.lines import distinct_lines, join_null_safe
-from solum.operators.prepare import converted_cells, property_cells, resolve_mapping
+from solum.operators.prepare import converted_cells, mapped_columns, property_cells, resolve_mapping
 from solum.schemas import property_columns
+from solum.session import staged
 
 ID4 = ["upload_id", "line_no", "texid", "lon", "lat"]
 BASE = [*ID4, "top", "bottom"]
@@ -90,10 +91,8 @@ def non_numeric_properties(
     samples: DataFrame, mapping: DataFrame, distinct_input: bool = False
 ) -> DataFrame:
     """Every non-blank, non-numeric cell of a column its upload maps."""
-    mapped = mapping.select(
-        "upload_id", F.col("source_column").alias("soil_property")
-    ).dropDuplicates()
     cells = property_cells(samples, ["texid", "lon", "lat"]).filter(_unparsed("raw_value"))
+    mapped = mapped_columns(mapping)
     flagged = cells.join(mapped, ["upload_id", "soil_property"], "left_semi")
     out = flagged.select(*ID4, "soil_property", F.col("raw_value").alias("value"))
     return out if distinct_input else out.distinct()
@@ -104,9 +103,9 @@ def duplicate_sample_ids(samples: DataFrame, distinct_input: bool = False) -> Da
     lines = _once(samples.select(*BASE), distinct_input).withColumn("_id", trim_ws("texid"))
     ids = lines.filter(non_blank("_id"))
     repeated = ids.groupBy("upload_id", "_id").count().filter(F.col("count") > 1)
-    return ids.join(repeated.select("upload_id", "_id"), ["upload_id", "_id"], "left_semi").select(
-        *BASE
-    )
+    # stored, so that Spark can split an id held by very many lines
+    repeated = staged(repeated.select("upload_id", "_id"), "repeated-ids")
+    return ids.join(repeated, ["upload_id", "_id"], "left_semi").select(*BASE)
 
 
 def missing_coords(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
