@@ -74,9 +74,11 @@ class ChunkCache:
         return results
 
 
-def token_ids(cache: ChunkCache, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a block of texts, and the id offsets of every text."""
-    starts = chunk_starts(data, offsets)
+def token_ids(
+    cache: ChunkCache, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a block of texts, cut at ``starts`` or else before words, and the id offsets of every text."""
+    starts = chunk_starts(data, offsets) if starts is None else starts
     chunks, place = distinct_chunks(data, starts)
     encoded = cache.get(chunks)
     sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))

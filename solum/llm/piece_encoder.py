@@ -54,10 +54,33 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.lengths = [len(piece) for piece in self.pieces]
         self.shorter = {i: self.next_shorter(piece) for piece, i in self.ids.items()}
+        self.joined = self.joined_bytes()
         self.widest = max(map(len, self.ids))
         self.apart: dict[int, bool] = {}
         self.cache = ChunkCache(self.encode)
 
+    def joined_bytes(self) -> np.ndarray:
+        """Which bytes follow which within a piece, with its white space written either way."""
+        joined = np.zeros((256, 256), dtype=bool)
+        for piece in self.ids:
+            for form in (piece.encode(), piece.replace(SPACE, " ").encode()):
+                joined[list(form[:-1]), list(form[1:])] = True
+        mark = SPACE.encode()
+        joined[0x20, mark[0]] = joined[mark[-1], 0x20] = True
+        return joined
+
+    def apart_before(self, data: np.ndarray) -> np.ndarray:
+        """Marks each character that no piece joins with the one before it, so that a text may be cut there."""
+        apart = np.zeros(len(data), dtype=bool)
+        apart[1:] = ~self.joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80)
+        return apart
+
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where texts may be cut so that the parts have the same ids."""
+        cut = self.apart_before(data)
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(cut)
+
     def next_shorter(self, piece: str) -> int:
         """The longest piece that begins ``piece`` without being all of it, or -1."""
         return next((self.ids[piece[:k]] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.ids), -1)
@@ -157,7 +180,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
         encoder = worker_encoder(model.value)
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
-                ids, per_text = token_ids(encoder.cache, data, offsets)
+                ids, per_text = token_ids(encoder.cache, data, offsets, encoder.starts(data, offsets))
                 ids = np.insert(ids, per_text[1:], encoder.end_id).astype(np.int32)
                 per_text = (per_text + np.arange(len(per_text))).astype(np.int32)
                 doc_ids = batch.column("doc_id").slice(first, len(per_text) - 1)

@@ -11,6 +11,7 @@ import base64
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from solum.llm.staging import staged, texts
 from solum.llm.texthash import text_blocks
 
 BLOCK_BYTES = 4 << 20
+LETTERS, MARKS = (np.isin(np.arange(256), list(chars)) for chars in (ascii_letters.encode(), b".,;:!?"))
 
 ALIGNED = (
     "doc_id long, block long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -131,7 +133,7 @@ class ChunkAligner:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
         self.a = Tokens(encoding.encode_ordinary, sorted(merges, key=merges.__getitem__))
-        encoder = PieceEncoder(model)
+        self.pieces = encoder = PieceEncoder(model)
         tokens = [piece.replace(SPACE, " ").encode() for piece in encoder.pieces]
         for value, piece in enumerate(encoder.bytes):
             tokens[piece] = bytes([value])
@@ -139,6 +141,13 @@ class ChunkAligner:
         size = max(len(merges), len(tokens))
         self.names = {mark: np.array([f"{i}{mark}" for i in range(size)], dtype=object) for mark in ",|;"}
 
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where both tokenizers cut: before words, and between a letter and a punctuation mark that no piece joins."""
+        marks = self.pieces.apart_before(data)
+        marks[1:] &= LETTERS[data[:-1]] & MARKS[data[1:]]
+        marks[chunk_starts(data, offsets)] = True
+        return np.flatnonzero(marks)
+
     def texts_of_groups(self, groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """One string per token, in the order of groups, with the mark that follows it in ``a,a|b;``."""
         a0, a1, b0, b1 = groups.T
@@ -152,7 +161,7 @@ class ChunkAligner:
 
     def block(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
         """The columns of ``ALIGNED`` after the first two, for a block of texts."""
-        starts = chunk_starts(data, offsets)
+        starts = self.starts(data, offsets)
         chunks, place = distinct_chunks(data, starts)
         joined, sizes = np.frombuffer(b"".join(chunks), dtype=np.uint8), np.array(list(map(len, chunks)), dtype=np.int64)
         (ids_a, same_a), (ids_b, same_b) = (side.ids(chunks, joined, sizes) for side in (self.a, self.b))
