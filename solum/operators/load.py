@@ -198,14 +198,16 @@ def load_plots(lines: DataFrame, uploads: DataFrame, stored: DataFrame | None =
     return insert_absent(rows, stored, ["plot_code"])
 
 
+def profile_lines(lines: DataFrame, plots: DataFrame) -> DataFrame:
+    """Plot lines that can place a profile: with a profile code and a stored plot."""
+    return lines.filter(F.col("profile_code").isNotNull()).join(plots.select("plot_code"), "plot_code", "left_semi")
+
+
 def load_profiles(
     lines: DataFrame, uploads: DataFrame, plots: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
     """One new profile per code, under the plot of its first line with a stored plot."""
-    candidates = lines.filter(F.col("profile_code").isNotNull()).join(
-        plots.select("plot_code"), "plot_code", "left_semi"
-    )
-    first = first_in_upload_order(candidates, ["profile_code"], ["plot_code"], uploads)
+    first = first_in_upload_order(profile_lines(lines, plots), ["profile_code"], ["plot_code"], uploads)
     return insert_absent(
         first.select("profile_code", "plot_code", "upload_id"), stored, ["profile_code"]
     )
@@ -270,6 +272,14 @@ def beside_stored_layers(elements: DataFrame, stored: DataFrame | None) -> DataF
     )
 
 
+def layer_lines(elements: DataFrame, profiles: DataFrame, max_depth: float = MAX_DEPTH) -> DataFrame:
+    """Derived elements that can be stored: with valid depths and a stored profile."""
+    valid = elements.filter(
+        depth_reason(F.col("upper_depth"), F.col("lower_depth"), max_depth).isNull()
+    ).withColumn("profile_code", trim_ws("profile_code"))
+    return valid.join(profiles.select("profile_code"), "profile_code", "left_semi")
+
+
 def load_elements(
     elements: DataFrame,
     uploads: DataFrame,
@@ -282,12 +292,8 @@ def load_elements(
     ``elements`` is the output of ``derive_elements``; the depth rules are
     applied to its parsed depths, so no second pass over the lines is needed.
     """
-    valid = elements.filter(
-        depth_reason(F.col("upper_depth"), F.col("lower_depth"), max_depth).isNull()
-    ).withColumn("profile_code", trim_ws("profile_code"))
-    under = valid.join(profiles.select("profile_code"), "profile_code", "left_semi")
     first = first_in_upload_order(
-        under,
+        layer_lines(elements, profiles, max_depth),
         ["profile_code", "order_element"],
         ["upper_depth", "lower_depth", "element_type"],
         uploads,
@@ -304,28 +310,31 @@ def load_elements(
     return insert_absent(rows, stored, ["profile_code", "order_element"])
 
 
-def load_specimens(
-    elements: DataFrame,
-    uploads: DataFrame,
-    stored_elements: DataFrame,
-    stored: DataFrame | None = None,
-) -> DataFrame:
-    """One new specimen per trimmed sample code whose layer was stored."""
+def specimen_lines(elements: DataFrame, stored_elements: DataFrame) -> DataFrame:
+    """Lines that can name a specimen: with a sample code and a stored layer."""
     lines = elements.select(
         *LINE_KEY,
         trim_ws("element_code").alias("specimen_code"),
         trim_ws("profile_code").alias("profile_code"),
         "order_element",
     ).filter(non_blank("specimen_code"))
-    placed = lines.join(
+    return lines.join(
         stored_elements.select("profile_code", "order_element"),
         ["profile_code", "order_element"],
         "left_semi",
     )
+
+
+def load_specimens(
+    elements: DataFrame,
+    uploads: DataFrame,
+    stored_elements: DataFrame,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """One new specimen per trimmed sample code whose layer was stored."""
     orgs = uploads.select("upload_id", null_if_blank("organization").alias("organization"))
-    first = first_in_upload_order(
-        placed, ["specimen_code"], ["profile_code", "order_element"], uploads
-    )
+    placed = specimen_lines(elements, stored_elements)
+    first = first_in_upload_order(placed, ["specimen_code"], ["profile_code", "order_element"], uploads)
     rows = first.join(orgs, "upload_id", "left").select(
         "specimen_code", "profile_code", "order_element", "organization", "upload_id", "line_no"
     )
@@ -381,6 +390,11 @@ def match_observations(cells: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def result_lines(validated: DataFrame, specimens: DataFrame) -> DataFrame:
+    """Lab values that can be stored: within bounds and of a stored specimen."""
+    return validated.filter(F.col("status") == "valid").join(specimens.select("specimen_code"), "specimen_code", "left_semi")
+
+
 def load_results(
     validated: DataFrame,
     uploads: DataFrame,
@@ -388,9 +402,7 @@ def load_results(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """One new result per (specimen, observation), first line and column winning."""
-    valid = validated.filter(F.col("status") == "valid").join(
-        specimens.select("specimen_code"), "specimen_code", "left_semi"
-    )
+    valid = result_lines(validated, specimens)
     if "column_position" not in valid.columns:
         valid = valid.withColumn("column_position", property_position("soil_property"))
     first = first_in_upload_order(

@@ -267,11 +267,18 @@ class LoadPlan:
         raise KeyError(name)
 
     @property
-    def rejects(self) -> DataFrame:
+    def line_rejects(self) -> DataFrame:
+        """Refused depths, coordinates and lab values of sample lines."""
         return L.reject_log(
             L.depth_rejects(self.depths),
             L.coordinate_rejects(self.t.samples),
             L.result_rejects(self.validated),
+        )
+
+    @property
+    def rejects(self) -> DataFrame:
+        return L.reject_log(
+            self.line_rejects,
             L.descriptor_rejects(
                 L.refused_element_descriptors(self.named_element_descriptors, self.t.vocabulary)
             ),

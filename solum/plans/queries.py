@@ -20,9 +20,11 @@ from solum.operators import depth_intervals as D
 from solum.operators import file_mapping as M
 from solum.operators import harmonize as H
 from solum.operators import load as L
+from solum.operators import outcomes as O
 from solum.operators import prepare as P
 from solum.operators import quality as Q
 from solum.operators import sample_files as S
+from solum.operators import trends as T
 from solum.operators import views as V
 from solum.operators.lines import distinct_lines
 from solum.operators.warehouse import LOAD_ORDER, LoadPlan, Warehouse
@@ -35,6 +37,7 @@ from solum.sources.sinks import (
     write_tables,
 )
 from solum.sources.tables import SurveyTables, table_path
+from solum.streaming.landing import load_stream
 from solum.streaming.arrivals import (
     read_sample_stream,
     run_plot_registry,
@@ -556,6 +559,16 @@ def unresolved_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unresolved_units(t.samples, t.mapping, t.catalog)
 
 
+def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload and table: rows added, keys that were stored before, and items refused."""
+    return O.upload_outcomes(load_plan(spark, data_dir))
+
+
+def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change of each topsoil property at every site sampled on several dates."""
+    return T.site_trends(_stored(spark, data_dir))
+
+
 # ------------------------------------------------------------------ streams
 
 # A pattern, since a stream takes a table stored as one file only that way; it fits a folder too.
@@ -582,3 +595,9 @@ def stream_upload_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, stream, t.uploads, os.path.join(folder, "updates"), os.path.join(folder, "checkpoint")
     )
     return staged(arrivals, "upload-arrivals-table")
+
+
+def stream_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in sample lines as a stream, load them, and return the stored lab values."""
+    stream = read_sample_stream(spark, f"{data_dir}/{SAMPLE_FILES}")
+    return load_stream(stream, _t(spark, data_dir), run_folder(spark, "stream-load")).read("result_phys_chem")

@@ -14,7 +14,7 @@ from solum.operators import quality as Q
 from solum.operators.layout import Settings, SettingsError, detect_roles, map_columns, to_survey
 from solum.operators.warehouse import Warehouse
 from solum.schemas import OBSERVATION_PHYS_CHEM, PROCEDURE_CATALOG, PROPERTY_MAPPING
-from solum.sources.files import scan_catalog, scan_samples
+from solum.sources.files import REQUIRED_CATALOG_COLUMNS, read_catalogs, scan_catalog, scan_samples, without_placeholders
 
 EDGE_CSV = """sample_id,lon,lat,top,bottom,date,profile_code,plot_code,ph,soc,clay
 A1,10.5,45.1,0,20,2020,PR1,PL1,"6,5",1.2,250
@@ -161,3 +161,30 @@ def test_any_property_of_a_file_without_codes_is_stored(spark, scratch):
     got = {(r.specimen_code, r.observation_phys_chem_id): r.value for r in warehouse.read("result_phys_chem").collect()}
     assert got == {("A1", 1): 1.3, ("A2", 1): 1.4, ("B1", 1): 1.5, ("A1", 2): 5.0, ("A2", 2): 6.0, ("B1", 2): 7.0}
     assert warehouse.read("plot").count() == 2
+
+
+def test_catalogs_of_mixed_encodings(spark, scratch):
+    header = "definition;soil_property;property_phys_chem_id;procedure_phys_chem_id;unit_of_measure_id;;\n\n"
+    other = "unit_of_measure_id;procedure_phys_chem_id;property_phys_chem_id;definition\r\n"
+    texts = {
+        "lab=1/a.txt": (header + 'Méthode "A";a; p ;NA;%;;\n"B; ""été""\nsuite";b;p;q\n;;;\n').encode("latin-1"),
+        "lab=2/b.txt": ("\ufeff" + other + "g/kg;q;p;Méthode Ω\r\n").encode(),
+    }
+    for name, content in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)))
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(content)
+    columns = ["lab", "catalog_line", "definition", "soil_property", *REQUIRED_CATALOG_COLUMNS[:3]]
+    rows = without_placeholders(read_catalogs(spark, scratch)).select(columns).collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, 1, 'Méthode "A"', "a", "p", None, "%"),
+        (1, 2, 'B; "été"\nsuite', "b", "p", "q", None),
+        (2, 1, "Méthode Ω", None, "p", "q", "g/kg"),
+    ]
+
+
+def test_catalog_without_units_is_refused(spark, scratch):
+    with open(os.path.join(scratch, "c.csv"), "w") as fh:
+        fh.write("definition;property_phys_chem_id;procedure_phys_chem_id\nA;p;q\n")
+    with pytest.raises(Exception, match="lacks unit_of_measure_id"):
+        read_catalogs(spark, scratch).collect()

@@ -13,6 +13,7 @@ from solum.streaming.arrivals import (
     run_plot_registry,
     run_upload_arrivals,
 )
+from solum.streaming.landing import load_stream
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,22 @@ def test_streams_read_a_table_stored_as_a_file_or_as_a_folder(spark, data_root,
     for query in (queries.stream_plot_registry, queries.stream_upload_arrivals):
         rows = [sorted(map(str, query(spark, folder).collect())) for folder in (one, parts)]
         assert rows[0] and rows[0] == rows[1]
+
+
+def test_streamed_load_equals_one_load(spark, tables, data_root, scratch):
+    def load(spark, stream, uploads, sink, checkpoint):
+        return load_stream(stream, tables, sink)
+
+    warehouse = stream_in_two_runs(spark, tables, scratch, load)
+    want = q.load_results(spark, os.path.join(data_root, "sf0.001"))
+    got = warehouse.read("result_phys_chem").select(want.columns)
+    assert want.count() > 0 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    stages = {r.stage for r in warehouse.read("rejects").select("stage").distinct().collect()}
+    assert stages == {"plot", "element", "result"}
+
+    # a batch that is replayed lands its lines again and changes nothing
+    incoming = read_sample_stream(spark, os.path.join(scratch, "incoming", "part=1"))
+    sink = os.path.join(scratch, "sink")
+    os.rename(os.path.join(sink, "checkpoint"), os.path.join(sink, "earlier-checkpoint"))
+    replayed = load_stream(incoming, tables, sink).read("result_phys_chem").select(want.columns)
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, want.collect()))
