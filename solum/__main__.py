@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
         lines = distinct_lines(t.samples.drop("field_notes")).checkpoint(eager=True)
         paths = write_qc_report(run_checks(lines, t.mapping, t.catalog, distinct_input=True), out)
         written = {k: spark.read.parquet(p) for k, p in paths.items()}
-        qc_summary(written, lines.select("upload_id").distinct()).write.parquet(
+        qc_summary(written, lines).write.parquet(
             os.path.join(out, "summary")
         )
     elif opts.job == "bundle":

@@ -19,6 +19,7 @@ from solum.functions import (
     num,
     raw_when_unparsed,
     trim_ws,
+    valid_coordinates,
 )
 from solum.operators.lines import distinct_lines, join_null_safe
 from solum.operators.prepare import converted_cells, mapped_columns, property_cells, resolve_mapping
@@ -50,6 +51,19 @@ def _unparsed(c: str):
     return non_blank(c) & num(c).isNull()
 
 
+# What each check of single lines flags; checks of cells and of groups of lines have functions of their own.
+LINE_CHECKS = {
+    "non_numeric_coords_df": lambda: _unparsed("lon") | _unparsed("lat"),
+    "non_numeric_depth_df": lambda: _unparsed("top") | _unparsed("bottom"),
+    "missing_coords_df": lambda: ~valid_coordinates("lon", "lat"),
+    "missing_depth_df": lambda: num("top").isNull() | num("bottom").isNull(),
+    "bad_depth_df": lambda: F.coalesce(num("bottom") <= num("top"), F.lit(False)),
+    "invalid_dates_df": lambda: invalid_date("sampling_date"),
+    "invalid_profile_code_df": lambda: ~ends_in_digit("profile_code"),
+    "invalid_plot_code_df": lambda: ~ends_in_digit("plot_code"),
+}
+
+
 def _once(df: DataFrame, distinct_input: bool) -> DataFrame:
     """Drop repeated deliveries unless the caller passes lines already distinct."""
     return df if distinct_input else distinct_lines(df)
@@ -59,7 +73,7 @@ def non_numeric_coords(samples: DataFrame, distinct_input: bool = False) -> Data
     """Lines whose non-blank longitude or latitude is not a number."""
     bad_lon, bad_lat = _unparsed("lon"), _unparsed("lat")
     return _once(
-        samples.filter(bad_lon | bad_lat).select(
+        samples.filter(LINE_CHECKS["non_numeric_coords_df"]()).select(
             *BASE,
             F.concat_ws(
                 "; ",
@@ -75,7 +89,7 @@ def non_numeric_depths(samples: DataFrame, distinct_input: bool = False) -> Data
     """Lines whose non-blank top or bottom depth is not a number."""
     bad_top, bad_bottom = _unparsed("top"), _unparsed("bottom")
     return _once(
-        samples.filter(bad_top | bad_bottom).select(
+        samples.filter(LINE_CHECKS["non_numeric_depth_df"]()).select(
             *BASE,
             F.concat_ws(
                 "; ",
@@ -115,7 +129,7 @@ def missing_coords(samples: DataFrame, distinct_input: bool = False) -> DataFram
     far_x = F.coalesce(F.abs(x) > 180, F.lit(False))
     far_y = F.coalesce(F.abs(y) > 90, F.lit(False))
     return _once(
-        samples.filter(miss_x | miss_y | far_x | far_y).select(
+        samples.filter(LINE_CHECKS["missing_coords_df"]()).select(
             *BASE,
             F.concat_ws(
                 ";",
@@ -132,7 +146,7 @@ def missing_coords(samples: DataFrame, distinct_input: bool = False) -> DataFram
 def missing_depths(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose top or bottom depth is missing after parsing."""
     return _once(
-        samples.filter(num("top").isNull() | num("bottom").isNull()).select(*BASE),
+        samples.filter(LINE_CHECKS["missing_depth_df"]()).select(*BASE),
         distinct_input,
     )
 
@@ -140,7 +154,7 @@ def missing_depths(samples: DataFrame, distinct_input: bool = False) -> DataFram
 def bad_depth_order(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose parsed bottom is not below the parsed top."""
     return _once(
-        samples.filter(F.coalesce(num("bottom") <= num("top"), F.lit(False))).select(*BASE),
+        samples.filter(LINE_CHECKS["bad_depth_df"]()).select(*BASE),
         distinct_input,
     )
 
@@ -148,24 +162,23 @@ def bad_depth_order(samples: DataFrame, distinct_input: bool = False) -> DataFra
 def invalid_dates(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
     """Lines whose non-blank date is neither a year nor a real ISO date."""
     return _once(
-        samples.filter(invalid_date("sampling_date")).select(
+        samples.filter(LINE_CHECKS["invalid_dates_df"]()).select(
             *ID4, F.col("sampling_date").alias("date_value")
         ),
         distinct_input,
     )
 
 
-def invalid_codes(samples: DataFrame, code: str, distinct_input: bool = False) -> DataFrame:
-    """Lines whose raw code is null or does not end in a digit."""
-    return _once(samples.filter(~ends_in_digit(code)).select(*ID4, code), distinct_input)
-
-
 def invalid_profile_codes(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
-    return invalid_codes(samples, "profile_code", distinct_input)
+    """Lines whose raw profile code is null or does not end in a digit."""
+    flagged = samples.filter(LINE_CHECKS["invalid_profile_code_df"]())
+    return _once(flagged.select(*ID4, "profile_code"), distinct_input)
 
 
 def invalid_plot_codes(samples: DataFrame, distinct_input: bool = False) -> DataFrame:
-    return invalid_codes(samples, "plot_code", distinct_input)
+    """Lines whose raw plot code is null or does not end in a digit."""
+    flagged = samples.filter(LINE_CHECKS["invalid_plot_code_df"]())
+    return _once(flagged.select(*ID4, "plot_code"), distinct_input)
 
 
 POSITION_KEY = ["upload_id", "_xn", "_xr", "_yn", "_yr"]
@@ -261,32 +274,22 @@ def run_checks(
     }
 
 
-def qc_summary(checks: dict[str, DataFrame], uploads: DataFrame) -> DataFrame:
-    """Rows flagged per (upload, check), zeros included, for every listed upload.
+def qc_summary(checks: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """Rows flagged per (upload, check), zeros included, for every upload of the distinct ``lines``.
 
-    ``uploads`` holds one ``upload_id`` per upload to report. The grid of
-    uploads and checks is built by exploding a literal list of the thirteen
-    names, not by a cross join.
+    One pass over the lines lists the uploads and counts all checks of single
+    lines. The other checks are counted from their own rows.
     """
-    counts = None
-    for name, df in checks.items():
-        c = df.groupBy("upload_id").agg(F.count("*").alias("n_rows")).withColumn(
-            "check", F.lit(name)
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    grid = uploads.select(
-        "upload_id",
-        F.posexplode(F.array(*[F.lit(n) for n in checks])).alias("check_order", "check"),
-    )
-    return (
-        grid.join(counts, ["upload_id", "check"], "left")
-        .select(
-            "upload_id",
-            "check",
-            F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-            "check_order",
-        )
-    )
+    once = [name for name in checks if name in LINE_CHECKS]
+    per_upload = lines.groupBy("upload_id").agg(*[F.count_if(LINE_CHECKS[name]()).alias(name) for name in once])
+    found = [F.col(name) if name in once else F.lit(0).cast("long") for name in checks]
+    pairs = [F.struct(F.lit(name).alias("check"), n.alias("n_rows")) for name, n in zip(checks, found, strict=True)]
+    counts = per_upload.select("upload_id", F.inline(F.array(*pairs)))
+    for name in checks:
+        if name not in once:
+            flagged = checks[name].groupBy("upload_id").agg(F.count("*").alias("n_rows"))
+            counts = counts.unionByName(flagged.withColumn("check", F.lit(name)))
+    return counts.groupBy("upload_id", "check").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def is_clean(summary: DataFrame) -> DataFrame:

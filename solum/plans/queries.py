@@ -118,8 +118,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "quality-report")
     paths = write_qc_report(checks, folder)
     written = {name: spark.read.parquet(p) for name, p in paths.items()}
-    present = lines.select("upload_id").distinct()
-    summary = Q.qc_summary(written, present)
+    summary = Q.qc_summary(written, lines)
     summary_path = os.path.join(folder, "summary")
     summary.write.parquet(summary_path)
     return spark.read.parquet(summary_path).select("upload_id", "check", "n_rows")
@@ -130,7 +129,7 @@ def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     lines = staged(distinct_lines(t.samples.drop("field_notes")), "lines")
     checks = Q.run_checks(lines, t.mapping, t.catalog, distinct_input=True)
-    return Q.is_clean(Q.qc_summary(checks, lines.select("upload_id").distinct()))
+    return Q.is_clean(Q.qc_summary(checks, lines))
 
 
 def clean_since(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from helpers import T0, survey, upload_row
 from solum.operators import load as L
 from solum.operators import quality as Q
+from solum.operators.lines import distinct_lines
 
 LINES = [
     # texid, lon, lat, top, bottom, date, profile, plot, ph, soc, clay
@@ -93,7 +94,7 @@ def test_depth_rules_in_order(tables):
 
 def test_summary_counts_every_check(tables):
     checks = Q.run_checks(tables.samples, tables.mapping, tables.catalog)
-    summary = Q.qc_summary(checks, tables.samples.select("upload_id").distinct()).collect()
+    summary = Q.qc_summary(checks, distinct_lines(tables.samples)).collect()
     counts = {r.check: r.n_rows for r in summary}
     assert list(counts) == Q.CHECK_NAMES or set(counts) == set(Q.CHECK_NAMES)
     assert counts["out_of_range_df"] == 2 and counts["duplicates_df"] == 2
