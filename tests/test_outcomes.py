@@ -1,10 +1,14 @@
 """What a load did with each upload, and trends of the stored values."""
 
+import datetime as dt
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from helpers import T0, survey, upload_row
+from solum.operators.outcomes import upload_outcomes
+from solum.operators.warehouse import LoadPlan, Warehouse
 from solum.plans import queries as q
 
 TABLES = {
@@ -66,3 +70,23 @@ def test_trends_are_least_squares_slopes(spark, data_root, folder):
             want[key] = (len(found), min(dates), max(dates), pytest.approx(slope, rel=1e-9, abs=1e-9))
     got = {tuple(r)[:2]: tuple(r)[2:] for r in q.site_trends(spark, folder).collect()}
     assert want and got == want
+
+
+def test_keys_stored_by_an_earlier_upload(spark, scratch):
+    """Upload 2, received later, repeats the line of upload 1 and adds a plot and a line that is too deep."""
+    line = {"lon": "10", "lat": "45", "top": "0", "bottom": "20", "project_name": "P", "site_code": "S1", "ph_h2o": "6"}
+    first = line | {"texid": "A1", "plot_code": "PL1", "profile_code": "PR1"}
+    other = line | {"texid": "B1", "plot_code": "PL2", "profile_code": "PR2"}
+    samples = [
+        first | {"upload_id": 1, "line_no": 1},
+        first | {"upload_id": 2, "line_no": 1},
+        other | {"upload_id": 2, "line_no": 2},
+        other | {"upload_id": 2, "line_no": 3, "texid": "B2", "bottom": "900"},
+    ]
+    uploads = [upload_row(1, T0), upload_row(2, T0 + dt.timedelta(days=1)), upload_row(3, T0)]
+    mapping = [(u, "ph_h2o", "acidity", "in_water", "pH") for u in (1, 2)]
+    plan = LoadPlan(survey(spark, samples, uploads, mapping), Warehouse(spark, f"{scratch}/warehouse"))
+    got = {(r.upload_id, r.target): (r.added, r.already_stored, r.refused) for r in upload_outcomes(plan).collect()}
+    assert {got[1, t] for t in TABLES} == {(1, 0, 0)}
+    assert {t: got[2, t] for t in TABLES} == {t: (1, 1, int(t == "element")) for t in TABLES}
+    assert {got[3, t] for t in TABLES} == {(0, 0, 0)}
