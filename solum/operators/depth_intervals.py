@@ -1,4 +1,4 @@
-"""Soil values per profile and depth: standard depth intervals and carbon stocks."""
+"""Soil values per profile and depth: standard depth intervals, carbon stocks and bulk density."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solum.operators.views import Stored
+from solum.session import staged
 
 LAYER = ["profile_code", "order_element"]
 
@@ -69,25 +70,30 @@ def standard_depth_values(s: Stored, intervals: Sequence[tuple[int, int]] = STAN
     )
 
 
-def carbon_stocks(s: Stored, depth: float = 30.0) -> DataFrame:
-    """Organic carbon from the surface to ``depth`` cm of every stored profile, in t/ha.
-
-    Sums carbon (g/kg) times bulk density (g/cm3) times thickness. The stock is
-    null unless layers with both values cover the depth without gap or overlap.
-    That holds exactly when as many layers begin as end at every depth, but for
-    one that begins at the surface and one that ends at ``depth``.
-    """
+def carbon_and_density(s: Stored) -> DataFrame:
+    """Mean organic carbon (g/kg) and bulk density (g/cm3) of each layer, whatever procedure measured them."""
 
     def mean_of(name: str) -> Column:
         return F.avg(F.when(F.col("property_phys_chem_id") == name, F.col("value")))
 
-    layers = (
+    return (
         specimen_values(s)
         .where(F.col("property_phys_chem_id").isin("organic_carbon", "bulk_density"))
         .groupBy(*LAYER)
         .agg(mean_of("organic_carbon").alias("carbon"), mean_of("bulk_density").alias("density"))
-        .where("carbon is not null and density is not null")
     )
+
+
+def carbon_stocks(s: Stored, depth: float = 30.0) -> DataFrame:
+    """Organic carbon from the surface to ``depth`` cm of every stored profile, in t/ha.
+
+    Sums carbon (g/kg) times bulk density (g/cm3) times thickness. The stock is
+    null unless layers with both values cover the depth without gap or overlap.
+    That holds exactly when as many layers begin as end at every depth, but for
+    one that begins at the surface and one that ends at ``depth``.
+    """
+
+    layers = carbon_and_density(s).where("carbon is not null and density is not null")
     top, bottom = F.greatest("upper_depth", F.lit(0.0)), F.least("lower_depth", F.lit(depth))
     stock = F.col("carbon") * F.col("density") * (bottom - top) * 0.1
     edges = F.array(
@@ -111,3 +117,27 @@ def carbon_stocks(s: Stored, depth: float = 30.0) -> DataFrame:
     )
     every_profile = s.profiles.select("profile_code").join(stocks, "profile_code", "left")
     return with_position(every_profile, s).select("profile_code", "longitude", "latitude", "stock_t_ha")
+
+
+def estimate_bulk_density(s: Stored) -> DataFrame:
+    """Bulk density of every layer with organic carbon: as measured, else estimated from the carbon.
+
+    The estimate is a straight line in the square root of carbon, fitted to all
+    layers that have both values. Without two different carbon values among
+    them there is no line, and missing densities stay null.
+    """
+    layers = staged(carbon_and_density(s).where("carbon >= 0"), "layer-carbon")
+    root = F.sqrt("carbon")
+    measured = layers.where("density is not null")
+    line = measured.agg(
+        F.when(
+            F.min("carbon") < F.max("carbon"),
+            F.struct(F.regr_intercept("density", root).alias("base"), F.regr_slope("density", root).alias("slope")),
+        ).alias("line")
+    )
+    return layers.withColumn("line", line.scalar()).select(
+        *LAYER,
+        F.col("carbon").alias("carbon_g_kg"),
+        F.coalesce("density", F.col("line.base") + F.col("line.slope") * root).alias("density_g_cm3"),
+        F.col("density").isNotNull().alias("measured"),
+    )

@@ -20,6 +20,7 @@ from solum.operators import depth_intervals as D
 from solum.operators import file_mapping as M
 from solum.operators import harmonize as H
 from solum.operators import load as L
+from solum.operators import nearby as N
 from solum.operators import outcomes as O
 from solum.operators import prepare as P
 from solum.operators import quality as Q
@@ -512,6 +513,21 @@ def carbon_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.carbon_stocks(_stored(spark, data_dir))
 
 
+def estimate_bulk_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.estimate_bulk_density(_stored(spark, data_dir))
+
+
+def carbon_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organic carbon stocks around every cell of a grid of 0.01 degrees."""
+    return N.map_to_grid(carbon_stocks(spark, data_dir), "stock_t_ha")
+
+
+def repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profiles that stand at the same spot as another one."""
+    plan = load_plan(spark, data_dir)
+    return N.repeated_profiles(plan.current("profile"), plan.current("plot"))
+
+
 # ------------------------------------------------------------------ audits
 
 

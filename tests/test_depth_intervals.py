@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from solum.operators.audit import clean_since
-from solum.operators.depth_intervals import carbon_stocks, standard_depth_values
+from solum.operators.depth_intervals import carbon_stocks, estimate_bulk_density, standard_depth_values
 from solum.operators.file_mapping import resolve_file_mapping
 from solum.operators.views import Stored
 
@@ -42,6 +43,24 @@ def test_carbon_stock_needs_full_cover(stored):
     assert got == {"A": pytest.approx(10 * 1.0 * 10 * 0.1 + 30 * 1.5 * 20 * 0.1), "B": None, "C": None, "D": None}
 
 
+def test_missing_densities_lie_on_the_fitted_line(spark, stored):
+    values = [("A1", 1, 4.0), ("A1", 3, 1.5), ("A2", 1, 16.0), ("A2", 3, 1.1), ("B1", 1, 9.0), ("B2", 3, 1.2), ("C1", 1, -1.0)]
+    schema = "specimen_code string, observation_phys_chem_id long, value double"
+
+    def estimated(results):
+        rows = estimate_bulk_density(replace(stored, results=spark.createDataFrame(results, schema))).collect()
+        return {(r.profile_code, r.order_element): (r.carbon_g_kg, r.density_g_cm3, r.measured) for r in rows}
+
+    assert estimated(values) == {
+        ("A", 1): (4.0, 1.5, True),
+        ("A", 2): (16.0, 1.1, True),
+        ("B", 1): (9.0, pytest.approx(1.3), False),
+    }
+    # a single carbon value fixes no line
+    assert estimated([v for v in values if v[0] != "A2"])["B", 1] == (9.0, None, False)
+    assert estimated([]) == {}
+
+
 def test_standard_depths_weigh_layers_by_overlap(stored):
     rows = standard_depth_values(stored).where("property_phys_chem_id = 'organic_carbon' and profile_code = 'A'")
     got = {(r.interval_top, r.interval_bottom): (r.mean_value, r.measured_cm) for r in rows.collect()}
