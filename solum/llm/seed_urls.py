@@ -1,9 +1,9 @@
 """A small labelled URL table for training the URL classifier.
 
 The host names are made up for training. ``BLOCKED`` holds gambling, adult,
-drug, advertising and scam hosts; ``ALLOWED`` holds ordinary hosts, with
-telling and with meaningless names. Both get the same subdomains, domains and
-paths in turn, so only the host names tell them apart.
+drug, advertising and scam hosts; ``ALLOWED`` holds ordinary hosts, named after
+what they are about. Both get the same subdomains, domains and paths in turn,
+so only the host names tell them apart.
 """
 
 BLOCKED = """
@@ -19,11 +19,18 @@ payday-loans warez-crack free-download-crack
 
 ALLOWED = """
 university library news weather museum cityhall docs recipes forum hospital school gardening
-chess astronomy bookshop railway travel soils music law science cinema farmers pharmacy tracks
-freedom winter address charity open-data city-hall long-read world-news tele-scope
-thorin thenrea onther thathe ernting tionand hereth thedon inghath wherti andere thuner tionre
-ththin thansh thonen theren therat thesha tioner blethe thingth thereon thwhat thanse
-freiburg betty padstow spanish adelaide casing pilsen trackside cheaply farmland
+chess astronomy bookshop railway travel soils music law science cinema farmers pharmacy
+bakery florist dentist plumber carpenter butcher garage bicycle sailing climbing running swimming
+football tennis orchestra choir theatre gallery pottery knitting painting photography
+kindergarten college academy institute laboratory observatory archive dictionary encyclopedia
+parliament ministry council court police fire-brigade post-office tax-office embassy
+bank insurance accounting architects engineers surveyors printing logistics shipping airport
+hotel restaurant coffee brewery vineyard cheese honey orchard forestry fishery veterinary
+kittens birdwatching butterflies mushrooms geology rivers mountains islands lighthouse
+software compiler database kernel algorithms robotics electronics mathematics physics chemistry
+biology medicine nursing history philosophy linguistics poetry essays diary family-tree
+wetter zeitung buecherei rathaus gemeinde handwerk wanderverein musikschule
+bibliotheque mairie boulangerie journal randonnee jardin ayuntamiento biblioteca panaderia noticias
 """
 
 SUBDOMAINS = ["", "www.", "m.", "blog."]
