@@ -2,8 +2,8 @@
 
 The host names are made up for training. ``BLOCKED`` holds gambling, adult,
 drug, advertising and scam hosts; ``ALLOWED`` holds ordinary hosts, named after
-what they are about. Both get the same subdomains, domains and paths in turn,
-so only the host names tell them apart.
+what they are about. Every host comes with every path, and with the same
+subdomains and domains in turn, so only the host names tell them apart.
 """
 
 BLOCKED = """
@@ -40,10 +40,9 @@ PATHS = ["/en/{}", "/de/{}.html", "/fr/{}?page=2", "/es/{}/", "/post/{}", "/", "
 
 def seed_rows() -> list[tuple[str, int]]:
     """``(url, label)`` rows; label 1 means block."""
-    rows = []
-    for label, hosts in ((1, BLOCKED.split()), (0, ALLOWED.split())):
-        for i, host in enumerate(hosts):
-            path = PATHS[i % len(PATHS)].format(37 * i % 900)
-            rows.append((f"https://{SUBDOMAINS[i % len(SUBDOMAINS)]}{host}{DOMAINS[i // 2 % 4]}{path}", label))
-            rows.append((f"http://{SUBDOMAINS[(i + 1) % len(SUBDOMAINS)]}{host}{DOMAINS[(i // 2 + 1) % 4]}/{i}", label))
-    return rows
+    return [
+        (f"https://{SUBDOMAINS[(i + k) % 4]}{host}{DOMAINS[(i + k // 2) % 4]}{path.format(37 * i % 900)}", label)
+        for label, hosts in ((1, BLOCKED.split()), (0, ALLOWED.split()))
+        for i, host in enumerate(hosts)
+        for k, path in enumerate(PATHS)
+    ]

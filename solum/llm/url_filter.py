@@ -90,7 +90,11 @@ def train(
     parts = rows.select("label", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     features = hasher().transform(with_ngrams(parts)).select("label", "features").persist()
     try:
-        return LogisticRegression(regParam=0.0001, maxIter=30, standardization=False).fit(features)
+        blocked = features.agg(F.avg("label")).first()[0] or 0.5
+        # both labels weigh the same in total, however many examples each has
+        weight = F.when(F.col("label") == 1, 0.5 / blocked).otherwise(0.5 / (1 - blocked) if blocked < 1 else 1.0)
+        regression = LogisticRegression(regParam=0.0001, maxIter=30, standardization=False, weightCol="weight")
+        return regression.fit(features.withColumn("weight", weight))
     finally:
         features.unpersist()
 
