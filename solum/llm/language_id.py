@@ -19,9 +19,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solum.llm.sampling import labelled_sample
 from solum.llm.texthash import ngram_buckets, text_blocks
 
 BITS = 12
@@ -103,16 +104,13 @@ def train(
 ) -> LanguageModel:
     """Fit on at most ``per_language`` documents of each language, those with the least id hashes.
 
-    Rows with a null id, text or language are ignored. The texts of the sample
-    are gathered on the driver; languages are expected to be a short list.
+    Rows with a null id, text or language are ignored, and so are texts without
+    a letter or of over ``sampling.MAX_TEXT_BYTES``. The texts of the sample are
+    gathered on the driver; languages are expected to be a short list.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = rows.dropna().where(F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order))
-    chosen = chosen.where(F.col("place") <= per_language).select("id").distinct()
-    sample = rows.join(F.broadcast(chosen), "id").orderBy("id", "text").toArrow()
-    return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist())
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
+    sample = labelled_sample(rows.where(F.col("text").rlike(r"\p{L}")), per_language).toArrow()
+    return fit(sample["text"].combine_chunks(), sample["label"].to_pylist())
 
 
 def least_ratio(sizes: np.ndarray) -> np.ndarray:

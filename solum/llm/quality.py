@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solum.llm.sampling import MAX_TEXT_BYTES
 from solum.llm.texthash import ngram_buckets, text_blocks, word_hashes
 
 BITS = 16
@@ -93,13 +94,15 @@ def train(
 ) -> QualityModel:
     """Fit on at most ``max_documents`` labelled documents, those with the least id hashes.
 
-    ``label_col`` holds 0 or 1. Rows with a null id, text or label are ignored.
-    The texts of the sample are gathered on the driver.
+    ``label_col`` holds 0 or 1. Rows with a null id, text or label are ignored,
+    and so are texts of over ``sampling.MAX_TEXT_BYTES``. An id with several
+    texts gives its least text. The texts of the sample are gathered on the driver.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     chosen = marked.orderBy(F.xxhash64("id"), "id", "label").limit(max_documents)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    sample = rows.join(F.broadcast(chosen), "id").orderBy("id", "text", "label").toArrow()
+    labelled = rows.where(F.octet_length("text") <= MAX_TEXT_BYTES).join(F.broadcast(chosen), "id")
+    sample = labelled.groupBy("id", "label").agg(F.min("text").alias("text")).orderBy("id", "label").toArrow()
     return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from solum.llm import decontaminate, language_id, license_scan, license_texts, packing, quality, seed_urls, url_filter, warc
+from solum.llm import decontaminate, language_id, license_scan, license_texts, packing, quality, sampling, seed_urls, url_filter, warc
 from solum.llm.texthash import word_hashes
 
 ENGLISH = "the weather was fine and we walked along the river with our friends until it was dark "
@@ -55,6 +55,20 @@ def test_unknown_languages_and_random_letters_are_rejected(spark, data_root, doc
     assert [r.doc_id for r in got if not r.language.rejected] == list(range(len(texts), len(texts) + len(short)))
 
 
+def test_training_sample_takes_the_least_hashes_of_each_label(spark):
+    rows = [(i, f"text {i}", "ab"[i % 3 == 0]) for i in range(300)] + [(7, "a text", "a")] * 50
+    rows += [(1000, "x" * 300_000, "a"), (None, "no id", "a"), (1001, None, "b"), (1002, "no label", None)]
+    table = spark.createDataFrame(rows, "id long, text string, label string")
+    hashes = {r.id: r.h for r in table.dropna().selectExpr("id", "xxhash64(id) h").collect()}
+    for size in (1, 40, 1000):
+        got = [(r.label, r.id, r.text) for r in sampling.labelled_sample(table, size).collect()]
+        expected = []
+        for label in "ab":
+            ids = {i for i, text, own in rows[:-4] if own == label}
+            expected += [(label, i, "a text" if i == 7 else f"text {i}") for i in sorted(ids, key=hashes.get)[:size]]
+        assert sorted(got) == sorted(expected)
+
+
 def test_language_model_without_training_rows_rejects_all(documents):
     empty = language_id.train(documents([], [("lang", "string")]))
     assert language_id.with_language(documents([(1, "text")]), empty).first().language.lang == "und"

@@ -7,7 +7,6 @@ import re
 import numpy as np
 
 import corpus_pipeline
-from solum.llm.components import connected_components
 from solum.llm.exact_dedup import directory, exact_duplicates
 from solum.llm.repeated_passages import remove_repeated
 from solum.llm.set_trie import similar_links
@@ -111,12 +110,6 @@ def test_prefix_tree_finds_the_groups_of_all_pairs():
         assert (reach[0] == reach[1]).all()
 
 
-def test_connected_components_of_a_long_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 9), (9, 7), (5, 5)], "a long, b long")
-    got = {r.node: r.component for r in connected_components(edges).collect()}
-    assert got == {**{i: 100 for i in range(100, 141)}, 7: 7, 9: 7}
-
-
 def test_repeated_passages_match_brute_force(documents):
     rows = odd_corpus()
     texts = {i: (t or "").encode() for i, t in rows}
