@@ -1,8 +1,10 @@
 """Exact, similar and repeated texts against brute force on small made-up rows."""
 
 import hashlib
+import os
 import random
 import re
+import time
 
 import numpy as np
 
@@ -143,3 +145,16 @@ def test_suffixes_sort_as_bytes_do():
     for k in range(1, 80):
         a, b = texts[k - 1], texts[k]
         assert a[: shared[k]] == b[: shared[k]] and a[: shared[k] + 1] != b[: shared[k] + 1] or a == b
+
+
+def test_suffixes_of_many_near_copies_sort_fast():
+    rng = np.random.default_rng(4)
+    data = np.tile(rng.integers(97, 123, 330).astype(np.uint8), 4000)
+    data[rng.integers(0, len(data), 3000)] = 0
+    start = np.arange(4000) * 330
+    before = time.process_time()
+    order, shared = sorted_suffixes(data, start, start + 330)
+    assert time.process_time() - before < 3
+    texts = [data[start[i] : start[i] + 330].tobytes() for i in order]
+    assert texts == sorted(texts)
+    assert [len(os.path.commonprefix(pair)) for pair in zip(texts, texts[1:])] == shared[1:].tolist()
