@@ -4,8 +4,10 @@ import contextlib
 import io
 import os
 
+from solum.operators import load as L
 from solum.operators import views as V
 from solum.plans import queries as q
+from solum.sources.tables import SurveyTables
 
 
 def plan_of(df) -> str:
@@ -55,3 +57,19 @@ def test_report_tables_shape(spark, data_root):
     assert "profile_code" not in locs.columns and "order_element" not in locs.columns
     assert attrs.columns[0] == "specimen_code"
     assert attrs.count() == locs.count()
+
+
+def test_first_rows_of_keys_are_found_in_one_shuffle(spark, data_root):
+    tables = SurveyTables.read(spark, os.path.join(data_root, "sf0.001"))
+    plots = L.first_in_upload_order(L.placing_lines(tables.samples), ["plot_code"], ["longitude"], tables.uploads)
+    assert plan_of(plots).count("Exchange hashpartitioning") == 1
+
+
+def test_first_load_writes_its_rows_once(spark, data_root):
+    plan = q.load_plan(spark, os.path.join(data_root, "sf0.001"))
+    runs = os.path.dirname(plan.warehouse.root.removeprefix("file:"))
+    before = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    plan.current("plot")
+    assert plan.inserted("plot") == plan.current("plot").count() > 0
+    new = set(os.listdir(runs)) - before
+    assert not [name for name in new if name.startswith("plot-") and not name.startswith("plot-lines-")]
