@@ -18,6 +18,7 @@ from solum.operators.lines import (
 from solum.operators.load import depth_reason
 from solum.operators.prepare import mapped_columns, measured_lines, property_cells, resolve_mapping
 from solum.schemas import SOIL_SAMPLES
+from solum.session import staged
 
 
 def plot_code_collisions(lines: DataFrame) -> DataFrame:
@@ -45,52 +46,45 @@ def plot_code_collisions(lines: DataFrame) -> DataFrame:
 CONTENT_COLUMNS = [f.name for f in SOIL_SAMPLES.fields if f.name not in ("upload_id", "received_at")]
 
 
-def _line_hash(seed_tag: str) -> F.Column:
-    """A 64-bit hash of a line's content in which null differs from any text."""
-    parts = [F.lit(seed_tag)]
-    for c in CONTENT_COLUMNS:
-        parts += [F.col(c).cast("string"), F.col(c).isNull()]
-    return F.xxhash64(*parts)
+def line_digest() -> F.Column:
+    """SHA-256 of a line's content, in which null differs from any text and no cell runs into the next."""
+    cells = [F.col(c).cast("string") for c in CONTENT_COLUMNS]
+    framed = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in cells]
+    return F.unhex(F.sha2(F.concat(*framed), 256))
 
 
 def resent_uploads(samples: DataFrame, uploads: DataFrame) -> DataFrame:
     """Uploads whose set of distinct lines equals that of an earlier upload.
 
-    Each upload gets an order-free fingerprint of its lines (line count and two
-    independent sums of 64-bit line hashes). Uploads sharing a fingerprint are
-    candidates; each is compared line by line, exactly and null-safe, with the
-    earliest upload of its group only, so the work stays linear in the lines
-    however many copies exist.
+    Lines are told apart by the SHA-256 of their content, so only digests are
+    shuffled. Each upload gets an order-free fingerprint of its lines (line count
+    and two independent sums of 64-bit hashes). Uploads sharing a fingerprint are
+    candidates; each is compared line by line with the earliest upload of its
+    group only, so the work stays linear in the lines however many copies exist.
     """
-    lines = distinct_lines(samples.select("upload_id", *CONTENT_COLUMNS))
-    hashed = lines.withColumns({"_h1": _line_hash("a"), "_h2": _line_hash("b")})
-    prints = hashed.groupBy("upload_id").agg(
+    lines = staged(samples.select("upload_id", line_digest().alias("line")).distinct(), "line-digests")
+    prints = lines.groupBy("upload_id").agg(
         F.count("*").alias("_n"),
-        F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
-        F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
+        *[F.sum(F.xxhash64(F.lit(tag), "line").cast("decimal(38,0)")).alias(f"_s_{tag}") for tag in ("a", "b")],
     )
-    fp = ["_n", "_s1", "_s2"]
-    ordered = prints.join(upload_order(uploads), "upload_id")
+    fp = ["_n", "_s_a", "_s_b"]
+    ordered = staged(prints.join(upload_order(uploads), "upload_id"), "upload-prints")
     earliest = ordered.groupBy(*fp).agg(
         first_by(["upload_received_at", "upload_id"], []).alias("first")
     ).select(*fp, F.col("first._o1").alias("duplicate_of"))
-    candidates = (
+    candidates = staged(
         ordered.join(earliest, fp)
         .filter(F.col("upload_id") != F.col("duplicate_of"))
-        .select("upload_id", "duplicate_of", "_n")
+        .select("upload_id", "duplicate_of", "_n"),
+        "resent-candidates",
     )
-    # Exact check: every line of the candidate must match a line of its original.
     # Only candidates and the uploads they name are compared, so the lines of
     # every other upload stay out of this shuffle.
-    mine = hashed.join(candidates.select("upload_id", "duplicate_of"), "upload_id")
     originals = candidates.select(F.col("duplicate_of").alias("upload_id")).distinct()
-    theirs = hashed.join(originals, "upload_id", "left_semi").withColumnRenamed(
-        "upload_id", "duplicate_of"
-    )
-    cond = [mine["duplicate_of"] == theirs["duplicate_of"], mine["_h1"] == theirs["_h1"]]
-    cond += [mine[c].eqNullSafe(theirs[c]) for c in CONTENT_COLUMNS]
+    theirs = lines.join(originals, "upload_id", "left_semi").withColumnRenamed("upload_id", "duplicate_of")
     matched = (
-        mine.join(theirs, cond, "left_semi")
+        lines.join(candidates.select("upload_id", "duplicate_of"), "upload_id")
+        .join(theirs, ["duplicate_of", "line"], "left_semi")
         .groupBy("upload_id")
         .agg(F.count("*").alias("_matched"))
     )

@@ -73,3 +73,8 @@ def test_first_load_writes_its_rows_once(spark, data_root):
     assert plan.inserted("plot") == plan.current("plot").count() > 0
     new = set(os.listdir(runs)) - before
     assert not [name for name in new if name.startswith("plot-") and not name.startswith("plot-lines-")]
+
+
+def test_resent_uploads_compare_digests_of_lines(spark, data_root):
+    plan = plan_of(q.resent_uploads(spark, os.path.join(data_root, "sf0.001")))
+    assert "field_notes" not in plan and "texid" not in plan
