@@ -5,8 +5,10 @@ import io
 import os
 
 from solum.operators import load as L
+from solum.operators import nearby as N
 from solum.operators import views as V
 from solum.plans import queries as q
+from solum.session import staged
 from solum.sources.tables import SurveyTables
 
 
@@ -78,3 +80,17 @@ def test_first_load_writes_its_rows_once(spark, data_root):
 def test_resent_uploads_compare_digests_of_lines(spark, data_root):
     plan = plan_of(q.resent_uploads(spark, os.path.join(data_root, "sf0.001")))
     assert "field_notes" not in plan and "texid" not in plan
+
+
+def test_neighbouring_cubes_are_sent_no_bounds(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, purpose):
+        plans.append(plan_of(df))
+        return staged(df, purpose)
+
+    monkeypatch.setattr(N, "staged", recorded)
+    points = spark.createDataFrame([(N.EARTH_RADIUS_KM, 0.0, 0.0), (N.EARTH_RADIUS_KM, 0.0, 0.02)], "x double, y double, z double")
+    assert N.linked_cubes(points, 0.0144, 0.025).count() == 1
+    sent = [line for plan in plans for line in plan.splitlines() if "Generate" in line]
+    assert sent and not [line for line in sent if "box" in line]
