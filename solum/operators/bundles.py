@@ -120,6 +120,10 @@ class BundleLoad(LoadPlan):
         measured = cells.withColumn("value", num("cell")).where("value is not null").join(columns, ["upload_id", "place"])
         return staged(L.match_observations(measured, self.t.observations), "results")
 
+    @property
+    def storable_results(self) -> DataFrame:
+        return L.result_lines(self.validated, self.current("specimen"))
+
     @cached_property
     def depths(self) -> DataFrame:
         reason = L.depth_reason(F.col("upper_depth"), F.col("lower_depth"))

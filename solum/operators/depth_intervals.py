@@ -39,19 +39,25 @@ def standard_depth_values(s: Stored, intervals: Sequence[tuple[int, int]] = STAN
     """Mean value of each property per profile and depth interval, weighted by overlap in cm.
 
     A layer's value is the mean over its specimens and procedures. Layers that
-    overlap each other all count in full, and gaps stay unmeasured.
+    overlap each other all count in full, and gaps stay unmeasured. Values are
+    brought to their profile once, and every later step works there.
     """
-    layers = specimen_values(s).groupBy(*LAYER, "property_phys_chem_id").agg(F.avg("value").alias("value"))
+    depths = s.specimens.select("specimen_code", *LAYER).join(s.elements.select(*LAYER, "upper_depth", "lower_depth"), LAYER)
+    layer = [*LAYER, "upper_depth", "lower_depth"]
+    layers = (
+        s.results.select("specimen_code", "observation_phys_chem_id", "value")
+        .join(depths, "specimen_code")
+        .drop("specimen_code")
+        .repartition("profile_code")
+        .join(s.observations.select("observation_phys_chem_id", "property_phys_chem_id"), "observation_phys_chem_id")
+        .groupBy(*layer, "property_phys_chem_id")
+        .agg(F.avg("value").alias("value"))
+    )
     limits = F.array(*[F.struct(F.lit(a).cast("long").alias("top"), F.lit(b).cast("long").alias("bottom")) for a, b in intervals])
     overlap = F.least("lower_depth", F.col("i.bottom").cast("double")) - F.greatest(
         "upper_depth", F.col("i.top").cast("double")
     )
-    parts = (
-        layers.join(s.elements.select(*LAYER, "upper_depth", "lower_depth"), LAYER)
-        .withColumn("i", F.explode(limits))
-        .withColumn("cm", overlap)
-        .where("cm > 0")
-    )
+    parts = layers.withColumn("i", F.explode(limits)).withColumn("cm", overlap).where("cm > 0")
     means = parts.groupBy(
         "profile_code",
         "property_phys_chem_id",

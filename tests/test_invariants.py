@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from solum.operators import harmonize as H
-from solum.operators.lines import dense_index, dense_index_within
+from solum.operators.lines import dense_index, dense_index_within, lines_in_file_order
 from solum.sources.tables import SurveyTables
 
 
@@ -41,3 +41,10 @@ def test_layers_and_orders_cover_every_line(spark, data_root):
     assert bad.count() == 0
     per_upload = plots.groupBy("upload_id").agg(F.max("plot_index").alias("m"), F.count("*").alias("n"))
     assert per_upload.filter(F.col("m") != F.col("n")).count() == 0
+
+
+def test_file_order_goes_on_over_blocks_of_lines(spark):
+    rows = [(1 + n % 2, n, None if n % 3 == 0 else f"P{n % 5}") for n in range(1, 60)]
+    lines = spark.createDataFrame(rows + rows[:9], "upload_id long, line_no long, profile_code string")
+    found = {r[:3]: r.place for r in lines_in_file_order(lines, ["profile_code"], "place", block_bits=3).collect()}
+    assert found == {(u, n, p): sum((u, p) == (v, q) and m <= n for v, m, q in rows) for u, n, p in rows}

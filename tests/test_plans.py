@@ -4,6 +4,7 @@ import contextlib
 import io
 import os
 
+from solum.operators import depth_intervals as D
 from solum.operators import load as L
 from solum.operators import nearby as N
 from solum.operators import views as V
@@ -77,6 +78,19 @@ def test_first_load_writes_its_rows_once(spark, data_root):
     assert not [name for name in new if name.startswith("plot-") and not name.startswith("plot-lines-")]
 
 
+def test_load_stores_no_table_of_single_cells(spark, data_root):
+    plan = q.load_plan(spark, os.path.join(data_root, "sf0.001"))
+    runs = os.path.dirname(plan.warehouse.root.removeprefix("file:"))
+    before = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    assert plan.current("result_phys_chem").count() > 0
+    assert not [name for name in set(os.listdir(runs)) - before if name.startswith("results-")]
+
+
+def test_values_reach_their_profile_in_one_shuffle(spark, data_root):
+    plan = plan_of(D.standard_depth_values(q._stored(spark, os.path.join(data_root, "sf0.001"))))
+    assert "property_phys_chem_id" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_resent_uploads_compare_digests_of_lines(spark, data_root):
     plan = plan_of(q.resent_uploads(spark, os.path.join(data_root, "sf0.001")))
     assert "field_notes" not in plan and "texid" not in plan
