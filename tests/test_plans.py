@@ -91,6 +91,12 @@ def test_values_reach_their_profile_in_one_shuffle(spark, data_root):
     assert "property_phys_chem_id" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
+def test_report_reads_stored_places(spark, data_root):
+    _, attributes = V.report_tables(q._stored(spark, os.path.join(data_root, "sf0.001")))
+    plan = plan_of(attributes)
+    assert "longitude" not in plan and "pivotfirst" not in plan
+
+
 def test_resent_uploads_compare_digests_of_lines(spark, data_root):
     plan = plan_of(q.resent_uploads(spark, os.path.join(data_root, "sf0.001")))
     assert "field_notes" not in plan and "texid" not in plan
