@@ -97,6 +97,11 @@ def test_report_reads_stored_places(spark, data_root):
     assert "longitude" not in plan and "pivotfirst" not in plan
 
 
+def test_properties_become_columns_in_plain_numbers(spark, data_root):
+    means = V.property_means(V.measurements(q._stored(spark, os.path.join(data_root, "sf0.001"))))
+    assert "pivotfirst" not in plan_of(V.pivot_properties(means, ["acidity"]))
+
+
 def test_resent_uploads_compare_digests_of_lines(spark, data_root):
     plan = plan_of(q.resent_uploads(spark, os.path.join(data_root, "sf0.001")))
     assert "field_notes" not in plan and "texid" not in plan
