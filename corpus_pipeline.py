@@ -35,15 +35,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts, and one row of it if id and text are repeated.
 
-    A row is dropped by id and text, so another text under the same id stays.
+    Most ids stand on one row, which is dropped by its id alone, so that a join
+    moves the texts once at most. Rows that share an id are told apart by text.
     """
-    key = ["doc_id", "_sha256"]
     copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id", F.col("text_sha256").alias("_sha256"))
-    marked = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    kept = marked.join(staged(copies.distinct(), "pipeline-dropped"), key, "left_anti")
+    copies = staged(copies.distinct(), "pipeline-copies")
     repeated = staged(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "pipeline-repeated")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(key)).select(*docs.columns)
+    once = without(docs, copies.select("doc_id").unionByName(repeated))
+    key = ["doc_id", "_sha256"]
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn(
+        "_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    )
+    return once.unionByName(again.join(copies, key, "left_anti").dropDuplicates(key).select(*docs.columns))
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

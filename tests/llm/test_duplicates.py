@@ -9,10 +9,12 @@ import time
 import numpy as np
 
 import corpus_pipeline
+from solum.llm import exact_dedup
 from solum.llm.exact_dedup import directory, exact_duplicates
 from solum.llm.repeated_passages import remove_repeated
 from solum.llm.set_trie import similar_links
 from solum.llm.similar_texts import similar_groups
+from solum.llm.staging import staged
 from solum.llm.suffix_sort import sorted_suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +65,19 @@ def test_exact_duplicates_of_empty_and_odd_tables(documents):
     assert sorted((r.doc_id, r.group_size, r.kept) for r in got) == [(1, 2, True), (1, 2, True), (2, 1, True)]
 
 
+def test_exact_duplicates_read_texts_once(documents, monkeypatch):
+    plans = []
+
+    def recorded(df, purpose):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return staged(df, purpose)
+
+    monkeypatch.setattr(exact_dedup, "staged", recorded)
+    found = exact_duplicates(documents([(1, "a"), (2, "a"), (3, "b")]))
+    plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+    assert sum("text#" in plan for plan in plans) == 1
+
+
 def test_pipeline_keeps_one_row_of_repeated_documents(spark, documents):
     rows = [(1, "same text"), (2, "same text"), (2, "same text"), (1, "other text"), (3, None), (3, ""), (4, "single")]
     got = corpus_pipeline.distinct_texts(spark, documents(rows), "").collect()
