@@ -64,10 +64,8 @@ def main(argv: list[str] | None = None) -> None:
         stored = Warehouse(spark, root).stored(SurveyTables.read(spark, data).observations)
         locs = V.locations(stored)
         export_csv(locs, os.path.join(out, "locations_csv"))
-        wide = V.pivot_properties(
-            V.property_means(V.measurements(stored)), V.property_names(stored.observations)
-        )
-        V.attribute_view(locs, wide).write.parquet(
+        properties = V.specimen_properties(stored.results, stored.observations)
+        V.attribute_view(locs, properties).write.parquet(
             os.path.join(out, "survey_attribute_view")
         )
     else:

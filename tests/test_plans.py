@@ -102,6 +102,11 @@ def test_properties_become_columns_in_plain_numbers(spark, data_root):
     assert "pivotfirst" not in plan_of(V.pivot_properties(means, ["acidity"]))
 
 
+def test_attributes_are_averaged_by_specimen(spark, data_root):
+    plan = plan_of(q._attributes(q._stored(spark, os.path.join(data_root, "sf0.001"))))
+    assert "property_phys_chem_id" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_selection_finds_its_places_once(spark, data_root):
     plan = plan_of(q._selection(q._stored(spark, os.path.join(data_root, "sf0.001"))))
     assert "ReadSchema: struct<profile_code:string,order_element:bigint,upper_depth" not in plan
