@@ -3,7 +3,11 @@
 import contextlib
 import io
 import os
+import re
 
+from pyspark.sql import functions as F
+
+from solum.functions import num
 from solum.operators import depth_intervals as D
 from solum.operators import load as L
 from solum.operators import nearby as N
@@ -43,8 +47,6 @@ def test_box_filter_reaches_plot_scan(spark, data_root):
 
 def test_no_global_window_over_lines(spark, data_root):
     """A window without partitioning may only run over per-partition counts."""
-    import re
-
     data_dir = os.path.join(data_root, "sf0.001")
     for name in ["number_lines", "derive_elements", "derive_plots", "load_elements"]:
         plan = plan_of(getattr(q, name)(spark, data_dir))
@@ -102,6 +104,11 @@ def test_properties_become_columns_in_plain_numbers(spark, data_root):
     assert "pivotfirst" not in plan_of(V.pivot_properties(means, ["acidity"]))
 
 
+def test_plain_numbers_are_parsed_as_they_stand(spark):
+    cells = spark.range(1).select(F.col("id").cast("string").alias("cell"))
+    assert "CASE WHEN RLIKE(cell#" in plan_of(cells.select(num("cell")))
+
+
 def test_attributes_are_averaged_by_specimen(spark, data_root):
     plan = plan_of(q._attributes(q._stored(spark, os.path.join(data_root, "sf0.001"))))
     assert "property_phys_chem_id" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
