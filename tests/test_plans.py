@@ -109,6 +109,17 @@ def test_plain_numbers_are_parsed_as_they_stand(spark):
     assert "CASE WHEN RLIKE(cell#" in plan_of(cells.select(num("cell")))
 
 
+def test_lines_that_store_their_own_layer_need_no_lookup(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        plan = q.load_plan(spark, os.path.join(data_root, folder))
+        layers, lines = plan.current("element"), plan.specimen_lines
+        found = L.specimen_lines(lines, layers)
+        looked_up = L.specimen_lines(lines.drop("places_profile"), layers).select(found.columns)
+        assert found.count() > 0
+        assert found.exceptAll(looked_up).isEmpty() and looked_up.exceptAll(found).isEmpty()
+        assert not L.specimen_lines(lines, layers.limit(0)).isEmpty()
+
+
 def test_attributes_are_averaged_by_specimen(spark, data_root):
     plan = plan_of(q._attributes(q._stored(spark, os.path.join(data_root, "sf0.001"))))
     assert "property_phys_chem_id" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
