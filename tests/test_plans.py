@@ -109,6 +109,11 @@ def test_plain_numbers_are_parsed_as_they_stand(spark):
     assert "CASE WHEN RLIKE(cell#" in plan_of(cells.select(num("cell")))
 
 
+def test_measured_specimens_are_found_before_their_places(spark, data_root):
+    plan = plan_of(V.locations(q._stored(spark, os.path.join(data_root, "sf0.001"))))
+    assert re.search(r"\[specimen_code#\d+\], \[specimen_code#\d+\], LeftSemi", plan)
+
+
 def test_lines_that_store_their_own_layer_need_no_lookup(spark, data_root):
     for folder in ("sf0.001", "odd"):
         plan = q.load_plan(spark, os.path.join(data_root, folder))
